@@ -86,7 +86,7 @@ def mapped_page_texts(words: DataFrame, page_map: DataFrame,
     on_mapped = needed.join(mapped_pages(page_map), PAGE_KEY, "left_semi")
     texts = page_and_band_texts(page_word_lists(on_mapped, bounds, line_height))
     joined = page_map.join(texts, PAGE_KEY, "left")
-    return joined.select(*page_map.columns,
+    return joined.select(*page_map.columns, F.col("page_text").isNotNull().alias("has_words"),
                          *[F.coalesce(F.col(c), F.lit("")).alias(c) for c in TEXT_COLUMNS])
 
 
@@ -173,9 +173,13 @@ def extract_market_indicators(words: DataFrame, page_map: DataFrame, rules: Sequ
                               line_height: float = LINE_HEIGHT,
                               default_note: str = NOT_IN_REPORT, hit_note: str = "",
                               with_audit: bool = False) -> DataFrame:
-    """Positioned words to one fact row per (page map row, rule), overrides applied."""
+    """Positioned words to one fact row per (page map row, rule), overrides applied.
+
+    With ``with_audit`` the rows also carry the winning pattern, its scope and whether the
+    page had any words.
+    """
     paged = mapped_page_texts(words, page_map, bounds, line_height)
     pairs = extract_rules(paged, rules, fallback=True)
     facts = apply_overrides(pairs, overrides, default_note=default_note, hit_note=hit_note)
-    cols = FACT_COLUMNS + (["pattern_index", "scope"] if with_audit else [])
+    cols = FACT_COLUMNS + (["pattern_index", "scope", "has_words"] if with_audit else [])
     return facts.select(*cols)

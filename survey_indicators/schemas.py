@@ -67,3 +67,19 @@ STORED_FACT_COLUMNS = ["source_code", "country_name", "country_code", "indicator
 REQUIRED_FACT_COLUMNS = ["country_name", "country_code", "indicator_code", "indicator_label",
                          "respondent_type", "value_pct", "global_avg_pct", "page_number",
                          "extraction_note"]
+
+# Stored tables, partitioned by source_code.
+MARKET_STORE = T.StructType([
+    T.StructField("id", L), T.StructField("source_id", L), T.StructField("source_code", S),
+    T.StructField("country_name", S), T.StructField("country_code", S),
+    T.StructField("indicator_code", S), T.StructField("indicator_label", S),
+    T.StructField("respondent_type", S), T.StructField("value_pct", DEC),
+    T.StructField("global_avg_pct", DEC), T.StructField("deviation_pp", DEC),
+    T.StructField("page_number", I), T.StructField("extraction_note", S),
+    T.StructField("loaded_at", TS)])
+GLOBAL_STORE = T.StructType([
+    T.StructField("source_id", L), T.StructField("source_code", S), T.StructField("theme", S),
+    T.StructField("indicator_code", S), T.StructField("indicator_label", S),
+    T.StructField("respondent_type", S), T.StructField("value_pct", DEC),
+    T.StructField("year_prev_pct", DEC), T.StructField("change_pp", DEC),
+    T.StructField("notes", S), T.StructField("loaded_at", TS)])
