@@ -263,3 +263,25 @@ def duplicate_rows(market_facts: DataFrame, global_facts: DataFrame,
         F.lit("global_facts").alias("table_name"), "source_code",
         F.lit(None).cast("string").alias("key_a"), "indicator_code", "value_pct", "landed_at")
     return market.unionByName(glob)
+
+
+def benchmark_mismatch(facts: DataFrame, rule_benchmarks: dict) -> DataFrame:
+    """Per source and rule indicator: the benchmarks stated in landed facts against the rule's.
+
+    OK when exactly one distinct benchmark is stated and it equals the rule's; MISSING when
+    none is stated; WARNING otherwise.
+    """
+    pairs = [x for code, avg in rule_benchmarks.items() if code is not None
+             for x in (F.lit(code), F.lit(avg).cast("double"))]
+    lookup = F.create_map(*pairs) if pairs else F.create_map().cast("map<string,double>")
+    b = clean_pct("global_avg_pct")
+    per = (facts.filter(known("indicator_code", list(rule_benchmarks)))
+           .groupBy("source_code", "indicator_code")
+           .agg(F.count_distinct(b).alias("n_benchmarks"), F.min(b).alias("min_benchmark"),
+                F.max(b).alias("max_benchmark")))
+    rule_avg = F.element_at(lookup, F.col("indicator_code"))
+    status = (F.when((F.col("n_benchmarks") == 1) & (F.col("min_benchmark") == rule_avg), F.lit("OK"))
+              .when(F.col("n_benchmarks") == 0, F.lit("MISSING")).otherwise(F.lit("WARNING")))
+    return per.select("source_code", "indicator_code", rule_avg.alias("rule_global_avg"),
+                      F.col("n_benchmarks").cast("bigint"), "min_benchmark", "max_benchmark",
+                      status.alias("status"))

@@ -212,3 +212,10 @@ def check_extra_keys(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def check_unexplained_nulls(spark: SparkSession, base_dir: str) -> DataFrame:
     return checks.check_unexplained_nulls(_facts(spark, base_dir))
+
+
+def benchmark_mismatch(spark: SparkSession, base_dir: str) -> DataFrame:
+    cfg = load_config(spark, base_dir, overrides=False, budgets=False, consistency=False,
+                      markets=False)
+    return checks.benchmark_mismatch(_facts(spark, base_dir),
+                                     {r.code: r.global_avg for r in cfg.rules})
