@@ -3,15 +3,14 @@ import tempfile
 
 import pytest
 
-from survey_indicators.session import local_session
+from survey_indicators.session import checkpoint_root, local_session
 
 
 @pytest.fixture(scope="session")
 def spark():
     session = local_session(4, shuffle_partitions=4, app_name="tests")
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="tests-ckpt-"))
+    checkpoint_root(session)
     yield session
     session.stop()
 
