@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from ..functions.values import (clean_pct, count_if, exact_decimal, is_explained,
                                 is_unexplained, out_of_range, round_half_up, value_state)
+from ..session import checkpoint_root
 
 KEY = ["source_code", "country_code", "indicator_code"]
 
@@ -49,6 +50,16 @@ def key_stats(facts: DataFrame) -> DataFrame:
         F.avg(b).alias("bench_mean"))
 
 
+def materialized_key_stats(facts: DataFrame) -> DataFrame:
+    """``key_stats`` written once to the shared checkpoint folder.
+
+    A report derives a dozen aggregates from it; reading the small checkpointed table
+    replaces a dozen re-aggregations of the facts, and cuts the lineage back to them.
+    """
+    checkpoint_root(facts.sparkSession)
+    return key_stats(facts).checkpoint(eager=True)
+
+
 def sources_of(stats: DataFrame) -> DataFrame:
     return stats.select("source_code").distinct()
 

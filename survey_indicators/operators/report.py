@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from ..config import Config
 from ..functions.values import clean_pct, count_if
 from . import checks
-from .metrics import KEY, coverage_total, key_stats, known
+from .metrics import coverage_total, known, materialized_key_stats
 
 REPORT_COLUMNS = ["source_code", "check_nr", "check_name", "status", "result", "explanation",
                   "country", "indicator", "value_pct", "global_avg_pct", "difference_pp"]
@@ -60,7 +60,7 @@ def validate_market_facts(facts: DataFrame, cfg: Config, outlier_threshold: floa
     structure = structure_findings(spark, facts)
     if not checks.structure_ok(spark, facts.schema):
         return structure
-    stats = stats if stats is not None else key_stats(facts)
+    stats = stats if stats is not None else materialized_key_stats(facts)
     codes, markets = cfg.rule_codes, cfg.known_markets
 
     rc = checks.check_row_count(stats, codes, markets)
@@ -154,7 +154,7 @@ def big(c: str) -> Column:
 
 def source_quality_scorecard(facts: DataFrame, cfg: Config, threshold: float = 25.0) -> DataFrame:
     """One row per source ranking report editions by extraction and data quality."""
-    stats = key_stats(facts)
+    stats = materialized_key_stats(facts)
     report = validate_market_facts(facts, cfg, threshold, stats=stats)
     n_rules = len(set(cfg.rule_codes))
     markets = (stats.groupBy("source_code").agg(
