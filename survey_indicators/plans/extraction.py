@@ -124,24 +124,35 @@ def extraction_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def document_extraction_scorecard(spark: SparkSession, base_dir: str,
                                   threshold: float = 25.0) -> DataFrame:
-    """Per report document: pages, wordless pages, fact rows, filled, explained, outliers."""
+    """Per report document: pages, wordless pages, fact rows, filled, explained, outliers.
+
+    Page counts come from the fact rows themselves (each page has one row per rule), so the
+    words are read and shuffled once; without any rule they come from the page texts.
+    """
     cfg = _rules_config(spark, base_dir)
-    facts = extract.extract_market_indicators(_words(spark, base_dir), _page_map(spark, base_dir),
-                                              cfg.rules, cfg.overrides, with_audit=True)
+    words, pm = _words(spark, base_dir), _page_map(spark, base_dir)
     v, b, note = F.col("value_pct"), F.col("global_avg_pct"), F.col("extraction_note")
-    rows = facts.groupBy("doc_id").agg(
-        F.count(F.lit(1)).alias("n_rows"), F.count(v).alias("filled"),
-        count_if(v.isNull() & F.coalesce(note.startswith(NOT_IN_REPORT), F.lit(False)))
-        .alias("explained"),
-        count_if(F.coalesce(F.abs(v - b) > threshold, F.lit(False))).alias("outliers"))
-    pm = _page_map(spark, base_dir)
-    paged = extract.mapped_page_texts(_words(spark, base_dir), pm)
-    pages = paged.groupBy("doc_id").agg(F.count(F.lit(1)).alias("n_pages"),
-                                        count_if(~F.col("has_words")).alias("n_wordless_pages"))
-    out = pages.join(rows, "doc_id", "left")
-    z = {c: F.coalesce(F.col(c), F.lit(0)).cast("bigint")
-         for c in ["n_pages", "n_wordless_pages", "n_rows", "filled", "explained", "outliers"]}
-    return out.select("doc_id", *[z[c].alias(c) for c in z],
+    if not cfg.rules:
+        paged = extract.mapped_page_texts(words, pm)
+        agg = paged.groupBy("doc_id").agg(
+            F.count(F.lit(1)).alias("n_pages"),
+            count_if(~F.col("has_words")).alias("n_wordless_pages"),
+            F.lit(0).alias("n_rows"), F.lit(0).alias("filled"), F.lit(0).alias("explained"),
+            F.lit(0).alias("outliers"))
+    else:
+        facts = extract.extract_market_indicators(words, pm, cfg.rules, cfg.overrides,
+                                                  with_audit=True)
+        agg = facts.groupBy("doc_id").agg(
+            F.count_distinct("page_number").alias("n_pages"),
+            F.count_distinct(F.when(~F.col("has_words"), F.col("page_number")))
+            .alias("n_wordless_pages"),
+            F.count(F.lit(1)).alias("n_rows"), F.count(v).alias("filled"),
+            count_if(v.isNull() & F.coalesce(note.startswith(NOT_IN_REPORT), F.lit(False)))
+            .alias("explained"),
+            count_if(F.coalesce(F.abs(v - b) > threshold, F.lit(False))).alias("outliers"))
+    cols = ["n_pages", "n_wordless_pages", "n_rows", "filled", "explained", "outliers"]
+    z = {c: F.col(c).cast("bigint") for c in cols}
+    return agg.select("doc_id", *[z[c].alias(c) for c in cols],
                       F.when(z["n_rows"] > 0, F.lit(100.0) * z["filled"] / z["n_rows"])
                       .alias("coverage_pct"))
 
