@@ -147,10 +147,12 @@ def fill_rates(responses: DataFrame, specs=FILL_SPECS) -> DataFrame:
                                         F.lit(100.0) * F.col("filled") / F.col("records")))
 
 
-def field_profile(responses: DataFrame) -> DataFrame:
+def field_profile(responses: DataFrame, first_only: bool = False) -> DataFrame:
     """Per collection, top-level field and JSON type: records, and an example of at most 80
-    characters."""
-    fields = record_fields(records_of(responses))
+    characters. With ``first_only`` only each collection's first record is profiled, as a
+    quick look at a new collection."""
+    recs = records_of(responses)
+    fields = record_fields(first_records(recs, 1) if first_only else recs)
     text = F.coalesce(F.col("raw"), F.lit("null"))
     return (fields.groupBy("collection", "field", "json_type")
             .agg(F.count(F.lit(1)).cast("bigint").alias("n_records"),
@@ -198,15 +200,20 @@ def client_display_names(responses: DataFrame, collection: str = "clients",
                        rid.alias("id"), F.coalesce(*names, rid.cast("string")).alias("display_name"))
 
 
-def sample_first_records(responses: DataFrame, n: int = 5) -> DataFrame:
+def first_records(records: DataFrame, n: int) -> DataFrame:
     """The first ``n`` records of each collection in (page, item_index) order.
 
     Only the first ``n`` records of each page can qualify, and Spark applies the rank limit
     per partition before the shuffle, so a large collection never gathers in one task.
     """
-    recs = records_of(responses).filter(F.col("item_index") < n)
     w = Window.partitionBy("collection").orderBy("page", "item_index")
-    ranked = recs.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") <= n)
+    return (records.filter(F.col("item_index") < n)
+            .withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") <= n).drop("_rn"))
+
+
+def sample_first_records(responses: DataFrame, n: int = 5) -> DataFrame:
+    """A deterministic sample: the first ``n`` records of each collection."""
+    ranked = first_records(records_of(responses), n)
     return ranked.select("collection", F.col("page").cast("int"), F.col("item_index").cast("int"),
                          record_id(F.col("record")).alias("id"))
 

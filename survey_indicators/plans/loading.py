@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from ..config import load_config
 from ..functions.values import clean_pct
 from ..operators import checks, load, metrics, report
-from ..schemas import GLOBAL_FACTS, GLOBAL_STORE, MARKET_STORE, SOURCE_REGISTRY
+from ..schemas import GLOBAL_STORE, MARKET_STORE, SOURCE_REGISTRY
 from ..session import checkpoint_root, work_dir
 from ..sources import csv_io, store
 from ..sources.tables import read_table
