@@ -70,13 +70,15 @@ def check_store_contract(dictionary: DataFrame, tables: dict[str, DataFrame]) ->
         if e.fk:
             ref_table, _, ref_col = e.fk.partition(".")
             ref = tables.get(ref_table)
-            values = df.filter(c.isNotNull()).select(c.cast("string").alias("v"))
+            # Distinct values with their row counts are joined, not every row.
+            values = (df.filter(c.isNotNull()).groupBy(c.cast("string").alias("v"))
+                      .agg(F.count(F.lit(1)).alias("n")))
             if ref is not None and ref_col in ref.columns:
                 refs = ref.select(F.col(f"`{ref_col}`").cast("string").alias("v")).distinct()
                 orphans = values.join(refs, "v", "left_anti")
             else:
                 orphans = values
-            parts.append(orphans.agg(F.count(F.lit(1)).alias("violations")).select(
+            parts.append(orphans.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("violations")).select(
                 F.lit(e.table_name).alias("table_name"), F.lit(e.column_name).alias("column_name"),
                 F.lit("foreign_key").alias("rule"), F.col("violations").cast("bigint")))
     for table, specs in by_table.items():
