@@ -252,3 +252,48 @@ def verify_global_load(global_facts: DataFrame) -> DataFrame:
     return agg.filter(F.col("_g") < 3).select(
         "source_code", "theme", *[F.col(c).cast("bigint").alias(c)
                                   for c in ["n_rows", "n_prev", "n_change"]])
+
+
+RESPONDENT_PREFIXES = ("talent_", "employer_")
+
+
+def talent_employer_gap(stats: DataFrame, rule_codes: Sequence[str]) -> DataFrame:
+    """Per source, market and question asked of both groups: the talent value, the employer
+    value and their gap in points.
+
+    A question is a pair of rule codes that differ only in the ``talent_``/``employer_``
+    prefix. Values are market means of non-NULL values, as in the indicator matrix.
+    """
+    codes = set(rule_codes)
+    topics = sorted(c[len("talent_"):] for c in codes
+                    if c.startswith("talent_") and "employer_" + c[len("talent_"):] in codes)
+    if not topics:
+        return stats.sparkSession.createDataFrame(
+            [], "source_code string, country_code string, topic string, talent_pct double, "
+                "employer_pct double, gap_pp double")
+    vals = stats.filter(F.col("value_mean").isNotNull()).select(
+        "source_code", "country_code", "indicator_code", "value_mean")
+    talent = vals.filter(known("indicator_code", [f"talent_{t}" for t in topics])).select(
+        "source_code", "country_code",
+        F.regexp_replace("indicator_code", "^talent_", "").alias("topic"),
+        F.col("value_mean").alias("talent_pct"))
+    employer = vals.filter(known("indicator_code", [f"employer_{t}" for t in topics])).select(
+        "source_code", "country_code",
+        F.regexp_replace("indicator_code", "^employer_", "").alias("topic"),
+        F.col("value_mean").alias("employer_pct"))
+    both = talent.join(employer, ["source_code", "country_code", "topic"])
+    return both.select("source_code", "country_code", "topic", "talent_pct", "employer_pct",
+                       (F.col("talent_pct") - F.col("employer_pct")).alias("gap_pp"))
+
+
+def market_rank(stats: DataFrame, rule_codes: Sequence[str]) -> DataFrame:
+    """Per source and rule indicator, each market's rank by mean value (1 = highest; ties
+    share a rank) and its percentile among the source's markets with a value."""
+    vals = stats.filter(known("indicator_code", rule_codes) & F.col("value_mean").isNotNull())
+    w = Window.partitionBy("source_code", "indicator_code").orderBy(F.col("value_mean").desc())
+    return vals.select(
+        "source_code", "indicator_code", "country_code", F.col("value_mean").alias("value_pct"),
+        F.rank().over(w).cast("int").alias("rank"),
+        F.count(F.lit(1)).over(Window.partitionBy("source_code", "indicator_code"))
+        .cast("bigint").alias("n_markets"),
+        (F.lit(100.0) * (F.lit(1.0) - F.percent_rank().over(w))).alias("percentile"))

@@ -219,3 +219,15 @@ def benchmark_mismatch(spark: SparkSession, base_dir: str) -> DataFrame:
                       markets=False)
     return checks.benchmark_mismatch(_facts(spark, base_dir),
                                      {r.code: r.global_avg for r in cfg.rules})
+
+
+def talent_employer_gap(spark: SparkSession, base_dir: str) -> DataFrame:
+    cfg = load_config(spark, base_dir, overrides=False, budgets=False, consistency=False,
+                      markets=False)
+    return metrics.talent_employer_gap(_stats(spark, base_dir), cfg.rule_codes)
+
+
+def market_rank(spark: SparkSession, base_dir: str) -> DataFrame:
+    cfg = load_config(spark, base_dir, overrides=False, budgets=False, consistency=False,
+                      markets=False)
+    return metrics.market_rank(_stats(spark, base_dir), cfg.rule_codes)
