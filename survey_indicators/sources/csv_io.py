@@ -11,8 +11,11 @@ from pyspark.sql import types as T
 from ..functions.values import clean_pct
 
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+# Spark's CSV writer trims leading and trailing spaces unless told not to; notes such as
+# " not in report" must survive unchanged.
 CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "multiLine": "true",
-               "timestampFormat": TIMESTAMP_FORMAT, "encoding": "UTF-8"}
+               "timestampFormat": TIMESTAMP_FORMAT, "encoding": "UTF-8",
+               "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 
 def write_csv(df: DataFrame, path: str) -> None:

@@ -50,7 +50,8 @@ def test_upsert_changes_only_notes_and_time(spark):
 def test_csv_round_trip_keeps_text(spark, scratch):
     # Made-up notes with commas, doubled quotes, arrows and a line break.
     rows = [("S", "Ørland, Øst", "AA", "x", 'say "yes"', "talent", 1.5, float("nan"), 3,
-             "a,b ↓ c\nnext", T0), ("S", "B", "BB", "x", "l", "talent", None, 2.0, 4, "", T0)]
+             "a,b ↓ c\nnext", T0), ("S", "B", "BB", "x", "l", "talent", None, 2.0, 4, "", T0),
+            ("S", "C", "CC", "x", "l", "talent", None, 2.0, 4, " not in report ", T0)]
     df = spark.createDataFrame(rows, MARKET_FACTS)
     path = os.path.join(scratch, "csv")
     csv_io.write_csv(df.select(*reversed(df.columns)), path)
@@ -61,6 +62,7 @@ def test_csv_round_trip_keeps_text(spark, scratch):
     assert a.global_avg_pct is None and a.value_pct == 1.5
     assert a.landed_at.replace(tzinfo=None) == T0.replace(tzinfo=None)
     assert b.extraction_note is None
+    assert back["CC"].extraction_note == " not in report "
 
 
 def test_conform_rounds_half_up_and_rejects_overflow(spark):
