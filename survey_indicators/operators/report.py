@@ -82,8 +82,7 @@ def validate_market_facts(facts: DataFrame, cfg: Config, outlier_threshold: floa
                                       F.col("filled"), F.col("explained"), F.col("unexplained")),
                       F.when(F.col("unexplained") > 0,
                              F.concat(F.lit("unexplained in "),
-                                      F.array_join(F.slice(F.col("unexplained_markets"), 1, 50),
-                                                   ", ")))
+                                      F.array_join(F.col("unexplained_markets"), ", ")))
                       .when(F.col("status") == "WARNING",
                             F.format_string("explained %d above budget %d", F.col("explained"),
                                             F.col("allowed"))),
