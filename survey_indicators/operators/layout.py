@@ -63,15 +63,15 @@ def page_word_lists(words: DataFrame, bounds: tuple[float, float] = BAND_BOUNDS,
                     line_height: float = LINE_HEIGHT) -> DataFrame:
     """One row per page with words: its distinct words in reading order.
 
-    ``collect_set`` removes exact repeated deliveries already in the map-side partial
-    aggregate; ``array_sort`` orders the structs by (line, x0, word_seq).
+    ``array_sort`` orders the structs by (line, x0, word_seq); a repeated delivery of a word
+    is an exact copy, sorts next to it and is dropped by ``array_distinct``.
     """
     w = F.struct(line_of(F.col("top"), line_height).alias("line"), F.col("x0"),
                  F.col("word_seq"), band_of(F.col("x0"), bounds).alias("band"),
                  F.col("text"))
     return (words.select(*PAGE_KEY, w.alias("w"))
             .groupBy(*PAGE_KEY)
-            .agg(F.array_sort(F.collect_set("w")).alias("words")))
+            .agg(F.array_distinct(F.array_sort(F.collect_list("w"))).alias("words")))
 
 
 def _join_text(words: Column, band: int | None = None) -> Column:
