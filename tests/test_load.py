@@ -76,3 +76,8 @@ def test_conform_rounds_half_up_and_rejects_overflow(spark):
         raise AssertionError("overflow passed")
     except Exception as e:
         assert "decimal(5,2)" in str(e) or "DECIMAL" in str(e).upper()
+
+
+def test_file_buckets_follow_row_counts():
+    assert store.file_buckets({"a": 1, "b": 2_500_000, "c": 1_000_000}, 1_000_000) == {
+        "a": 1, "b": 3, "c": 1}
