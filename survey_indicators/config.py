@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from .sources.tables import read_table
 
 MAX_CONFIG_ROWS = 10_000
+# Note prefix that marks a missing value as explained (case-sensitive, untrimmed).
 NOT_IN_REPORT = "not in report"
 
 

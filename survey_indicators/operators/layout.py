@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 
 from ..functions.text import normalize_text
 
+# Report layout: left-edge bounds of the three text columns in points (pages are 1,440 wide),
+# and the height in points of the buckets that group words into lines.
 BAND_BOUNDS = (480.0, 960.0)
 LINE_HEIGHT = 5.0
 PAGE_KEY = ["doc_id", "page_number"]

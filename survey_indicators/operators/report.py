@@ -18,6 +18,7 @@ from .metrics import coverage_total, known, materialized_key_stats
 
 REPORT_COLUMNS = ["source_code", "check_nr", "check_name", "status", "result", "explanation",
                   "country", "indicator", "value_pct", "global_avg_pct", "difference_pp"]
+# Arrows that mark an outlier above or below its benchmark in the report.
 UP, DOWN = "↑", "↓"
 
 
