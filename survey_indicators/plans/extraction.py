@@ -14,6 +14,7 @@ from ..functions.values import count_if
 from ..operators import contract, extract, layout
 from ..session import work_dir
 from ..sources.tables import read_table
+from .validation import check_rule_config
 
 FACT_SCHEMA = T.StructType([
     T.StructField("doc_id", T.LongType()), T.StructField("page_number", T.IntegerType()),
@@ -225,3 +226,18 @@ def incremental_extract_new_documents(spark: SparkSession, base_dir: str,
     extract_new_documents(spark, words, pm, cfg, out_dir)
     extract_new_documents(spark, words, pm, cfg, out_dir)
     return read_fact_output(spark, out_dir)
+
+
+def run_extraction(spark: SparkSession, base_dir: str, out_dir: str) -> DataFrame:
+    """Check the configuration, then write the fact table and its per-rule coverage summary
+    under ``out_dir`` (``facts`` and ``coverage``), replacing earlier output. Returns the
+    coverage summary as written."""
+    contract.require_valid_config(check_rule_config(spark, base_dir))
+    cfg = _rules_config(spark, base_dir)
+    facts = extract.extract_market_indicators(_words(spark, base_dir), _page_map(spark, base_dir),
+                                              cfg.rules, cfg.overrides)
+    facts.write.mode("overwrite").parquet(f"{out_dir.rstrip('/')}/facts")
+    written = spark.read.schema(FACT_SCHEMA).parquet(f"{out_dir.rstrip('/')}/facts")
+    coverage_of_extraction(written, cfg.rule_codes).write.mode("overwrite").parquet(
+        f"{out_dir.rstrip('/')}/coverage")
+    return spark.read.parquet(f"{out_dir.rstrip('/')}/coverage")

@@ -232,5 +232,3 @@ def export_report_csv(spark: SparkSession, base_dir: str, out_dir: str | None =
     schema = rep.schema
     back = csv_io.read_csv(spark, f"{out_dir.rstrip('/')}/report", schema)
     return back.select(*REPORT_EXPORT_COLUMNS)
-
-

@@ -59,6 +59,7 @@ def check_store_contract(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def check_rule_config(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Problems of the extraction and check configuration, or one OK row per table."""
     return contract.check_rule_config(
         spark, read_table(spark, base_dir, "indicator_rules"),
         read_table(spark, base_dir, "rule_overrides"), read_table(spark, base_dir, "null_budgets"),
@@ -231,3 +232,16 @@ def market_rank(spark: SparkSession, base_dir: str) -> DataFrame:
     cfg = load_config(spark, base_dir, overrides=False, budgets=False, consistency=False,
                       markets=False)
     return metrics.market_rank(_stats(spark, base_dir), cfg.rule_codes)
+
+
+def run_validation(spark: SparkSession, base_dir: str, out_dir: str) -> DataFrame:
+    """Write the findings report and its issues as tables under ``out_dir`` (``report`` and
+    ``issues``), replacing earlier output; the issues table is written even when empty. When
+    required columns are missing the report holds only the structure findings. Returns the
+    report as written."""
+    rep = validate_market_facts(spark, base_dir)
+    rep.write.mode("overwrite").parquet(f"{out_dir.rstrip('/')}/report")
+    written = spark.read.parquet(f"{out_dir.rstrip('/')}/report")
+    report.validation_issues(written).write.mode("overwrite").parquet(
+        f"{out_dir.rstrip('/')}/issues")
+    return written

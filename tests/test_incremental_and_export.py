@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from survey_indicators.config import load_config
 from survey_indicators.operators import extract, report
-from survey_indicators.plans import extraction, loading
+from survey_indicators.plans import extraction, loading, validation
 from survey_indicators.sources.tables import read_table
 
 from .helpers import rows
@@ -43,3 +43,13 @@ def test_export_reads_back_unchanged(spark, data_root, scratch):
         want[c] = want[c].map(lambda v: None if v == "" else v)
     assert rows(back.toPandas()) == rows(want)
     assert os.path.isdir(os.path.join(scratch, "export", "issues"))
+
+
+def test_run_extraction_and_validation_write_tables(spark, data_root, scratch):
+    base = os.path.join(data_root, "odd")
+    cov = extraction.run_extraction(spark, base, os.path.join(scratch, "x"))
+    facts = spark.read.parquet(os.path.join(scratch, "x", "facts"))
+    assert facts.count() == sum(r.n_rows for r in cov.collect())
+    rep = validation.run_validation(spark, base, os.path.join(scratch, "v"))
+    issues = spark.read.parquet(os.path.join(scratch, "v", "issues"))
+    assert issues.count() == rep.filter("status != 'OK'").count()
