@@ -66,14 +66,22 @@ def page_word_lists(words: DataFrame, bounds: tuple[float, float] = BAND_BOUNDS,
     """One row per page with words: its distinct words in reading order.
 
     ``array_sort`` orders the structs by (line, x0, word_seq); a repeated delivery of a word
-    is an exact copy, sorts next to it and is dropped by ``array_distinct``.
+    is an exact copy and sorts next to it, so a linear pass drops every element equal to its
+    predecessor (``array_distinct`` compares struct elements pairwise, quadratic in the page).
     """
     w = F.struct(line_of(F.col("top"), line_height).alias("line"), F.col("x0"),
                  F.col("word_seq"), band_of(F.col("x0"), bounds).alias("band"),
                  F.col("text"))
     return (words.select(*PAGE_KEY, w.alias("w"))
             .groupBy(*PAGE_KEY)
-            .agg(F.array_distinct(F.array_sort(F.collect_list("w"))).alias("words")))
+            .agg(F.array_sort(F.collect_list("w")).alias("sorted"))
+            .select(*PAGE_KEY, drop_adjacent_copies(F.col("sorted")).alias("words")))
+
+
+def drop_adjacent_copies(sorted_items: Column) -> Column:
+    """A sorted array without elements equal to the one before them."""
+    return F.filter(sorted_items, lambda x, i: (i == 0)
+                    | ~F.coalesce(x == F.element_at(sorted_items, i), F.lit(False)))
 
 
 def _join_text(words: Column, band: int | None = None) -> Column:
