@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 
 from ..config import NOT_IN_REPORT, Override, Rule
 from ..functions.values import clean_pct, col_of
-from .layout import (BAND_BOUNDS, LINE_HEIGHT, PAGE_KEY, mapped_pages, page_and_band_texts,
-                     page_word_lists)
+from .layout import (BAND_BOUNDS, LINE_HEIGHT, PAGE_KEY, ordered_word_lists,
+                     page_and_band_texts, word_struct)
 
 CASE_INSENSITIVE = "(?iu)"
 TEXT_COLUMNS = ["page_text", "band_1", "band_2", "band_3"]
@@ -79,15 +79,26 @@ def mapped_page_texts(words: DataFrame, page_map: DataFrame,
                       line_height: float = LINE_HEIGHT) -> DataFrame:
     """Every page map row with its page text and three band texts ('' for a wordless page).
 
-    Words of unmapped pages are dropped by a semi join before the one shuffle of the words;
-    the text aggregate and the left join from the page map share the page key.
+    One empty marker row per mapped page is added to the words, and both are tagged with
+    their page's map row by an inner join on the page key, which drops the words of unmapped
+    pages before the one shuffle of the words. One aggregation on that partitioning then
+    builds every page's word list - empty for a page with only its marker - so wordless pages
+    need no second pass, and the rule matching that follows runs on as many partitions as
+    the words.
     """
-    needed = words.select(*PAGE_KEY, "word_seq", "text", "x0", "top")
-    on_mapped = needed.join(mapped_pages(page_map), PAGE_KEY, "left_semi")
-    texts = page_and_band_texts(page_word_lists(on_mapped, bounds, line_height))
-    joined = page_map.join(texts, PAGE_KEY, "left")
-    return joined.select(*page_map.columns, F.col("page_text").isNotNull().alias("has_words"),
-                         *[F.coalesce(F.col(c), F.lit("")).alias(c) for c in TEXT_COLUMNS])
+    map_cols = page_map.columns
+    w = word_struct(bounds, line_height)
+    word_rows = words.select(*PAGE_KEY, w.alias("w"))
+    markers = page_map.select(*PAGE_KEY, F.lit(None).cast(w_type(words, w)).alias("w"))
+    tagged = word_rows.unionByName(markers).join(page_map, PAGE_KEY, "inner")
+    lists = ordered_word_lists(tagged, map_cols)
+    texts = page_and_band_texts(lists.withColumn("has_words", F.size("words") > 0))
+    return texts.select(*map_cols, "has_words", *TEXT_COLUMNS)
+
+
+def w_type(words: DataFrame, w: Column):
+    """The data type of the word struct over ``words``."""
+    return words.select(w.alias("w")).schema["w"].dataType
 
 
 def indicator_grid(page_map: DataFrame, rules: Sequence[Rule]) -> DataFrame:

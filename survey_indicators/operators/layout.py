@@ -61,21 +61,32 @@ def select_mapped_pages(words: DataFrame, page_map: DataFrame) -> DataFrame:
             .dropDuplicates(WORD_KEY))
 
 
-def page_word_lists(words: DataFrame, bounds: tuple[float, float] = BAND_BOUNDS,
-                    line_height: float = LINE_HEIGHT) -> DataFrame:
-    """One row per page with words: its distinct words in reading order.
+def word_struct(bounds: tuple[float, float] = BAND_BOUNDS,
+                line_height: float = LINE_HEIGHT) -> Column:
+    """A word as it is sorted and joined: struct(line, x0, word_seq, band, text)."""
+    return F.struct(line_of(F.col("top"), line_height).alias("line"), F.col("x0"),
+                    F.col("word_seq"), band_of(F.col("x0"), bounds).alias("band"),
+                    F.col("text"))
+
+
+def ordered_word_lists(word_rows: DataFrame, keys: list[str]) -> DataFrame:
+    """Group rows holding a word struct ``w`` by ``keys`` into a sorted list of distinct words.
 
     ``array_sort`` orders the structs by (line, x0, word_seq); a repeated delivery of a word
     is an exact copy and sorts next to it, so a linear pass drops every element equal to its
     predecessor (``array_distinct`` compares struct elements pairwise, quadratic in the page).
+    NULL structs are skipped, so a key with only NULLs gets an empty list.
     """
-    w = F.struct(line_of(F.col("top"), line_height).alias("line"), F.col("x0"),
-                 F.col("word_seq"), band_of(F.col("x0"), bounds).alias("band"),
-                 F.col("text"))
-    return (words.select(*PAGE_KEY, w.alias("w"))
-            .groupBy(*PAGE_KEY)
+    return (word_rows.groupBy(*keys)
             .agg(F.array_sort(F.collect_list("w")).alias("sorted"))
-            .select(*PAGE_KEY, drop_adjacent_copies(F.col("sorted")).alias("words")))
+            .select(*keys, drop_adjacent_copies(F.col("sorted")).alias("words")))
+
+
+def page_word_lists(words: DataFrame, bounds: tuple[float, float] = BAND_BOUNDS,
+                    line_height: float = LINE_HEIGHT) -> DataFrame:
+    """One row per page with words: its distinct words in reading order."""
+    rows = words.select(*PAGE_KEY, word_struct(bounds, line_height).alias("w"))
+    return ordered_word_lists(rows, PAGE_KEY)
 
 
 def drop_adjacent_copies(sorted_items: Column) -> Column:
@@ -90,9 +101,9 @@ def _join_text(words: Column, band: int | None = None) -> Column:
 
 
 def page_and_band_texts(word_lists: DataFrame) -> DataFrame:
-    """``(doc_id, page_number, page_text, band_1, band_2, band_3)`` from ordered word lists."""
+    """The key columns plus ``page_text, band_1, band_2, band_3`` from ordered word lists."""
     return word_lists.select(
-        *PAGE_KEY,
+        *[c for c in word_lists.columns if c != "words"],
         _join_text(F.col("words")).alias("page_text"),
         *[_join_text(F.col("words"), b).alias(f"band_{b}") for b in (1, 2, 3)])
 
