@@ -89,14 +89,14 @@ def mapped_page_texts(words: DataFrame, page_map: DataFrame,
     map_cols = page_map.columns
     w = word_struct(bounds, line_height)
     word_rows = words.select(*PAGE_KEY, w.alias("w"))
-    markers = page_map.select(*PAGE_KEY, F.lit(None).cast(w_type(words, w)).alias("w"))
+    markers = page_map.select(*PAGE_KEY, F.lit(None).cast(_struct_type(words, w)).alias("w"))
     tagged = word_rows.unionByName(markers).join(page_map, PAGE_KEY, "inner")
     lists = ordered_word_lists(tagged, map_cols)
     texts = page_and_band_texts(lists.withColumn("has_words", F.size("words") > 0))
     return texts.select(*map_cols, "has_words", *TEXT_COLUMNS)
 
 
-def w_type(words: DataFrame, w: Column):
+def _struct_type(words: DataFrame, w: Column):
     """The data type of the word struct over ``words``."""
     return words.select(w.alias("w")).schema["w"].dataType
 

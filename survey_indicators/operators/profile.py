@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.values import count_if
+from ..session import checkpoint_root
 from ..sources.api import (PAGE_KEY, current_pages, json_type, page_records, parses,
                            record_fields, record_id)
 
@@ -79,8 +80,12 @@ def collection_totals(responses: DataFrame) -> DataFrame:
 def value_distribution(responses: DataFrame,
                        fields: Sequence[tuple[str, str]] = DISTRIBUTION_FIELDS) -> DataFrame:
     """Count and share of each value of the profiled fields; JSON null or absent is NULL."""
-    recs = _maps(records_of(responses).filter(
-        F.col("collection").isin(sorted({c for c, _ in fields}))))
+    return value_distribution_of(records_of(responses), fields)
+
+
+def value_distribution_of(records: DataFrame,
+                          fields: Sequence[tuple[str, str]] = DISTRIBUTION_FIELDS) -> DataFrame:
+    recs = _maps(records.filter(F.col("collection").isin(sorted({c for c, _ in fields}))))
     by_coll: dict[str, list[str]] = {}
     for c, f in fields:
         by_coll.setdefault(c, []).append(f)
@@ -130,8 +135,12 @@ def _fill_test(test: str, keys: Sequence[str]) -> Column:
 
 def fill_rates(responses: DataFrame, specs=FILL_SPECS) -> DataFrame:
     """Per profiled field: records passing the field's own fill test, of all records."""
+    return fill_rates_of(records_of(responses), specs)
+
+
+def fill_rates_of(records: DataFrame, specs=FILL_SPECS) -> DataFrame:
     colls = sorted({s[0] for s in specs})
-    recs = _maps(records_of(responses).filter(F.col("collection").isin(colls)))
+    recs = _maps(records.filter(F.col("collection").isin(colls)))
     aggs = [F.count(F.lit(1)).alias("records")] + [
         count_if((F.col("collection") == c) & _fill_test(t, keys)).alias(f"f{i}")
         for i, (c, f, t, keys) in enumerate(specs)]
@@ -152,7 +161,11 @@ def field_profile(responses: DataFrame, first_only: bool = False) -> DataFrame:
     characters. With ``first_only`` only each collection's first record is profiled, as a
     quick look at a new collection."""
     recs = records_of(responses)
-    fields = record_fields(first_records(recs, 1) if first_only else recs)
+    return field_profile_of(first_records(recs, 1) if first_only else recs)
+
+
+def field_profile_of(records: DataFrame) -> DataFrame:
+    fields = record_fields(records)
     text = F.coalesce(F.col("raw"), F.lit("null"))
     return (fields.groupBy("collection", "field", "json_type")
             .agg(F.count(F.lit(1)).cast("bigint").alias("n_records"),
@@ -264,19 +277,28 @@ def response_landing_audit(responses: DataFrame) -> DataFrame:
 
 def profile_api_responses(responses: DataFrame) -> DataFrame:
     """One long profile table: declared totals, value distributions, fill rates and field
-    types, as (section, collection, field, item, n, pct)."""
-    totals = collection_totals(responses).select(
+    types, as (section, collection, field, item, n, pct).
+
+    The current pages are checkpointed once, so the JSON of every page is parsed for the
+    sections from one materialised copy rather than once per section.
+    """
+    checkpoint_root(responses.sparkSession)
+    pages = current_pages(responses).checkpoint(eager=True)
+    recs = page_records(pages)
+    names = responses.select("collection").distinct()
+    totals = (names.join(declared_totals(pages), "collection", "left").select(
         F.lit("declared_total").alias("section"), "collection",
         F.lit(None).cast("string").alias("field"),
-        F.when(F.col("available"), F.lit("available")).otherwise(F.lit("unavailable")).alias("item"),
-        F.col("declared_total").alias("n"), F.lit(None).cast("double").alias("pct"))
-    dist = value_distribution(responses).select(
+        F.when(F.col("declared_total").isNotNull(), F.lit("available"))
+        .otherwise(F.lit("unavailable")).alias("item"),
+        F.col("declared_total").cast("bigint").alias("n"), F.lit(None).cast("double").alias("pct")))
+    dist = value_distribution_of(recs).select(
         F.lit("value_distribution").alias("section"), "collection", "field",
         F.col("value").alias("item"), "n", "pct")
-    fills = fill_rates(responses).select(
+    fills = fill_rates_of(recs).select(
         F.lit("fill_rate").alias("section"), "collection", "field", F.col("test").alias("item"),
         F.col("filled").alias("n"), "pct")
-    types = field_profile(responses).select(
+    types = field_profile_of(recs).select(
         F.lit("field_type").alias("section"), "collection", "field",
         F.col("json_type").alias("item"), F.col("n_records").alias("n"),
         F.lit(None).cast("double").alias("pct"))

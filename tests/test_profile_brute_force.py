@@ -184,3 +184,19 @@ def test_display_names_and_samples(spark, landed):
     for r in profiling.sample_first_records(spark, base).collect():
         got[r.collection].append((r.page, r.item_index))
     assert {c: sorted(v) for c, v in got.items()} == dict(first)
+
+
+def test_combined_profile_matches_its_parts(spark, landed):
+    base, _ = landed
+    prof = profiling.profile_api_responses(spark, base).collect()
+    by = defaultdict(dict)
+    for r in prof:
+        by[r.section][(r.collection, r.field, r.item)] = r.n
+    assert by["value_distribution"] == {(r.collection, r.field, r.value): r.n for r in
+                                        profiling.value_distribution(spark, base).collect()}
+    assert by["fill_rate"] == {(r.collection, r.field, r.test): r.filled for r in
+                               profiling.fill_rates(spark, base).collect()}
+    assert by["field_type"] == {(r.collection, r.field, r.json_type): r.n_records for r in
+                                profiling.field_profile(spark, base).collect()}
+    assert {k[0]: v for k, v in by["declared_total"].items()} == {
+        r.collection: r.declared_total for r in profiling.collection_totals(spark, base).collect()}
