@@ -163,11 +163,11 @@ def source_quality_scorecard(facts: DataFrame, cfg: Config, threshold: float = 2
     measures = _row_measures(facts, stats, cfg, ["source_code"])
     outl = (checks.check_outliers(facts, threshold, ordered=False)
             .groupBy("source_code").agg(F.count(F.lit(1)).alias("outliers")))
-    verdict = (report.filter(F.col("source_code").isNotNull()).groupBy("source_code")
+    decision = (report.filter(F.col("source_code").isNotNull()).groupBy("source_code")
                .agg(count_if(F.col("status") == "ERROR").alias("errors"),
                     count_if(F.col("status") == "WARNING").alias("warnings")))
     out = (measures.join(markets, "source_code").join(outl, "source_code", "left")
-           .join(verdict, "source_code", "left"))
+           .join(decision, "source_code", "left"))
     expected = F.col("n_markets") * F.lit(n_rules)
     return out.select(
         "source_code", expected.cast("bigint").alias("expected_cells"),

@@ -10,7 +10,7 @@ from pathlib import Path
 _SQL_DIR = Path(__file__).with_name("sql")
 
 
-def reference_sql() -> dict[str, str]:
+def result_sql() -> dict[str, str]:
     """DuckDB SQL stating what some jobs return, keyed by job name; the tables are views
     named like the input tables."""
     return {p.stem: p.read_text(encoding="utf-8") for p in sorted(_SQL_DIR.glob("*.sql"))}

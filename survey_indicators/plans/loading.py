@@ -67,7 +67,7 @@ def load_market_facts_into(facts: DataFrame, registry: DataFrame, updates: DataF
     gate = checks.market_load_gate(metrics.key_stats(facts))
     meta = (registry.select("source_code").union(updates.select("source_code")).distinct()
             .withColumn("has_metadata", F.lit(True)))
-    verdict = (gate.join(meta, "source_code", "left")
+    decision = (gate.join(meta, "source_code", "left")
                .withColumn("has_metadata", F.coalesce(F.col("has_metadata"), F.lit(False)))
                .withColumn("loaded", F.col("passed") & F.col("has_metadata"))
                .checkpoint(eager=True))
@@ -76,8 +76,8 @@ def load_market_facts_into(facts: DataFrame, registry: DataFrame, updates: DataF
                           F.when(F.col("n_out_of_range") > 0, F.lit("values outside 0 to 100")),
                           F.when(F.col("n_duplicate_rows") > 0, F.lit("repeated keys")),
                           F.when(~F.col("has_metadata"), F.lit("no source metadata")))
-    rejected = verdict.filter(~F.col("loaded")).select("source_code", reasons.alias("reasons"))
-    loaded = [r.source_code for r in verdict.filter("loaded").select("source_code").collect()]
+    rejected = decision.filter(~F.col("loaded")).select("source_code", reasons.alias("reasons"))
+    loaded = [r.source_code for r in decision.filter("loaded").select("source_code").collect()]
     new_registry = write_registry(load.upsert_source_metadata(registry, updates, load_time),
                                   store_root)
     path = f"{store_root.rstrip('/')}/market_facts"
@@ -105,7 +105,7 @@ def load_global_facts_into(global_facts: DataFrame, registry: DataFrame, store_r
     registry = current_registry(spark, store_root, registry)
     gate = checks.global_load_gate(global_facts)
     meta = registry.select("source_code").distinct().withColumn("registered", F.lit(True))
-    verdict = (gate.join(meta, "source_code", "left")
+    decision = (gate.join(meta, "source_code", "left")
                .withColumn("registered", F.coalesce(F.col("registered"), F.lit(False)))
                .withColumn("loaded", F.col("passed") & F.col("registered"))
                .checkpoint(eager=True))
@@ -113,8 +113,8 @@ def load_global_facts_into(global_facts: DataFrame, registry: DataFrame, store_r
                           F.when(F.col("n_duplicates") > 0, F.lit("repeated indicator codes")),
                           F.when(F.col("n_out_of_range") > 0, F.lit("values outside 0 to 100")),
                           F.when(~F.col("registered"), F.lit("source not registered")))
-    rejected = verdict.filter(~F.col("loaded")).select("source_code", reasons.alias("reasons"))
-    loaded = [r.source_code for r in verdict.filter("loaded").select("source_code").collect()]
+    rejected = decision.filter(~F.col("loaded")).select("source_code", reasons.alias("reasons"))
+    loaded = [r.source_code for r in decision.filter("loaded").select("source_code").collect()]
     path = f"{store_root.rstrip('/')}/global_facts"
     counts = {}
     if loaded:
