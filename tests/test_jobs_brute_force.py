@@ -168,3 +168,18 @@ def test_apply_overrides(spark, base):
         want.append((r.source_code, r.country_code, r.indicator_code,
                      str(r.landed_at.tz_convert("UTC").tz_localize(None))[:19], v, n))
     assert got == sorted(want, key=str)
+
+
+def test_indicator_matrix(spark, base):
+    mf, rules = pq(base, "market_facts"), pq(base, "indicator_rules")
+    codes = list(rules.code)
+    mf = mf.assign(v=mf.value_pct.map(clean))
+    means = mf.dropna(subset=["v"]).groupby(["source_code", "country_code", "indicator_code"]).v.mean()
+    out = validation.indicator_matrix(spark, base)
+    assert out.columns == ["source_code", "country_code", *codes]
+    got = out.collect()
+    assert len(got) == len(mf[["source_code", "country_code"]].drop_duplicates())
+    for r in got:
+        for c in codes:
+            want = means.get((r.source_code, r.country_code, c))
+            assert (r[c] is None and want is None) or abs(r[c] - want) < 1e-9
