@@ -115,23 +115,21 @@ def _java_pattern_problem(spark: SparkSession, pattern: str) -> bool:
         return True
 
 
-def check_rule_config(spark: SparkSession, rules: DataFrame, overrides: DataFrame,
-                      budgets: DataFrame, consistency: DataFrame) -> DataFrame:
-    """Validate the fixed configuration before an extraction or validation run."""
-    r_rows = collect_fixed(rules.select("code", "band", "global_avg", "patterns"))
-    o_rows = collect_fixed(overrides.select("indicator_code"))
-    b_rows = collect_fixed(budgets.select("indicator_code", "allowed"))
-    c_rows = collect_fixed(consistency.select("indicator_a", "op", "indicator_b"))
-    codes = {r.code for r in r_rows if r.code is not None}
+def config_findings(spark: SparkSession, rules, overrides, budgets, consistency) -> list:
+    """``(table_name, item, problem, status)`` rows for configuration given as row objects.
+
+    ``rules`` have code, band, global_avg and patterns; ``overrides`` indicator_code;
+    ``budgets`` indicator_code and allowed; ``consistency`` indicator_a, op and indicator_b.
+    """
+    codes = {r.code for r in rules if r.code is not None}
     found: dict[str, list[tuple[str, str]]] = {"indicator_rules": [], "rule_overrides": [],
                                                "null_budgets": [], "consistency_rules": []}
     seen: dict[str, int] = {}
-    for r in r_rows:
+    for r in rules:
         seen[r.code] = seen.get(r.code, 0) + 1
-    found["indicator_rules"] += [(c, "duplicate_code") for c, n in sorted(seen.items(),
-                                                                         key=lambda x: str(x[0]))
-                                 if n > 1]
-    for r in r_rows:
+    found["indicator_rules"] += [(c, "duplicate_code") for c, n in
+                                 sorted(seen.items(), key=lambda x: str(x[0])) if n > 1]
+    for r in rules:
         if r.band is not None and r.band not in (1, 2, 3):
             found["indicator_rules"].append((r.code, "bad_band"))
         if r.global_avg is None or r.global_avg != r.global_avg or not 0 <= r.global_avg <= 100:
@@ -141,15 +139,15 @@ def check_rule_config(spark: SparkSession, rules: DataFrame, overrides: DataFram
         for p in r.patterns or ():
             if p is None or _java_pattern_problem(spark, p):
                 found["indicator_rules"].append((p, "bad_pattern"))
-    for o in o_rows:
+    for o in overrides:
         if o.indicator_code not in codes:
             found["rule_overrides"].append((o.indicator_code, "unknown_indicator"))
-    for b in b_rows:
+    for b in budgets:
         if b.indicator_code not in codes:
             found["null_budgets"].append((b.indicator_code, "unknown_indicator"))
         if b.allowed is not None and b.allowed < 0:
             found["null_budgets"].append((b.indicator_code, "bad_budget"))
-    for c in c_rows:
+    for c in consistency:
         for code in (c.indicator_a, c.indicator_b):
             if code not in codes:
                 found["consistency_rules"].append((code, "unknown_indicator"))
@@ -161,6 +159,17 @@ def check_rule_config(spark: SparkSession, rules: DataFrame, overrides: DataFram
             rows += [(table, item, problem, "ERROR") for item, problem in problems]
         else:
             rows.append((table, None, None, "OK"))
+    return rows
+
+
+def check_rule_config(spark: SparkSession, rules: DataFrame, overrides: DataFrame,
+                      budgets: DataFrame, consistency: DataFrame) -> DataFrame:
+    """Validate the fixed configuration before an extraction or validation run."""
+    rows = config_findings(
+        spark, collect_fixed(rules.select("code", "band", "global_avg", "patterns")),
+        collect_fixed(overrides.select("indicator_code")),
+        collect_fixed(budgets.select("indicator_code", "allowed")),
+        collect_fixed(consistency.select("indicator_a", "op", "indicator_b")))
     return spark.createDataFrame(rows, "table_name string, item string, problem string, "
                                        "status string")
 

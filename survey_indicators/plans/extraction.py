@@ -197,14 +197,10 @@ def extract_new_documents(spark: SparkSession, words: DataFrame, page_map: DataF
     leaves an uncommitted folder that is ignored, so its documents are simply extracted again
     by the next run: no row is lost or doubled. Returns the number of new documents.
     """
-    report = contract.check_rule_config(
-        spark, spark.createDataFrame([(r.code, r.band, r.global_avg, list(r.patterns))
-                                      for r in cfg.rules],
-                                     "code string, band int, global_avg double, patterns array<string>"),
-        spark.createDataFrame([(o.indicator_code,) for o in cfg.overrides], "indicator_code string"),
-        spark.createDataFrame([], "indicator_code string, allowed int"),
-        spark.createDataFrame([], "indicator_a string, op string, indicator_b string"))
-    contract.require_valid_config(report)
+    problems = [r for r in contract.config_findings(spark, cfg.rules, cfg.overrides, [], [])
+                if r[3] == "ERROR"]
+    if problems:
+        raise ValueError(f"configuration errors: {problems[:20]}")
     done = read_fact_output(spark, out_dir).select("doc_id").distinct()
     todo = page_map.join(done, "doc_id", "left_anti")
     new_docs = todo.select("doc_id").distinct().count()
