@@ -72,14 +72,13 @@ def word_struct(bounds: tuple[float, float] = BAND_BOUNDS,
 def ordered_word_lists(word_rows: DataFrame, keys: list[str]) -> DataFrame:
     """Group rows holding a word struct ``w`` by ``keys`` into a sorted list of distinct words.
 
-    ``array_sort`` orders the structs by (line, x0, word_seq); a repeated delivery of a word
-    is an exact copy and sorts next to it, so a linear pass drops every element equal to its
-    predecessor (``array_distinct`` compares struct elements pairwise, quadratic in the page).
+    A repeated delivery of a word is an exact copy. ``collect_set`` removes copies already in
+    each task's partial aggregate, so a page's buffer holds its distinct words however many
+    times the page was delivered; ``array_sort`` then orders them by (line, x0, word_seq).
     NULL structs are skipped, so a key with only NULLs gets an empty list.
     """
     return (word_rows.groupBy(*keys)
-            .agg(F.array_sort(F.collect_list("w")).alias("sorted"))
-            .select(*keys, drop_adjacent_copies(F.col("sorted")).alias("words")))
+            .agg(F.array_sort(F.collect_set("w")).alias("words")))
 
 
 def page_word_lists(words: DataFrame, bounds: tuple[float, float] = BAND_BOUNDS,
@@ -89,12 +88,6 @@ def page_word_lists(words: DataFrame, bounds: tuple[float, float] = BAND_BOUNDS,
     return ordered_word_lists(rows, PAGE_KEY)
 
 
-def drop_adjacent_copies(sorted_items: Column) -> Column:
-    """A sorted array without elements equal to the one before them."""
-    return F.filter(sorted_items, lambda x, i: (i == 0)
-                    | ~F.coalesce(x == F.element_at(sorted_items, i), F.lit(False)))
-
-
 def _join_text(words: Column, band: int | None = None) -> Column:
     chosen = words if band is None else F.filter(words, lambda w: w["band"] == F.lit(band))
     return normalize_text(F.array_join(F.transform(chosen, lambda w: w["text"]), " "))
