@@ -25,7 +25,11 @@ def with_positions(df: DataFrame, order: Sequence[Column], name: str = "position
     spark = df.sparkSession
     checkpoint_root(spark)
     n_parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 1)
-    ordered = (df.repartitionByRange(n_parts, *order).sortWithinPartitions(*order)
+    # Rows equal in every sort key would all fall in one range; an id taken from the input
+    # position breaks such ties, so repeated rows spread over ranges and stay consecutive.
+    order = [*order, F.col("_tie").asc()]
+    ordered = (df.withColumn("_tie", F.monotonically_increasing_id())
+               .repartitionByRange(n_parts, *order).sortWithinPartitions(*order)
                .withColumn("_pid", F.spark_partition_id())
                .withColumn("_local", F.monotonically_increasing_id()
                            - F.shiftleft(F.spark_partition_id().cast("bigint"), _LOCAL_BITS)))
@@ -39,4 +43,4 @@ def with_positions(df: DataFrame, order: Sequence[Column], name: str = "position
     offset = (F.element_at(F.create_map(*offsets), F.col("_pid")) if offsets
               else F.lit(start).cast("bigint"))
     return (ordered.withColumn(name, (offset + F.col("_local")).cast("bigint"))
-            .drop("_pid", "_local"))
+            .drop("_pid", "_local", "_tie"))
