@@ -180,3 +180,43 @@ def require_valid_config(report: DataFrame) -> None:
     if bad:
         raise ValueError("configuration errors: " + "; ".join(
             f"{r.table_name}: {r.problem} {r.item}" for r in bad))
+
+
+def spark_type(declared: str) -> T.DataType:
+    """The Spark type of a declared column type such as ``VARCHAR(50)``, ``DECIMAL(5,2)`` or
+    ``TIMESTAMPTZ``. Lengths are not types in Spark; the ``max_length`` check enforces them."""
+    t = (declared or "").strip().upper()
+    base, _, args = t.partition("(")
+    base = base.strip()
+    if base in ("VARCHAR", "CHAR", "TEXT", "STRING"):
+        return T.StringType()
+    if base in ("INTEGER", "INT", "SERIAL"):
+        return T.IntegerType()
+    if base in ("BIGINT", "BIGSERIAL"):
+        return T.LongType()
+    if base in ("DECIMAL", "NUMERIC"):
+        p, _, s = args.rstrip(")").partition(",")
+        return T.DecimalType(int(p or 10), int(s or 0))
+    if base in ("DOUBLE", "FLOAT", "DOUBLE PRECISION", "REAL"):
+        return T.DoubleType()
+    if base in ("TIMESTAMPTZ", "TIMESTAMP"):
+        return T.TimestampType()
+    if base in ("BOOLEAN", "BOOL"):
+        return T.BooleanType()
+    if base == "DATE":
+        return T.DateType()
+    raise ValueError(f"unknown declared type {declared!r}")
+
+
+def schema_from_dictionary(dictionary: DataFrame, table: str) -> T.StructType:
+    """The declared schema of one stored table, in dictionary order, from the column
+    dictionary (a fixed table)."""
+    rows = collect_fixed(dictionary.filter(F.col("table_name") == table)
+                         .select("column_name", "data_type", "nullable")
+                         .dropDuplicates(["column_name"]))
+    order = {r.column_name: i for i, r in enumerate(
+        collect_fixed(dictionary.filter(F.col("table_name") == table).select("column_name")))}
+    rows = sorted(rows, key=lambda r: order[r.column_name])
+    return T.StructType([T.StructField(r.column_name, spark_type(r.data_type),
+                                       bool(r.nullable) if r.nullable is not None else True)
+                         for r in rows])

@@ -83,3 +83,14 @@ GLOBAL_STORE = T.StructType([
     T.StructField("respondent_type", S), T.StructField("value_pct", DEC),
     T.StructField("year_prev_pct", DEC), T.StructField("change_pp", DEC),
     T.StructField("notes", S), T.StructField("loaded_at", TS)])
+
+# Declared in the stored star schema but not produced by any job yet: generation and sector
+# breakdowns of the same indicators, pointing at the source registry through source_id.
+GENERATION_STORE = T.StructType([
+    T.StructField("id", L), T.StructField("source_id", L), T.StructField("generation", S),
+    T.StructField("age_range", S), T.StructField("indicator_code", S),
+    T.StructField("indicator_label", S), T.StructField("value_pct", DEC)])
+SECTOR_STORE = T.StructType([
+    T.StructField("id", L), T.StructField("source_id", L), T.StructField("sector", S),
+    T.StructField("indicator_code", S), T.StructField("indicator_label", S),
+    T.StructField("value_pct", DEC)])

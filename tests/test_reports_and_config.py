@@ -105,3 +105,13 @@ def test_scorecard_and_summary_agree_with_checks(spark, base):
     assert summary.filled_cells == sum(c.filled_cells for c in cov.values())
     issues = validation.validation_issues(spark, base).collect()
     assert len(issues) == summary.errors + summary.warnings
+
+
+def test_schema_from_dictionary(spark, data_root):
+    from survey_indicators.sources.tables import read_table
+    d = read_table(spark, os.path.join(data_root, "sf0.01"), "column_dictionary")
+    schema = contract.schema_from_dictionary(d, "market_facts")
+    types = {f.name: f.dataType.simpleString() for f in schema.fields}
+    assert types["country_code"] == "string" and types["value_pct"] == "decimal(5,2)"
+    assert not schema["source_code"].nullable
+    assert contract.spark_type("TIMESTAMPTZ").simpleString() == "timestamp"
