@@ -13,6 +13,7 @@ from ..config import NOT_IN_REPORT, load_config
 from ..functions.values import count_if
 from ..operators import contract, extract, layout
 from ..session import work_dir
+from ..sources.store import committed_runs
 from ..sources.tables import read_table
 from .validation import check_rule_config
 
@@ -160,27 +161,6 @@ def document_extraction_scorecard(spark: SparkSession, base_dir: str,
 
 # Incremental extraction -------------------------------------------------------------------
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-
-
-def committed_runs(spark: SparkSession, out_dir: str) -> list[str]:
-    """Run folders of ``out_dir`` whose write committed (they hold a ``_SUCCESS`` marker)."""
-    root, fs = _fs(spark, out_dir)
-    if not fs.exists(root):
-        return []
-    jvm = spark.sparkContext._jvm
-    runs = []
-    for st in fs.listStatus(root):
-        p = st.getPath()
-        if st.isDirectory() and p.getName().startswith("run-") and fs.exists(
-                jvm.org.apache.hadoop.fs.Path(p, "_SUCCESS")):
-            runs.append(p.toString())
-    return sorted(runs)
-
-
 def read_fact_output(spark: SparkSession, out_dir: str) -> DataFrame:
     runs = committed_runs(spark, out_dir)
     if not runs:

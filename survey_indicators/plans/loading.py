@@ -22,6 +22,7 @@ from ..operators import checks, load, metrics, report
 from ..schemas import GLOBAL_STORE, MARKET_STORE, SOURCE_REGISTRY
 from ..session import checkpoint_root, work_dir
 from ..sources import csv_io, store
+from ..sources.store import committed_runs
 from ..sources.tables import read_table
 
 DEFAULT_LOAD_TIME = dt.datetime(2027, 1, 1, tzinfo=dt.timezone.utc)
@@ -41,7 +42,6 @@ def _registry_dir(store_root: str) -> str:
 
 def current_registry(spark: SparkSession, store_root: str, initial: DataFrame) -> DataFrame:
     """The latest committed registry snapshot under ``store_root``, else ``initial``."""
-    from .extraction import committed_runs
     runs = committed_runs(spark, _registry_dir(store_root))
     if not runs:
         return initial

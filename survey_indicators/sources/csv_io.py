@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.values import clean_pct
+from .store import path_exists
 
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 # Spark's CSV writer trims leading and trailing spaces unless told not to; notes such as
@@ -23,19 +24,13 @@ def write_csv(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a headed CSV folder or file into ``schema``, binding columns by header name.
 
     An empty field reads as NULL, and NaN in a floating-point column becomes NULL. A missing
     path stops the job.
     """
-    if not _exists(spark, path):
+    if not path_exists(spark, path):
         raise FileNotFoundError(f"no CSV input at {path}")
     raw = spark.read.options(**CSV_OPTIONS).option("inferSchema", "false").csv(path)
     cols = []
