@@ -15,7 +15,8 @@ from pyspark.sql import types as T
 from ..config import ConsistencyRule
 from ..functions.values import clean_pct, count_if, is_unexplained, out_of_range
 from ..schemas import REQUIRED_FACT_COLUMNS
-from .metrics import KEY, key_stats, known, known_market_counts, sources_of, with_codes
+from .metrics import (KEY, indicator_summary, key_stats, known, source_summary,
+                      sources_of)
 
 NUMERIC_VALUE_COLUMNS = ["value_pct", "global_avg_pct"]
 
@@ -40,30 +41,32 @@ def structure_ok(spark: SparkSession, schema: T.StructType) -> bool:
     return all(c in present for c in REQUIRED_FACT_COLUMNS)
 
 
-def check_row_count(stats: DataFrame, rule_codes: Sequence[str],
-                    markets: Sequence[str]) -> DataFrame:
-    n_rules = len(set(rule_codes))
-    rows = stats.groupBy("source_code").agg(F.sum("n_rows").alias("n_rows"))
-    return (rows.join(known_market_counts(stats, markets), "source_code")
-            .select("source_code", F.col("n_rows").cast("bigint"),
-                    (F.col("n_markets") * F.lit(n_rules)).cast("bigint").alias("expected_rows"),
-                    F.lit("OK").alias("status")))
+def check_row_count(stats: DataFrame, rule_codes: Sequence[str], markets: Sequence[str],
+                    per_source: DataFrame | None = None) -> DataFrame:
+    per_source = per_source if per_source is not None else source_summary(stats, rule_codes,
+                                                                           markets)
+    return per_source.select(
+        "source_code", F.col("n_rows").cast("bigint"),
+        (F.col("n_markets") * F.lit(len(set(rule_codes)))).cast("bigint").alias("expected_rows"),
+        F.lit("OK").alias("status"))
 
 
-def check_range(facts: DataFrame, stats: DataFrame, lo: float = 0.0,
-                hi: float = 100.0) -> DataFrame:
+def check_range(facts: DataFrame, stats: DataFrame, lo: float = 0.0, hi: float = 100.0,
+                per_source: DataFrame | None = None) -> DataFrame:
     """One ERROR per value outside ``[lo, hi]``, one counted ERROR per source for benchmarks."""
     values = facts.filter(out_of_range("value_pct", lo, hi)).select(
         "source_code", F.lit("value_pct").alias("column_name"), "country_code",
         "indicator_code", clean_pct("value_pct").alias("bad_value"),
         F.lit(1).cast("bigint").alias("n_bad"), F.lit("ERROR").alias("status"))
-    bench = (stats.groupBy("source_code").agg(F.sum("n_bench_oor").alias("n_bad"))
-             .filter(F.col("n_bad") > 0)
+    per_source = (per_source if per_source is not None else
+                  stats.groupBy("source_code").agg(F.sum("n_bench_oor").alias("n_bench_oor")))
+    bench = (per_source.filter(F.col("n_bench_oor") > 0)
              .select("source_code", F.lit("global_avg_pct").alias("column_name"),
                      F.lit(None).cast("string").alias("country_code"),
                      F.lit(None).cast("string").alias("indicator_code"),
                      F.lit(None).cast("double").alias("bad_value"),
-                     F.col("n_bad").cast("bigint"), F.lit("ERROR").alias("status")))
+                     F.col("n_bench_oor").cast("bigint").alias("n_bad"),
+                     F.lit("ERROR").alias("status")))
     return values.unionByName(bench)
 
 
@@ -78,13 +81,15 @@ def check_unexplained_nulls(facts: DataFrame) -> DataFrame:
         F.lit("ERROR").alias("status"))
 
 
-def check_missing_keys(stats: DataFrame, rule_codes: Sequence[str]) -> DataFrame:
+def check_missing_keys(stats: DataFrame, rule_codes: Sequence[str],
+                       per_indicator: DataFrame | None = None) -> DataFrame:
     """Per source, rule indicators without any row (ERROR); one OK row if none is missing."""
-    present = stats.select("source_code", "indicator_code").distinct()
-    grid = with_codes(sources_of(stats), rule_codes)
-    missing = grid.join(present, ["source_code", "indicator_code"], "left_anti")
-    errors = missing.select("source_code", "indicator_code", F.lit("ERROR").alias("status"))
-    complete = (sources_of(stats).join(missing.select("source_code"), "source_code", "left_anti")
+    per_indicator = (per_indicator if per_indicator is not None
+                     else indicator_summary(stats, rule_codes, ()))
+    errors = per_indicator.filter(~F.col("present")).select(
+        "source_code", "indicator_code", F.lit("ERROR").alias("status"))
+    complete = (per_indicator.groupBy("source_code").agg(F.min("present").alias("all_present"))
+                .filter(F.col("all_present"))
                 .select("source_code", F.lit(None).cast("string").alias("indicator_code"),
                         F.lit("OK").alias("status")))
     return errors.unionByName(complete)
@@ -103,27 +108,18 @@ def check_extra_keys(stats: DataFrame, rule_codes: Sequence[str],
                                    F.col("n_rows").cast("bigint"), F.lit("WARNING").alias("status"))
 
 
-def check_null_budget(stats: DataFrame, rule_codes: Sequence[str], budgets: dict) -> DataFrame:
+def check_null_budget(stats: DataFrame, rule_codes: Sequence[str], budgets: dict,
+                      per_indicator: DataFrame | None = None) -> DataFrame:
     """Per source and rule indicator: unexplained NULLs fail; explained ones above budget warn."""
-    per = (stats.filter(known("indicator_code", rule_codes))
-           .groupBy("source_code", "indicator_code")
-           .agg(F.sum("n_filled").alias("filled"), F.sum("n_explained").alias("explained"),
-                F.sum("n_unexplained").alias("unexplained"),
-                F.array_sort(F.collect_set(F.when(F.col("n_unexplained") > 0,
-                                                  F.col("country_code"))))
-                .alias("unexplained_markets")))
-    grid = with_codes(sources_of(stats), rule_codes)
-    out = grid.join(per, ["source_code", "indicator_code"], "left")
+    per_indicator = (per_indicator if per_indicator is not None
+                     else indicator_summary(stats, rule_codes, ()))
     pairs = [x for code, n in budgets.items() if code is not None
              for x in (F.lit(code), F.lit(n).cast("int"))]
     budget_map = F.create_map(*pairs) if pairs else F.create_map().cast("map<string,int>")
     allowed = F.coalesce(F.element_at(budget_map, F.col("indicator_code")), F.lit(0))
-    zero = [F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
-            for c in ["filled", "explained", "unexplained"]]
-    out = out.select("source_code", "indicator_code", *zero,
-                     allowed.cast("int").alias("allowed"),
-                     F.coalesce(F.col("unexplained_markets"),
-                                F.array().cast("array<string>")).alias("unexplained_markets"))
+    out = per_indicator.select("source_code", "indicator_code", "filled", "explained",
+                               "unexplained", allowed.cast("int").alias("allowed"),
+                               "unexplained_markets")
     status = (F.when(F.col("unexplained") > 0, F.lit("ERROR"))
               .when(F.col("explained") > F.col("allowed"), F.lit("WARNING"))
               .otherwise(F.lit("OK")))

@@ -26,6 +26,10 @@ def known(col: str, values: Sequence[str]) -> Column:
     return F.coalesce(F.col(col).isin(list(values)), F.lit(False))
 
 
+def _zero(c: str) -> Column:
+    return F.coalesce(F.col(c), F.lit(0)).cast("bigint")
+
+
 def with_codes(df: DataFrame, codes: Sequence[str], name: str = "indicator_code") -> DataFrame:
     """Each row of ``df`` once per code of a fixed list (a grid against configuration)."""
     return df.withColumn(name, F.explode(F.array(*[F.lit(c) for c in codes]).cast("array<string>")))
@@ -64,11 +68,47 @@ def sources_of(stats: DataFrame) -> DataFrame:
     return stats.select("source_code").distinct()
 
 
-def known_market_counts(stats: DataFrame, markets: Sequence[str]) -> DataFrame:
-    """Per source, the number of distinct declared markets present."""
-    return (stats.groupBy("source_code")
-            .agg(F.count_distinct(F.when(known("country_code", markets), F.col("country_code")))
-                 .alias("n_markets")))
+def source_summary(stats: DataFrame, rule_codes: Sequence[str],
+                   markets: Sequence[str]) -> DataFrame:
+    """Per source: rows, declared markets present, filled cells of the declared market by
+    rule indicator grid, filled, explained and unexplained values, out-of-range benchmarks
+    and rows of repeated keys. Several checks of one report read this one aggregate."""
+    return stats.groupBy("source_code").agg(
+        F.sum("n_rows").alias("n_rows"),
+        F.count_distinct(F.when(known("country_code", markets), F.col("country_code")))
+        .alias("n_markets"),
+        count_if(known("country_code", markets) & known("indicator_code", rule_codes)
+                 & (F.col("n_filled") > 0)).alias("filled_cells"),
+        F.sum("n_filled").alias("filled"), F.sum("n_explained").alias("explained"),
+        F.sum("n_unexplained").alias("unexplained"), F.sum("n_bench_oor").alias("n_bench_oor"),
+        F.sum(F.when(F.col("n_rows") > 1, F.col("n_rows")).otherwise(F.lit(0)))
+        .alias("duplicate_rows"))
+
+
+def indicator_summary(stats: DataFrame, rule_codes: Sequence[str], markets: Sequence[str],
+                      per_source: DataFrame | None = None) -> DataFrame:
+    """Per source and rule indicator, also when the source has no row for it: value counts,
+    declared markets with a value, markets with unexplained gaps, the source's declared
+    markets, and whether any row exists (``present``)."""
+    per_source = per_source if per_source is not None else source_summary(stats, rule_codes,
+                                                                           markets)
+    per = (stats.filter(known("indicator_code", rule_codes))
+           .groupBy("source_code", "indicator_code")
+           .agg(F.sum("n_filled").alias("filled"), F.sum("n_explained").alias("explained"),
+                F.sum("n_unexplained").alias("unexplained"),
+                count_if(known("country_code", markets) & (F.col("n_filled") > 0))
+                .alias("markets_filled"),
+                F.array_sort(F.collect_set(F.when(F.col("n_unexplained") > 0,
+                                                  F.col("country_code"))))
+                .alias("unexplained_markets")))
+    grid = with_codes(per_source.select("source_code", "n_markets"), rule_codes)
+    out = grid.join(per, ["source_code", "indicator_code"], "left")
+    return out.select(
+        "source_code", "indicator_code", F.col("filled").isNotNull().alias("present"),
+        *[_zero(c).alias(c) for c in ["filled", "explained", "unexplained", "markets_filled"]],
+        F.col("n_markets").cast("bigint").alias("n_markets"),
+        F.coalesce(F.col("unexplained_markets"), F.array().cast("array<string>"))
+        .alias("unexplained_markets"))
 
 
 def classify_missing(facts: DataFrame) -> DataFrame:
@@ -99,43 +139,24 @@ def dataset_shape(stats: DataFrame) -> DataFrame:
         F.sum("n_rows").cast("bigint").alias("n_rows"))
 
 
-def _zero(c: str) -> Column:
-    return F.coalesce(F.col(c), F.lit(0)).cast("bigint")
-
-
 def coverage_by_indicator(stats: DataFrame, rule_codes: Sequence[str],
                           markets: Sequence[str]) -> DataFrame:
-    per_ind = (stats.filter(known("indicator_code", rule_codes))
-               .groupBy("source_code", "indicator_code")
-               .agg(F.sum("n_filled").alias("filled"), F.sum("n_explained").alias("explained"),
-                    F.sum("n_unexplained").alias("unexplained"),
-                    count_if(known("country_code", markets) & (F.col("n_filled") > 0))
-                    .alias("markets_filled")))
-    grid = with_codes(known_market_counts(stats, markets), rule_codes)
-    out = grid.join(per_ind, ["source_code", "indicator_code"], "left")
-    missing = F.col("n_markets") - _zero("markets_filled")
-    return out.select(
-        "source_code", "indicator_code", _zero("filled").alias("filled"),
-        _zero("explained").alias("explained"), _zero("unexplained").alias("unexplained"),
-        F.col("n_markets").cast("bigint").alias("n_markets"),
-        _zero("markets_filled").alias("markets_filled"), missing.cast("bigint").alias("missing"),
+    per = indicator_summary(stats, rule_codes, markets)
+    missing = F.col("n_markets") - F.col("markets_filled")
+    return per.select(
+        "source_code", "indicator_code", "filled", "explained", "unexplained", "n_markets",
+        "markets_filled", missing.cast("bigint").alias("missing"),
         F.when(missing == 0, F.lit("complete"))
-        .when((_zero("markets_filled") == 0) & (F.col("n_markets") > 0), F.lit("empty"))
+        .when((F.col("markets_filled") == 0) & (F.col("n_markets") > 0), F.lit("empty"))
         .otherwise(F.lit("partial")).alias("status"))
 
 
-def coverage_total(stats: DataFrame, rule_codes: Sequence[str],
-                   markets: Sequence[str]) -> DataFrame:
-    n_rules = len(set(rule_codes))
-    agg = stats.groupBy("source_code").agg(
-        F.count_distinct(F.when(known("country_code", markets), F.col("country_code")))
-        .alias("n_markets"),
-        count_if(known("country_code", markets) & known("indicator_code", rule_codes)
-                 & (F.col("n_filled") > 0)).alias("filled_cells"),
-        F.sum("n_rows").alias("n_rows"), F.sum("n_explained").alias("explained"),
-        F.sum("n_unexplained").alias("unexplained"))
-    expected = F.col("n_markets") * F.lit(n_rules)
-    return agg.select(
+def coverage_total(stats: DataFrame, rule_codes: Sequence[str], markets: Sequence[str],
+                   per_source: DataFrame | None = None) -> DataFrame:
+    per_source = per_source if per_source is not None else source_summary(stats, rule_codes,
+                                                                           markets)
+    expected = F.col("n_markets") * F.lit(len(set(rule_codes)))
+    return per_source.select(
         "source_code", expected.cast("bigint").alias("expected_cells"),
         F.col("filled_cells").cast("bigint").alias("filled_cells"),
         F.when(expected > 0, F.lit(100.0) * F.col("filled_cells") / expected)

@@ -6,15 +6,13 @@ is one lazy plan over the landed facts; the key-level checks share one aggregate
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..config import Config
 from ..functions.values import count_if
 from . import checks
-from .metrics import coverage_total, known, materialized_key_stats
+from .metrics import coverage_total, indicator_summary, materialized_key_stats, source_summary
 
 REPORT_COLUMNS = ["source_code", "check_nr", "check_name", "status", "result", "explanation",
                   "country", "indicator", "value_pct", "global_avg_pct", "difference_pp"]
@@ -63,12 +61,15 @@ def validate_market_facts(facts: DataFrame, cfg: Config, outlier_threshold: floa
         return structure
     stats = stats if stats is not None else materialized_key_stats(facts)
     codes, markets = cfg.rule_codes, cfg.known_markets
+    # Two small summaries of the key counts feed most findings, so each is computed once.
+    per_source = source_summary(stats, codes, markets)
+    per_indicator = indicator_summary(stats, codes, markets, per_source)
 
-    rc = checks.check_row_count(stats, codes, markets)
+    rc = checks.check_row_count(stats, codes, markets, per_source)
     row_count = _finding(rc, 1, "row count",
                          F.format_string("%d rows", F.col("n_rows")),
                          F.format_string("expected %d", F.col("expected_rows")))
-    mk = checks.check_missing_keys(stats, codes)
+    mk = checks.check_missing_keys(stats, codes, per_indicator)
     missing = _finding(mk, 2, "missing indicators",
                        F.when(F.col("indicator_code").isNull(), F.lit("all rule indicators present"))
                        .otherwise(F.lit("indicator absent")), indicator=F.col("indicator_code"))
@@ -77,7 +78,7 @@ def validate_market_facts(facts: DataFrame, cfg: Config, outlier_threshold: floa
                      F.format_string("%s: %d rows", F.col("value"), F.col("n_rows")),
                      country=F.when(F.col("kind") == "market", F.col("value")),
                      indicator=F.when(F.col("kind") == "indicator", F.col("value")))
-    nb = checks.check_null_budget(stats, codes, cfg.budgets)
+    nb = checks.check_null_budget(stats, codes, cfg.budgets, per_indicator)
     budget = _finding(nb, 2, F.concat(F.lit("completeness "), F.col("indicator_code")),
                       F.format_string("%d filled, %d explained, %d unexplained",
                                       F.col("filled"), F.col("explained"), F.col("unexplained")),
@@ -88,14 +89,14 @@ def validate_market_facts(facts: DataFrame, cfg: Config, outlier_threshold: floa
                             F.format_string("explained %d above budget %d", F.col("explained"),
                                             F.col("allowed"))),
                       indicator=F.col("indicator_code"))
-    ct = coverage_total(stats, codes, markets).withColumn("status", F.lit("OK"))
+    ct = coverage_total(stats, codes, markets, per_source).withColumn("status", F.lit("OK"))
     coverage = _finding(ct, 2, "coverage summary",
                         F.format_string("coverage %.1f%% (%d/%d)",
                                         F.coalesce(F.col("coverage_pct"), F.lit(0.0)),
                                         F.col("filled_cells"), F.col("expected_cells")),
                         F.format_string("explained %d, unexplained %d", F.col("explained"),
                                         F.col("unexplained")))
-    cr = checks.check_range(facts, stats)
+    cr = checks.check_range(facts, stats, per_source=per_source)
     rng = _finding(cr, 3, F.concat(F.lit("range "), F.col("column_name")),
                    F.format_string("%d value(s) outside 0 to 100", F.col("n_bad")),
                    country=F.col("country_code"), indicator=F.col("indicator_code"),
@@ -121,7 +122,7 @@ def validate_market_facts(facts: DataFrame, cfg: Config, outlier_threshold: floa
                     F.lit("check manually against the report"), country=F.col("country_code"),
                     indicator=F.col("indicator_code"), value=F.col("value_pct"),
                     bench=F.col("global_avg_pct"), difference=diff)
-    clean = (stats.select("source_code").distinct()
+    clean = (per_source.select("source_code")
              .join(co.select("source_code").distinct(), "source_code", "left_anti")
              .withColumn("status", F.lit("OK")))
     no_outl = _finding(clean, 6, "outliers",
@@ -137,17 +138,6 @@ def validation_issues(report: DataFrame) -> DataFrame:
     return report.filter(F.col("status") != "OK").drop("result")
 
 
-def _row_measures(facts: DataFrame, stats: DataFrame, cfg: Config, group: Sequence[str]):
-    codes, markets = cfg.rule_codes, cfg.known_markets
-    return stats.groupBy(*group).agg(
-        count_if(known("country_code", markets) & known("indicator_code", codes)
-                 & (F.col("n_filled") > 0)).alias("filled_cells"),
-        F.sum("n_filled").alias("filled"), F.sum("n_explained").alias("explained"),
-        F.sum("n_unexplained").alias("unexplained"),
-        F.sum(F.when(F.col("n_rows") > 1, F.col("n_rows")).otherwise(F.lit(0)))
-        .alias("duplicate_rows"))
-
-
 def big(c: str) -> Column:
     return F.coalesce(F.col(c), F.lit(0)).cast("bigint")
 
@@ -156,19 +146,14 @@ def source_quality_scorecard(facts: DataFrame, cfg: Config, threshold: float = 2
     """One row per source ranking report editions by extraction and data quality."""
     stats = materialized_key_stats(facts)
     report = validate_market_facts(facts, cfg, threshold, stats=stats)
-    n_rules = len(set(cfg.rule_codes))
-    markets = (stats.groupBy("source_code").agg(
-        F.count_distinct(F.when(known("country_code", cfg.known_markets),
-                                F.col("country_code"))).alias("n_markets")))
-    measures = _row_measures(facts, stats, cfg, ["source_code"])
+    per_source = source_summary(stats, cfg.rule_codes, cfg.known_markets)
     outl = (checks.check_outliers(facts, threshold, ordered=False)
             .groupBy("source_code").agg(F.count(F.lit(1)).alias("outliers")))
     decision = (report.filter(F.col("source_code").isNotNull()).groupBy("source_code")
-               .agg(count_if(F.col("status") == "ERROR").alias("errors"),
-                    count_if(F.col("status") == "WARNING").alias("warnings")))
-    out = (measures.join(markets, "source_code").join(outl, "source_code", "left")
-           .join(decision, "source_code", "left"))
-    expected = F.col("n_markets") * F.lit(n_rules)
+                .agg(count_if(F.col("status") == "ERROR").alias("errors"),
+                     count_if(F.col("status") == "WARNING").alias("warnings")))
+    out = per_source.join(outl, "source_code", "left").join(decision, "source_code", "left")
+    expected = F.col("n_markets") * F.lit(len(set(cfg.rule_codes)))
     return out.select(
         "source_code", expected.cast("bigint").alias("expected_cells"),
         big("filled_cells").alias("filled_cells"),
