@@ -47,3 +47,20 @@ def test_gate_ignores_order_and_partitioning(spark, rows, parts):
     assert a == b
     states = metrics.classify_missing(shuffled).groupBy("state").count().collect()
     assert sum(r["count"] for r in states) == len(rows)
+
+
+def test_extraction_ignores_partitioning_and_order(spark, data_root):
+    import os
+
+    from survey_indicators.config import load_config
+    from survey_indicators.operators import extract
+    from survey_indicators.sources.tables import read_table
+
+    base = os.path.join(data_root, "odd")
+    cfg = load_config(spark, base)
+    words, pm = read_table(spark, base, "report_words"), read_table(spark, base, "page_map")
+    a = extract.extract_market_indicators(words, pm, cfg.rules, cfg.overrides).collect()
+    shuffled = words.repartition(7).orderBy(F.rand(3))
+    b = extract.extract_market_indicators(shuffled, pm.repartition(3), cfg.rules,
+                                          cfg.overrides).collect()
+    assert sorted(a, key=str) == sorted(b, key=str)
