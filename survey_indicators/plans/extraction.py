@@ -41,30 +41,37 @@ def _rules_config(spark: SparkSession, base_dir: str, overrides: bool = True):
 
 
 def assign_word_band(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The layout column of every distinct word."""
     return layout.assign_band(_words(spark, base_dir))
 
 
 def normalize_word_text(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every distinct word's text normalised as report text is before matching."""
     return layout.normalize_words(_words(spark, base_dir))
 
 
 def select_mapped_pages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Distinct words of mapped pages, tagged with their market."""
     return layout.select_mapped_pages(_words(spark, base_dir), _page_map(spark, base_dir))
 
 
 def band_texts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The reading-order text of each layout column of each page with words."""
     return layout.band_texts(_words(spark, base_dir))
 
 
 def page_texts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The reading-order text of each page with words."""
     return layout.page_texts(_words(spark, base_dir))
 
 
 def unmapped_and_empty_pages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Pages with words but no market, and mapped pages without words."""
     return layout.unmapped_and_empty_pages(_words(spark, base_dir), _page_map(spark, base_dir))
 
 
 def indicator_grid(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every page map row with every rule and the rule's band."""
     cfg = _rules_config(spark, base_dir, overrides=False)
     return extract.indicator_grid(_page_map(spark, base_dir), cfg.rules)
 
@@ -76,11 +83,13 @@ def _pairs(spark: SparkSession, base_dir: str, fallback: bool) -> DataFrame:
 
 
 def extract_first_match(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each rule's value from its own column (or the page without one), no fallback."""
     return _pairs(spark, base_dir, fallback=False).select(
         "doc_id", "page_number", "indicator_code", "value_pct", "pattern_index")
 
 
 def extract_with_page_fallback(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each rule's value from its column, else from the page, with the scope used."""
     return _pairs(spark, base_dir, fallback=True).select(
         "doc_id", "page_number", "indicator_code", "value_pct", "scope")
 
@@ -93,6 +102,7 @@ def pattern_hit_stats(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def extract_market_indicators(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The fact table: one value per page map row and rule, overrides applied."""
     cfg = _rules_config(spark, base_dir)
     return extract.extract_market_indicators(_words(spark, base_dir), _page_map(spark, base_dir),
                                              cfg.rules, cfg.overrides)
@@ -104,7 +114,8 @@ def coverage_of_extraction(facts: DataFrame, rule_codes, prefix: str = NOT_IN_RE
     explained = v.isNull() & F.coalesce(note.startswith(prefix), F.lit(False))
     per = facts.groupBy("indicator_code").agg(
         F.count(F.lit(1)).alias("n_rows"), F.count(v).alias("filled"),
-        count_if(explained).alias("explained"), count_if(v.isNull() & ~explained).alias("unexplained"))
+        count_if(explained).alias("explained"),
+        count_if(v.isNull() & ~explained).alias("unexplained"))
     codes = facts.sparkSession.range(1).select(
         F.explode(F.array(*[F.lit(c) for c in rule_codes]).cast("array<string>"))
         .alias("indicator_code"))
@@ -120,6 +131,7 @@ def coverage_of_extraction(facts: DataFrame, rule_codes, prefix: str = NOT_IN_RE
 
 
 def extraction_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per rule code: extracted rows filled, explained and unexplained, with a status."""
     cfg = _rules_config(spark, base_dir)
     return coverage_of_extraction(extract_market_indicators(spark, base_dir), cfg.rule_codes)
 
@@ -162,6 +174,7 @@ def document_extraction_scorecard(spark: SparkSession, base_dir: str,
 # Incremental extraction -------------------------------------------------------------------
 
 def read_fact_output(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The fact rows of every committed run of ``out_dir``."""
     runs = committed_runs(spark, out_dir)
     if not runs:
         return spark.createDataFrame([], FACT_SCHEMA)

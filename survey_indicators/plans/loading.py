@@ -49,6 +49,7 @@ def current_registry(spark: SparkSession, store_root: str, initial: DataFrame) -
 
 
 def write_registry(registry: DataFrame, store_root: str) -> DataFrame:
+    """Write a new registry snapshot under ``store_root`` and return it as written."""
     path = f"{_registry_dir(store_root)}/run-{int(time.time() * 1000):015d}"
     registry.select(*load.REGISTRY_COLUMNS).write.mode("errorifexists").parquet(path)
     return registry.sparkSession.read.schema(SOURCE_REGISTRY).parquet(path)
@@ -60,7 +61,11 @@ def _next_id(table: DataFrame) -> int:
 
 
 def load_market_facts_into(facts: DataFrame, registry: DataFrame, updates: DataFrame,
-                           store_root: str, load_time: dt.datetime = DEFAULT_LOAD_TIME) -> LoadResult:
+                           store_root: str,
+                           load_time: dt.datetime = DEFAULT_LOAD_TIME) -> LoadResult:
+    """Gate every source, upsert the registry, then replace the passing sources' partitions
+    of the store under ``store_root``; returns the stored table, per-source removed and
+    written counts, the rejected sources with reasons, and the verification counts."""
     spark = facts.sparkSession
     checkpoint_root(spark)
     registry = current_registry(spark, store_root, registry)
@@ -140,6 +145,7 @@ def load_market_facts(spark: SparkSession, base_dir: str,
 
 def load_global_facts(spark: SparkSession, base_dir: str,
                       load_time: dt.datetime = DEFAULT_LOAD_TIME) -> DataFrame:
+    """Load all report-wide figures of registered sources into a fresh store and return it."""
     result = load_global_facts_into(read_table(spark, base_dir, "global_facts"),
                                     read_table(spark, base_dir, "source_registry"),
                                     work_dir(spark, "store"), load_time)
@@ -158,10 +164,11 @@ def build_global_indicators_from(global_facts: DataFrame) -> tuple[DataFrame, Da
         F.sum("n_null").alias("n_null"))
     failing = per.filter((F.col("n_duplicates") > 0) | (F.col("n_out_of_range") > 0)
                          | (F.col("n_null") > 0)).select(
-        "source_code", F.concat_ws("; ",
-                                   F.when(F.col("n_duplicates") > 0, F.lit("repeated indicator codes")),
-                                   F.when(F.col("n_out_of_range") > 0, F.lit("values outside 0 to 100")),
-                                   F.when(F.col("n_null") > 0, F.lit("missing values"))).alias("reasons"))
+        "source_code",
+        F.concat_ws("; ",
+                    F.when(F.col("n_duplicates") > 0, F.lit("repeated indicator codes")),
+                    F.when(F.col("n_out_of_range") > 0, F.lit("values outside 0 to 100")),
+                    F.when(F.col("n_null") > 0, F.lit("missing values"))).alias("reasons"))
     rows = global_facts.join(failing.select("source_code"), "source_code", "left_anti")
     out = rows.select("source_code", "theme", "indicator_code", "indicator_label",
                       "respondent_type", clean_pct("value_pct").alias("value_pct"),
@@ -171,6 +178,7 @@ def build_global_indicators_from(global_facts: DataFrame) -> tuple[DataFrame, Da
 
 
 def build_global_indicators(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Report-wide figures of sources that pass the build checks, with their change."""
     rows, _ = build_global_indicators_from(read_table(spark, base_dir, "global_facts"))
     return rows
 
@@ -183,11 +191,13 @@ def write_global_indicators(spark: SparkSession, base_dir: str, out_dir: str) ->
 
 
 def conform_to_store(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Landed facts in the stored column set, order and types."""
     return load.conform_to_store(read_table(spark, base_dir, "market_facts"))
 
 
 def stamp_lineage(spark: SparkSession, base_dir: str,
                   load_time: dt.datetime = DEFAULT_LOAD_TIME) -> DataFrame:
+    """Landed facts with their registry id and one load time."""
     out = load.stamp_lineage(read_table(spark, base_dir, "market_facts"),
                              read_table(spark, base_dir, "source_registry"), load_time)
     return out.select("source_code", "country_code", "indicator_code",
@@ -195,6 +205,7 @@ def stamp_lineage(spark: SparkSession, base_dir: str,
 
 
 def resolve_source_ids(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The registry id of every source that landed facts, and whether it is known."""
     sources = (read_table(spark, base_dir, "market_facts").select("source_code")
                .union(read_table(spark, base_dir, "global_facts").select("source_code")))
     return load.resolve_source_ids(sources, read_table(spark, base_dir, "source_registry"))
@@ -202,11 +213,13 @@ def resolve_source_ids(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def upsert_source_metadata(spark: SparkSession, base_dir: str,
                            load_time: dt.datetime = DEFAULT_LOAD_TIME) -> DataFrame:
+    """The registry after upserting the latest update of every source."""
     return load.upsert_source_metadata(read_table(spark, base_dir, "source_registry"),
                                        read_table(spark, base_dir, "source_updates"), load_time)
 
 
 def assign_surrogate_ids(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Ids after the registry's maximum for sources new to it, in code order."""
     return load.assign_surrogate_ids(read_table(spark, base_dir, "source_registry"),
                                      read_table(spark, base_dir, "source_updates"))
 

@@ -13,48 +13,60 @@ def _responses(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def current_response_pages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per landed page: its current version, fetch count and record count."""
     return profile.current_response_pages(_responses(spark, base_dir))
 
 
 def unnest_response_records(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One row per record of the current pages, with its integer id and JSON text."""
     return profile.unnest_records(_responses(spark, base_dir))
 
 
 def collection_totals(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The record total each collection declares, or that none is available."""
     return profile.collection_totals(_responses(spark, base_dir))
 
 
 def value_distribution(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Count and share of each candidate status, candidate source and pipeline stage."""
     return profile.value_distribution(_responses(spark, base_dir))
 
 
 def fill_rates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Share of records passing each profiled field's fill test."""
     return profile.fill_rates(_responses(spark, base_dir))
 
 
 def field_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per collection, field and JSON type: records and an example."""
     return profile.field_profile(_responses(spark, base_dir))
 
 
 def client_display_names(spark: SparkSession, base_dir: str) -> DataFrame:
+    """A display name for each client record."""
     return profile.client_display_names(_responses(spark, base_dir))
 
 
 def sample_first_records(spark: SparkSession, base_dir: str, n: int = 5) -> DataFrame:
+    """The first ``n`` records of each collection in page order."""
     return profile.sample_first_records(_responses(spark, base_dir), n)
 
 
 def response_landing_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per collection: fetches, refetches, failures, current pages, records, declared total."""
     return profile.response_landing_audit(_responses(spark, base_dir))
 
 
 def collection_type_drift(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Record fields whose JSON type varies within a collection."""
     return profile.collection_type_drift(_responses(spark, base_dir))
 
 
 def approx_field_cardinality(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Estimated distinct values per collection and field (exact when small)."""
     return profile.approx_field_cardinality(_responses(spark, base_dir))
 
 
 def profile_api_responses(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One long profile of the landed API collections."""
     return profile.profile_api_responses(_responses(spark, base_dir))
