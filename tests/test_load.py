@@ -23,6 +23,7 @@ def test_market_load_twice_equals_once(spark, data_root, scratch):
 
 
 def test_replace_with_empty_batch_clears_only_that_source(spark, scratch):
+    # Made-up fact rows of two sources.
     rows = [(s, "Aland", "AA", "x", "l", "talent", 1.0, 2.0, 1, "", T0) for s in ("S1", "S2")]
     df = spark.createDataFrame(rows, MARKET_FACTS)
     path = os.path.join(scratch, "store")
@@ -34,6 +35,7 @@ def test_replace_with_empty_batch_clears_only_that_source(spark, scratch):
 
 
 def test_upsert_changes_only_notes_and_time(spark):
+    # Made-up registry and update rows.
     reg = spark.createDataFrame([(7, "A_2024", "Old", "2024", 2024, 1, 1, 1, "u", "n0", T0)],
                                 SOURCE_REGISTRY)
     upd = spark.createDataFrame(

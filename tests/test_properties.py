@@ -11,6 +11,7 @@ from survey_indicators.functions.text import normalize_text
 from survey_indicators.operators import checks, metrics
 from survey_indicators.schemas import MARKET_FACTS
 
+# Made-up texts and fact rows drawn by hypothesis.
 SPACES = [" ", "\t", "\n", " ", " ", "\x1f", "　"]
 pieces = st.one_of(st.sampled_from(SPACES + ["’", "‘", "–", "—", "pay/", "Benefits", "12%"]),
                    st.text(alphabet="abcXYZ./()%0123456789", min_size=1, max_size=6))

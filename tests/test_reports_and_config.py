@@ -49,6 +49,7 @@ def test_word_normalisation_matches_python(spark, data_root):
 
 
 def test_rule_config_errors(spark):
+    # A made-up configuration with one of each problem.
     rules = spark.createDataFrame(
         [("a", 1, 50.0, ["(\\d+)%"]), ("a", 4, 120.0, []), ("b", None, None, ["no group", "(["])],
         "code string, band int, global_avg double, patterns array<string>")
