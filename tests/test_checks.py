@@ -2,7 +2,7 @@
 
 import datetime as dt
 
-from survey_indicators.config import ConsistencyRule
+from survey_indicators.config import Config, ConsistencyRule
 from survey_indicators.operators import checks, metrics, report
 from survey_indicators.schemas import GLOBAL_FACTS, MARKET_FACTS
 
@@ -99,3 +99,17 @@ def test_report_difference_text(spark):
     got = [r.t for r in df.select(report.difference_text(df.direction, df.deviation_pp)
                                   .alias("t")).collect()]
     assert got == ["↓26pp", "↑28pp"]
+
+
+def test_structure_flags_missing_and_text_columns(spark):
+    # A made-up landed table without page_number and with value_pct as text.
+    df = spark.createDataFrame(
+        [("S", "Aland", "AA", "x", "l", "talent", "12", 1.0, "")],
+        "source_code string, country_name string, country_code string, indicator_code string, "
+        "indicator_label string, respondent_type string, value_pct string, "
+        "global_avg_pct double, extraction_note string")
+    got = {(r.item, r.status) for r in checks.check_structure(spark, df.schema).collect()}
+    assert got == {("page_number", "ERROR"), ("value_pct", "WARNING")}
+    cfg = Config()
+    rep = report.validate_market_facts(df, cfg).collect()
+    assert {r.check_nr for r in rep} == {1} and all(r.source_code is None for r in rep)
