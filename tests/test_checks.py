@@ -113,3 +113,15 @@ def test_structure_flags_missing_and_text_columns(spark):
     cfg = Config()
     rep = report.validate_market_facts(df, cfg).collect()
     assert {r.check_nr for r in rep} == {1} and all(r.source_code is None for r in rep)
+
+
+def test_gate_raises_for_a_failing_source(spark):
+    df = facts(spark, [("S1", "AA", "x", 10.0, 1.0, ""), ("S2", "AA", "x", 150.0, 1.0, "")])
+    gate = checks.market_load_gate(metrics.key_stats(df))
+    assert {r.source_code: r.passed for r in gate.collect()} == {"S1": True, "S2": False}
+    checks.require_passed(gate.filter("source_code = 'S1'"))
+    try:
+        checks.require_passed(gate)
+        raise AssertionError("failing source passed")
+    except ValueError as e:
+        assert "S2" in str(e)
