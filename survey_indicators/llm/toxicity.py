@@ -31,6 +31,8 @@ TRAIN_DOCUMENTS = 20_000
 HASH_BITS = 20
 STEM = 5
 FACTORS = 8
+#: Toxic rows are fewer; each counts this many times in the fit.
+TOXIC_WEIGHT = 4
 #: A term is kept if at least so many documents hold it and its chi-squared value is so high.
 LEAST_DOCUMENTS, LEAST_CHI2, MOST_TERMS = 4, 12.0, 4096
 REMEMBERED_WORDS = 500_000
@@ -111,7 +113,7 @@ def fit(labels: np.ndarray, lists: list[np.ndarray], steps: int = 1500, seed: in
                 x[i, rows[row]] = 1
             sums = x @ v
             z = bias + x @ w + 0.5 * (sums ** 2 - x @ v ** 2).sum(1)
-            error = (1 / (1 + np.exp(-np.clip(z, -30, 30))) - labels[part]) / len(part)
+            error = (1 / (1 + np.exp(-np.clip(z, -30, 30))) - labels[part]) * np.where(labels[part] > 0, TOXIC_WEIGHT, 1) / len(part)
             down = error @ x
             for value, seen, slope in ((w, seen_w, down + 1e-5 * w), (v, seen_v, x.T @ (error[:, None] * sums) - down[:, None] * v + 1e-5 * v)):
                 seen += slope ** 2
