@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import re
+from collections.abc import Callable, Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
@@ -45,3 +47,36 @@ def slices(batches: Iterator[pa.RecordBatch], column: str, most: int = 16 << 20)
 def as_bytes(column: pa.Array) -> list[bytes]:
     """UTF-8 bytes of each text; a null text is empty."""
     return [b"" if x is None else x for x in column.cast(pa.binary()).to_pylist()]
+
+
+def kept_rows(documents: DataFrame, keep: Callable[[list[bytes]], np.ndarray]) -> DataFrame:
+    """The rows, with all columns, for whose texts ``keep`` says so; nothing is shuffled."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "text"):
+            yield batch.filter(pa.array(keep(as_bytes(batch.column("text"))), pa.bool_()))
+
+    return documents.mapInArrow(run, documents.schema)
+
+
+class WordNumbers:
+    """Turns texts into the numbers of their lower-case words.
+
+    Texts are cut at white space first, and each piece's numbers are remembered, as most pieces
+    come again and again. Beyond ``REMEMBERED`` pieces the memory is emptied and filled anew.
+    """
+
+    REMEMBERED = 500_000
+    WORD = re.compile(r"\w+")
+
+    def __init__(self, number: Callable[[str], int]):
+        self.number, self.known = number, {}
+
+    def __call__(self, text: bytes) -> np.ndarray:
+        pieces, known = text.split(), self.known
+        if len(known) > self.REMEMBERED:
+            known.clear()
+        for piece in set(pieces).difference(known):
+            words = self.WORD.findall(piece.decode("utf-8", "replace").lower())
+            known[piece] = np.array([self.number(w) for w in words], np.int32).tobytes()
+        return np.frombuffer(b"".join(map(known.__getitem__, pieces)), np.int32)

@@ -18,16 +18,16 @@ documents or items the result is empty. Other columns are ignored.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from itertools import islice
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from survey_indicators.llm.common import as_bytes, read_table, slices
+from survey_indicators.llm.common import WordNumbers, as_bytes, kept_rows, read_table, slices
 
 #: Edits allowed, as a share of the item's words.
 EDITS = 0.2
@@ -41,8 +41,6 @@ ITEMS_PER_PASS = 20_000
 PAIR_BITS = 22
 #: Items share windows up to this many times the length of the shortest of them.
 LIKE_LENGTH = 1.25
-REMEMBERED_WORDS = 500_000
-_WORD = re.compile(r"\w+")
 _HITS = "doc_id long, item_id long, edits int, first_word int"
 
 
@@ -57,13 +55,21 @@ def edit_distance(item: np.ndarray, regions: np.ndarray) -> tuple[np.ndarray, np
     return row.min(1), row.argmin(1)
 
 
+class _Numbers(dict):
+    """Words by number; 0 for a word that no item holds."""
+
+    def __call__(self, word: str) -> int:
+        return self.get(word, 0)
+
+
 class Index:
     """Benchmark items, hashed for search."""
 
     def __init__(self, items: list[tuple[int, str]], seed: int = 11):
-        texts = [(item, _WORD.findall((text or "").lower())) for item, text in items]
+        texts = [(item, WordNumbers.WORD.findall((text or "").lower())) for item, text in items]
         texts = [(item, words) for item, words in texts if len(words) >= LEAST_WORDS]
         self.number = {w: i + 1 for i, w in enumerate(dict.fromkeys(w for _, words in texts for w in words))}
+        self.numbers = WordNumbers(_Numbers(self.number))
         self.ids = [item for item, _ in texts]
         self.items = [np.array([self.number[w] for w in words], np.int32) for _, words in texts]
         self.longest = max(map(len, self.items), default=0)
@@ -76,7 +82,6 @@ class Index:
         self.pairs = np.zeros(1 << PAIR_BITS, bool)
         for item in self.items:
             self.pairs[self._pair(item)] = True
-        self.codes: dict[bytes, bytes] = {}
         self.random, self.walks, self.tables = np.random.default_rng(seed), [], {}
         edited = [self._edited(item) for item in self.items for _ in range(max(1, 400 // len(self.items)))]
         source = np.repeat(np.arange(len(self.items)), max(1, 400 // max(1, len(self.items))))
@@ -137,22 +142,14 @@ class Index:
         at = np.repeat(first[sample, window], n) + np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
         return np.repeat(window, n), item[at]
 
-    def _codes(self, text: bytes) -> np.ndarray:
-        """The number of each word, 0 for words that no item holds."""
-        parts = text.split()
-        if len(self.codes) > REMEMBERED_WORDS:
-            self.codes.clear()
-        for part in set(parts).difference(self.codes):
-            words = _WORD.findall(part.decode("utf-8", "replace").lower())
-            self.codes[part] = np.array([self.number.get(w, 0) for w in words], np.int32).tobytes()
-        return np.frombuffer(b"".join(map(self.codes.__getitem__, parts)), np.int32)
-
     def search(self, texts: list[bytes]) -> Iterator[tuple[int, int, int, int]]:
         """(text, item, edits, first word) of the best place of each item in each text."""
+        if not self.items:
+            return
         gap = 2 * self.longest
         codes, starts, size = [], [], gap
         for text in texts:
-            found = self._codes(text)
+            found = self.numbers(text)
             codes += (np.zeros(gap, np.int32), found)
             starts.append(size)
             size += len(found) + gap
@@ -197,29 +194,46 @@ class Index:
             yield text, self.ids[i], edits, first
 
 
-def contaminated(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """A row per document (doc_id, text) and item (item_id, text) that it repeats."""
-    spark = documents.sparkSession
+def _indexes(benchmark: DataFrame) -> Iterator[Broadcast]:
+    """The benchmark (item_id, text) in parts that a task can hold."""
     rows = ((r["item_id"], r["text"]) for r in benchmark.select("item_id", "text").toLocalIterator())
-    hits = spark.createDataFrame([], _HITS)
     while items := list(islice(rows, ITEMS_PER_PASS)):
-        shared = spark.sparkContext.broadcast(Index(items))
+        yield benchmark.sparkSession.sparkContext.broadcast(Index(items))
+
 
-        def run(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
-            if not shared.value.items:
-                return
+def contaminated(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """A row per document (doc_id, text) and item that it repeats, with the edits between them."""
+    documents = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    hits = documents.sparkSession.createDataFrame([], _HITS)
+    for index in _indexes(benchmark):
+
+        def run(batches: Iterator[pa.RecordBatch], index=index) -> Iterator[pa.RecordBatch]:
             for batch in slices(batches, "text", 12 << 20):
-                found = list(shared.value.search(as_bytes(batch.column("text"))))
+                found = list(index.value.search(as_bytes(batch.column("text"))))
                 if found:
-                    text, *rest = zip(*found)
+                    text, items, edits, first = zip(*found)
                     yield pa.RecordBatch.from_arrays(
-                        [batch.column("doc_id").take(pa.array(text)), pa.array(rest[0], pa.int64()), pa.array(rest[1], pa.int32()),
-                         pa.array(rest[2], pa.int32())], names=["doc_id", "item_id", "edits", "first_word"])
+                        [batch.column("doc_id").take(pa.array(text)), pa.array(items, pa.int64()), pa.array(edits, pa.int32()),
+                         pa.array(first, pa.int32())], names=["doc_id", "item_id", "edits", "first_word"])
 
-        hits = hits.unionByName(documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(run, _HITS))
+        hits = hits.unionByName(documents.mapInArrow(run, _HITS))
     return hits
 
 
+def without_contaminated(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """``documents`` that repeat no item, with all their columns."""
+    for index in _indexes(benchmark):
+
+        def keep(texts: list[bytes], index=index) -> np.ndarray:
+            clean = np.ones(len(texts), bool)
+            for text, *_ in index.value.search(texts):
+                clean[text] = False
+            return clean
+
+        documents = kept_rows(documents, keep)
+    return documents
+
+
 def benchmark_leaks(spark: SparkSession, base_dir: str) -> DataFrame:
     """The items of ``benchmark`` that each of the ``documents`` repeats."""
     return contaminated(read_table(spark, base_dir, "documents"), read_table(spark, base_dir, "benchmark"))

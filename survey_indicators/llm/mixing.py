@@ -183,6 +183,14 @@ def sized_documents(documents: DataFrame) -> DataFrame:
     return stored(documents.select("doc_id", n_words().alias("size"), F.array("source").alias("sources")), "sizes")
 
 
+def mixed(documents: DataFrame) -> DataFrame:
+    """``documents``, each as often as the mix takes it, with all their columns."""
+    sized = sized_documents(documents)
+    plan = draw(sized, {s: target for s, (_, target) in source_targets(sized).items()})
+    rows = with_copies(documents.select("doc_id", F.array("source").alias("sources"), F.struct("*").alias("row")), plan)
+    return rows.where("copies > 0").select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
+
+
 def mix_sources(spark: SparkSession, base_dir: str) -> DataFrame:
     """Words taken of each of the ``documents``, beside its source's size and target."""
     sized = sized_documents(read_table(spark, base_dir, "documents"))

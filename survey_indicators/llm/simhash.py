@@ -197,6 +197,12 @@ def near_groups(documents: DataFrame, shingle: int = SHINGLE, distance: int = DI
     return prints.join(named, "fp").select("doc_id", "fp", "component_id")
 
 
+def one_of_each_group(documents: DataFrame) -> DataFrame:
+    """``documents`` whose ``doc_id`` is the least of their group, with all their columns."""
+    first = near_groups(documents).where("doc_id = component_id").select("doc_id").distinct()
+    return documents.join(first, "doc_id", "left_semi")
+
+
 def simhash_groups(spark: SparkSession, base_dir: str) -> DataFrame:
     """Fingerprint and group of all ``documents``."""
     groups = near_groups(read_table(spark, base_dir, "documents"))

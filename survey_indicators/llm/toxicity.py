@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from survey_indicators.llm.common import as_bytes, read_table, slices
+from survey_indicators.llm.common import as_bytes, kept_rows, read_table, slices
 
 TRAIN_DOCUMENTS = 20_000
 HASH_BITS = 20
@@ -153,6 +153,19 @@ def score(documents: DataFrame, model: Model) -> DataFrame:
     return documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(run, "doc_id long, score double")
 
 
+def without_toxic(documents: DataFrame, model: Model, threshold: float = 0.5) -> DataFrame:
+    """``documents`` that score below ``threshold``, with all their columns."""
+    shared = documents.sparkSession.sparkContext.broadcast(model)
+    terms: list[Terms] = []
+
+    def keep(texts: list[bytes]) -> np.ndarray:
+        if not terms:
+            terms.append(Terms(shared.value.terms))
+        return np.array([shared.value.score(terms[0](t.decode("utf-8", "replace"))) < threshold for t in texts], bool)
+
+    return kept_rows(documents, keep)
+
+
 def toxicity_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     """Score all ``documents``, with a model from four fifths of ``labels``."""
     documents = read_table(spark, base_dir, "documents")
