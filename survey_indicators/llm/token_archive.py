@@ -13,7 +13,7 @@ Other columns are ignored.
 from __future__ import annotations
 
 import os
-import zlib
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -40,8 +40,8 @@ _DOCUMENT = "shard int, doc_id long, start long, n_tokens long, ids binary"
 class WordEncoder:
     """Encodes texts word by word and remembers each word's ids.
 
-    Only for tokenizers that split at ASCII white space before anything else joins words, so
-    that the ids of a text are those of its words in turn.
+    Only for tokenizers that lower-case texts and split them at white space and between
+    letters and punctuation, so that the ids of a text are those of its words in turn.
     """
 
     def __init__(self, tokenizer_json: str):
@@ -50,20 +50,44 @@ class WordEncoder:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.known: dict[bytes, bytes] = {}
+        size = self.tokenizer.get_vocab_size()
+        self.closes = np.array([(self.tokenizer.id_to_token(i) or "").endswith("</w>") for i in range(size)])
+
+    def _encode_words(self, words: list[str]) -> list[bytes]:
+        """Ids of each word. Words of letters go through the tokenizer as one text.
+
+        That is faster, and the ids part again after each token that closes a word.
+        """
+        letters = [w for w in words if w.isalpha()]
+        ids = np.array(self.tokenizer.encode_batch_fast([" ".join(letters)], add_special_tokens=False)[0].ids, "<u4")
+        ends = (4 * np.flatnonzero(self.closes[ids]) + 4).tolist() if len(ids) else []
+        if len(ends) != len(letters):
+            letters, ends = [], []
+        data = ids.tobytes()
+        coded = dict(zip(letters, (data[a:b] for a, b in zip([0, *ends], ends))))
+        others = [w for w in words if w not in coded]
+        for word, code in zip(others, self.tokenizer.encode_batch_fast(others, add_special_tokens=False)):
+            coded[word] = array("I", code.ids).tobytes()
+        return [coded[w] for w in words]
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
         """Ids of each text as little-endian unsigned 32-bit integers."""
-        words = [text.split() for text in texts]
+        # The tokenizer lower-cases, except in the names of its special tokens.
+        words = [(text if b"<|" in text else text.lower()).split() for text in texts]
         if len(self.known) > REMEMBERED_WORDS:
             self.known.clear()
         known = self.known
-        new = list(set().union(*words).difference(known))
-        coded = self.tokenizer.encode_batch_fast([w.decode("utf-8", "replace") for w in new],
-                                                 add_special_tokens=False)
-        for word, code in zip(new, coded):
-            known[word] = np.array(code.ids, "<u4").tobytes()
+        new: set[bytes] = set()
+        for text in words:
+            new.update(set(text).difference(known))
+        # A stop or comma after a letter or digit is a token of its own.
+        ended = {w for w in new if w[-1:] in (b".", b",") and w[-2:-1].isalnum()}
+        plain = list((new - ended).union((w[:-1] for w in ended), (b".", b",")).difference(known))
+        known.update(zip(plain, self._encode_words([w.decode("utf-8", "replace") for w in plain])))
+        for word in ended:
+            known[word] = known[word[:-1]] + known[word[-1:]]
         out = [b"".join(map(known.__getitem__, w)) for w in words]
-        for word in new:
+        for word in new.union(plain):
             if len(word) > 64:
                 del known[word]
         return out
@@ -96,7 +120,7 @@ def write_archive(documents: DataFrame, tokenizer_json: str, path: str, end_id:
                  pa.array([small.tobytes()], pa.binary())],
                 names=["shard", "block", "first_id", "n_ids", "doc_ids", "doc_lengths", "ids"])
 
-        for batch in slices(batches, "text"):
+        for batch in slices(batches, "text", 4 << 20):
             coded = encoder.encode(as_bytes(batch.column("text")))
             for doc_id, ids in zip(batch.column("doc_id").to_pylist(), coded):
                 doc_ids.append(doc_id)
@@ -170,7 +194,7 @@ def read_documents(spark: SparkSession, path: str) -> DataFrame:
     # A row per shard, that is per partition of the writing job.
     before = (blocks.groupBy("shard").agg(F.sum("n_ids").alias("n"))
               .select("shard", (F.sum("n").over(Window.orderBy("shard")) - F.col("n")).alias("before")))
-    return (blocks.mapInArrow(open_blocks, _DOCUMENT).join(before, "shard")
+    return (blocks.mapInArrow(open_blocks, _DOCUMENT).join(F.broadcast(before), "shard")
             .select("doc_id", (F.col("start") + F.col("before")).alias("start"), "n_tokens", "ids"))
 
 
