@@ -1,7 +1,7 @@
 """Fixed configuration tables: extraction rules, overrides, null budgets, consistency rules
 and the declared market list.
 
-These tables do not grow with the data. They are read once, checked against a row bound, and
+These tables do not grow with the data. They are read once and
 compiled into Column expressions (regular expressions, ``isin`` sets, literal arrays), so that
 no data-sized table ever needs a broadcast or a driver round trip.
 """
@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from .sources.tables import read_table
 
-MAX_CONFIG_ROWS = 10_000
 # Note prefix that marks a missing value as explained (case-sensitive, untrimmed).
 NOT_IN_REPORT = "not in report"
 
@@ -58,12 +57,9 @@ class Config:
         return sorted({r.code for r in self.rules if r.code is not None})
 
 
-def collect_fixed(df: DataFrame, max_rows: int = MAX_CONFIG_ROWS) -> list:
-    """Collect a configuration table, refusing one that has grown beyond ``max_rows``."""
-    rows = df.limit(max_rows + 1).collect()
-    if len(rows) > max_rows:
-        raise ValueError(f"configuration table exceeds {max_rows} rows")
-    return rows
+def collect_fixed(df: DataFrame) -> list:
+    """Collect a configuration table, which doesn't grow with the data."""
+    return df.collect()
 
 
 def rules_from(df: DataFrame) -> tuple[Rule, ...]:

@@ -228,7 +228,7 @@ def global_load_gate(global_facts: DataFrame) -> DataFrame:
 
 def require_passed(gate: DataFrame, what: str = "load") -> None:
     """Raise before any write when a source of ``gate`` failed."""
-    failed = gate.filter(~F.col("passed")).select("source_code").limit(20).collect()
+    failed = gate.filter(~F.col("passed")).select("source_code").collect()
     if failed:
         names = ", ".join(r.source_code for r in failed)
         raise ValueError(f"{what} gate failed for: {names}")

@@ -176,7 +176,7 @@ def check_rule_config(spark: SparkSession, rules: DataFrame, overrides: DataFram
 
 def require_valid_config(report: DataFrame) -> None:
     """Stop before extraction when the configuration has any ERROR."""
-    bad = report.filter(F.col("status") == "ERROR").limit(20).collect()
+    bad = report.filter(F.col("status") == "ERROR").collect()
     if bad:
         raise ValueError("configuration errors: " + "; ".join(
             f"{r.table_name}: {r.problem} {r.item}" for r in bad))

@@ -193,7 +193,7 @@ def extract_new_documents(spark: SparkSession, words: DataFrame, page_map: DataF
     problems = [r for r in contract.config_findings(spark, cfg.rules, cfg.overrides, [], [])
                 if r[3] == "ERROR"]
     if problems:
-        raise ValueError(f"configuration errors: {problems[:20]}")
+        raise ValueError(f"configuration errors: {problems}")
     done = read_fact_output(spark, out_dir).select("doc_id").distinct()
     todo = page_map.join(done, "doc_id", "left_anti")
     new_docs = todo.select("doc_id").distinct().count()

@@ -19,11 +19,11 @@ from pyspark.sql import functions as F
 from ..config import load_config
 from ..functions.values import clean_pct
 from ..operators import checks, load, metrics, report
-from ..schemas import GLOBAL_STORE, MARKET_STORE, SOURCE_REGISTRY
+from ..schemas import GLOBAL_FACTS, GLOBAL_STORE, MARKET_FACTS, MARKET_STORE, SOURCE_REGISTRY
 from ..session import checkpoint_root, work_dir
 from ..sources import csv_io, store
 from ..sources.store import committed_runs
-from ..sources.tables import read_table
+from ..sources.tables import read_table, require_columns
 
 DEFAULT_LOAD_TIME = dt.datetime(2027, 1, 1, tzinfo=dt.timezone.utc)
 
@@ -60,6 +60,14 @@ def _next_id(table: DataFrame) -> int:
     return int(m) + 1 if m is not None else 1
 
 
+def _require_stored(spark: SparkSession, path: str, schema, counts: dict) -> None:
+    """Raise if a fresh read of the store doesn't hold what the load has written."""
+    held = store.source_counts(spark, path, schema, list(counts))
+    wrong = {s: (n["written"], held.get(s, 0)) for s, n in counts.items() if n["written"] != held.get(s, 0)}
+    if wrong:
+        raise RuntimeError(f"stored rows differ from written rows (written, stored): {wrong}")
+
+
 def load_market_facts_into(facts: DataFrame, registry: DataFrame, updates: DataFrame,
                            store_root: str,
                            load_time: dt.datetime = DEFAULT_LOAD_TIME) -> LoadResult:
@@ -83,8 +91,10 @@ def load_market_facts_into(facts: DataFrame, registry: DataFrame, updates: DataF
                           F.when(~F.col("has_metadata"), F.lit("no source metadata")))
     rejected = decision.filter(~F.col("loaded")).select("source_code", reasons.alias("reasons"))
     loaded = [r.source_code for r in decision.filter("loaded").select("source_code").collect()]
-    new_registry = write_registry(load.upsert_source_metadata(registry, updates, load_time),
-                                  store_root)
+    # A rejected source keeps its metadata as it is.
+    passed = decision.filter("loaded").select("source_code")
+    new_registry = write_registry(load.upsert_source_metadata(
+        registry, updates.join(passed, "source_code", "left_semi"), load_time), store_root)
     path = f"{store_root.rstrip('/')}/market_facts"
     counts = {}
     if loaded:
@@ -92,6 +102,7 @@ def load_market_facts_into(facts: DataFrame, registry: DataFrame, updates: DataF
         rows = load.stored_market_rows(facts.filter(F.col("source_code").isin(loaded)),
                                        new_registry, load_time, first_id)
         counts = store.replace_sources(rows, path, MARKET_STORE, loaded)
+        _require_stored(spark, path, MARKET_STORE, counts)
     table = store.read_store(spark, path, MARKET_STORE)
     verification = metrics.verify_market_load(metrics.key_stats(
         table.select("source_code", "country_code", "indicator_code",
@@ -126,6 +137,7 @@ def load_global_facts_into(global_facts: DataFrame, registry: DataFrame, store_r
         rows = load.stored_global_rows(global_facts.filter(F.col("source_code").isin(loaded)),
                                        registry, load_time)
         counts = store.replace_sources(rows, path, GLOBAL_STORE, loaded)
+        _require_stored(spark, path, GLOBAL_STORE, counts)
     table = store.read_store(spark, path, GLOBAL_STORE)
     verification = metrics.verify_global_load(table.select(
         "source_code", "theme", F.col("value_pct").cast("double").alias("value_pct"),
@@ -135,7 +147,11 @@ def load_global_facts_into(global_facts: DataFrame, registry: DataFrame, store_r
 
 def load_market_facts(spark: SparkSession, base_dir: str,
                       load_time: dt.datetime = DEFAULT_LOAD_TIME) -> DataFrame:
-    """Load all landed market facts into a fresh store and return the stored table."""
+    """Load all landed market facts into a fresh store and return the stored table.
+
+    Stops before any write if the landed files lack a column, so that no gap replaces figures.
+    """
+    require_columns(spark, base_dir, "market_facts", MARKET_FACTS.fieldNames())
     result = load_market_facts_into(read_table(spark, base_dir, "market_facts"),
                                     read_table(spark, base_dir, "source_registry"),
                                     read_table(spark, base_dir, "source_updates"),
@@ -145,7 +161,11 @@ def load_market_facts(spark: SparkSession, base_dir: str,
 
 def load_global_facts(spark: SparkSession, base_dir: str,
                       load_time: dt.datetime = DEFAULT_LOAD_TIME) -> DataFrame:
-    """Load all report-wide figures of registered sources into a fresh store and return it."""
+    """Load all report-wide figures of registered sources into a fresh store and return it.
+
+    Stops before any write if the landed files lack a column.
+    """
+    require_columns(spark, base_dir, "global_facts", GLOBAL_FACTS.fieldNames())
     result = load_global_facts_into(read_table(spark, base_dir, "global_facts"),
                                     read_table(spark, base_dir, "source_registry"),
                                     work_dir(spark, "store"), load_time)

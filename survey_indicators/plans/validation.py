@@ -10,13 +10,21 @@ from ..functions.values import clean_pct
 from ..operators import checks, contract, extract, metrics, report
 from ..operators.ids import with_positions
 from ..session import checkpoint_root
-from ..sources.tables import read_table, table_path
+from ..schemas import REQUIRED_FACT_COLUMNS
+from ..sources.tables import landed_columns, read_table, table_path
 
 
 def _facts(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "market_facts")
 
 
+def _reported_facts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The facts with only the columns that landed, so that a report sees which are missing."""
+    landed = landed_columns(spark, base_dir, "market_facts")
+    facts = _facts(spark, base_dir)
+    return facts.drop(*(c for c in REQUIRED_FACT_COLUMNS if c not in landed))
+
+
 def _stats(spark: SparkSession, base_dir: str) -> DataFrame:
     return metrics.key_stats(_facts(spark, base_dir))
 
@@ -197,7 +205,7 @@ def _full_config(spark: SparkSession, base_dir: str):
 
 def validate_market_facts(spark: SparkSession, base_dir: str) -> DataFrame:
     """The findings report of all six check families, over all sources."""
-    return report.validate_market_facts(_facts(spark, base_dir), _full_config(spark, base_dir))
+    return report.validate_market_facts(_reported_facts(spark, base_dir), _full_config(spark, base_dir))
 
 
 def validation_issues(spark: SparkSession, base_dir: str) -> DataFrame:

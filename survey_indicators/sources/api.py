@@ -19,8 +19,13 @@ PAGE_KEY = ["collection", "page"]
 
 
 def parses(body: Column) -> Column:
-    """True when the text is valid JSON."""
-    return F.try_parse_json(body).isNotNull()
+    """True when the whole text is one JSON value.
+
+    The parser stops after the first value and ignores what follows it. Text after the value,
+    or a second value, can't stay valid both inside a list and inside an object.
+    """
+    return (F.try_parse_json(F.concat(F.lit("["), body, F.lit("]"))).isNotNull()
+            & F.try_parse_json(F.concat(F.lit('{"b":'), body, F.lit("}"))).isNotNull())
 
 
 def current_pages(responses: DataFrame) -> DataFrame:

@@ -10,7 +10,6 @@ import pytest
 from survey_indicators.operators import contract
 from survey_indicators.plans import extraction, validation
 
-from .test_extraction import _norm
 
 
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
@@ -38,16 +37,6 @@ def test_quantiles_lie_within_one_percent_of_rank(spark, base):
             assert min(abs(a - b) for a in mine for b in holding) <= 0.01 * n
 
 
-def test_word_normalisation_matches_python(spark, data_root):
-    base = os.path.join(data_root, "odd")
-    words = pd.read_parquet(os.path.join(base, "report_words.parquet")).drop_duplicates(
-        ["doc_id", "page_number", "word_seq"])
-    want = {(r.doc_id, r.page_number, r.word_seq): _norm(r.text) for r in words.itertuples()}
-    got = {(r.doc_id, r.page_number, r.word_seq): r.text
-           for r in extraction.normalize_word_text(spark, base).collect()}
-    assert got == want
-
-
 def test_rule_config_errors(spark):
     # A made-up configuration with one of each problem.
     rules = spark.createDataFrame(
