@@ -4,6 +4,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from survey_indicators.llm import (compression, decontamination, fuzzy_lines, mixing, pseudo_likelihood, simhash, toxicity,
                                    url_filter, warc)
@@ -109,6 +110,13 @@ def test_lines_that_nearly_repeat(spark, words):
     assert got == {1: (rows[0][1], 0), 2: ("new words come first\n", 1), 3: (None, 0), 4: ("", 0), 5: ("", 1)}
 
 
+def test_lines_of_few_shingles_do_not_meet(spark):
+    # Made-up lines that repeat one word each: short signatures, no shared band.
+    lines = spark.createDataFrame([(i, f"{word} " * 50) for i, word in enumerate(("alpha", "bravo", "charlie", "delta"))], "node long, line string")
+    shared = lines.select(F.explode(fuzzy_lines.bands("line")).alias("band")).groupBy("band").count().where("count > 1")
+    assert shared.count() == 0
+
+
 def test_model_prefers_the_corpus_to_shuffled_words(spark):
     # Made-up text with a fixed order, which a two-sided model can learn.
     line = "one two three four five six seven eight nine ten " * 40
