@@ -37,6 +37,8 @@ ROUNDS = 2
 RATE = 0.05
 #: Places per step of training, and per pass of scoring.
 STEP, BATCH = 512, 4096
+#: Logits are held within this bound, so that no exponential overflows.
+LARGEST = 80
 #: Tasks that average the parameters of all others.
 MERGERS = 8
 SYMBOLS = CLASSES * MEMBERS
@@ -65,37 +67,56 @@ class Network:
             at += int(np.prod(shape))
 
     def forward(self, symbols: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Hidden vectors and both log-distributions at ``places`` of padded ``symbols``."""
-        hidden = sum(self.near[i].take(symbols[places + shift], 0) for i, shift in enumerate(SHIFTS))
+        """Hidden vectors at ``places`` of padded ``symbols``, and for classes and members logits, their exponentials and sums."""
+        hidden = self.near[0].take(symbols[places + SHIFTS[0]], 0)
+        for near, shift in zip(self.near[1:], SHIFTS[1:]):
+            hidden += near.take(symbols[places + shift], 0)
         np.tanh(hidden, out=hidden)
-        of_class = hidden @ self.classes + self.class_bias
-        of_member = hidden @ self.members + self.member_bias.take(symbols[places] // MEMBERS, 0)
+        of_class = hidden @ self.classes
+        of_class += self.class_bias
+        of_member = self.member_bias.take(symbols[places] // MEMBERS, 0)
+        of_member += hidden @ self.members
+        parts = []
         for logits in (of_class, of_member):
-            logits -= logits.max(1, keepdims=True)
-            logits -= np.log(np.exp(logits).sum(1, keepdims=True))
-        return hidden, of_class, of_member
+            np.clip(logits, -LARGEST, LARGEST, out=logits)
+            powers = np.exp(logits)
+            parts += (logits, powers, powers @ np.ones(powers.shape[1], np.float32))
+        return hidden, *parts
 
     def log_likelihood(self, symbols: np.ndarray, places: np.ndarray) -> np.ndarray:
-        _, of_class, of_member = self.forward(symbols, places)
+        _, of_class, _, classes, of_member, _, members = self.forward(symbols, places)
         rows, own = np.arange(len(places)), symbols[places]
-        return of_class[rows, own // MEMBERS] + of_member[rows, own % MEMBERS]
+        return of_class[rows, own // MEMBERS] - np.log(classes) + of_member[rows, own % MEMBERS] - np.log(members)
 
     def learn(self, symbols: np.ndarray, places: np.ndarray, seen: "Network") -> None:
         """One AdaGrad step; ``seen`` holds the squared slopes so far."""
-        hidden, of_class, of_member = self.forward(symbols, places)
+        hidden, _, wrong_class, classes, _, wrong_member, members = self.forward(symbols, places)
         rows, own = np.arange(len(places)), symbols[places]
-        wrong_class, wrong_member = np.exp(of_class), np.exp(of_member)
+        wrong_class /= classes[:, None]
+        wrong_member /= members[:, None]
         wrong_class[rows, own // MEMBERS] -= 1
         wrong_member[rows, own % MEMBERS] -= 1
         back = (wrong_class @ self.classes.T + wrong_member @ self.members.T) * (1 - hidden ** 2)
-        slope = Network(np.zeros_like(self.all))
-        slope.classes[:], slope.members[:] = hidden.T @ wrong_class, hidden.T @ wrong_member
-        slope.class_bias[:] = wrong_class.sum(0)
-        np.add.at(slope.member_bias, own // MEMBERS, wrong_member)
-        for i, shift in enumerate(SHIFTS):
-            np.add.at(slope.near[i], symbols[places + shift], back)
-        seen.all += slope.all ** 2
-        self.all -= RATE * slope.all / np.sqrt(seen.all + 1e-6)
+        near = np.concatenate([symbols[places + shift] + i * SYMBOLS for i, shift in enumerate(SHIFTS)])
+        for name, slope in (("classes", hidden.T @ wrong_class), ("members", hidden.T @ wrong_member), ("class_bias", wrong_class.sum(0))):
+            self._step(seen, name, slice(None), slope)
+        # Only the rows that these places use have a slope.
+        self._step(seen, "member_bias", *_sums(own // MEMBERS, wrong_member))
+        self._step(seen, "near", *_sums(near, np.tile(back, (len(SHIFTS), 1))))
+
+    def _step(self, seen: "Network", name: str, rows: slice | np.ndarray, slope: np.ndarray) -> None:
+        value, squares = (getattr(x, name).reshape(-1, slope.shape[-1]) if slope.ndim > 1 else getattr(x, name) for x in (self, seen))
+        total = squares[rows] + slope ** 2
+        squares[rows] = total
+        value[rows] -= RATE * slope / np.sqrt(total + 1e-6)
+
+
+def _sums(rows: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The different ``rows``, and the sum of the ``values`` of each."""
+    order = np.argsort(rows, kind="stable")
+    rows = rows[order]
+    first = np.flatnonzero(np.diff(rows, prepend=-1))
+    return rows[first], np.add.reduceat(values[order], first, axis=0)
 
 
 SHIFTS = [s for s in range(-SIDE, SIDE + 1) if s]
