@@ -181,24 +181,16 @@ def collection_type_drift(responses: DataFrame) -> DataFrame:
     return per.filter(F.size("types") >= 2)
 
 
-def approx_field_cardinality(responses: DataFrame, rsd: float = 0.01,
-                             exact_below: int = 200) -> DataFrame:
-    """Distinct non-null values per collection and field.
+def approx_field_cardinality(responses: DataFrame, lg_buckets: int = 14) -> DataFrame:
+    """Distinct non-null values per collection and field; 0 for a field that is always null.
 
-    A HyperLogLog++ sketch estimates every field; fields whose estimate is small are then
-    counted exactly, which only shuffles the values of those small fields.
+    One sketch of ``2 ** lg_buckets`` buckets per field, merged from partial sketches, so the
+    responses are read once and no value is shuffled. Small counts come out exact.
     """
-    fields = (record_fields(records_of(responses)).filter(F.col("json_type") != "null")
-              .select("collection", "field", F.col("raw").alias("v")))
-    approx = fields.groupBy("collection", "field").agg(
-        F.approx_count_distinct("v", rsd).alias("approx"))
-    small = approx.filter(F.col("approx") <= exact_below).select("collection", "field")
-    exact = (fields.join(small, ["collection", "field"], "left_semi")
-             .groupBy("collection", "field").agg(F.count_distinct("v").alias("exact")))
-    return (approx.join(exact, ["collection", "field"], "left")
-            .select("collection", "field",
-                    F.coalesce(F.col("exact"), F.col("approx")).cast("double")
-                    .alias("approx_distinct")))
+    # Sketches skip empty strings, so every value gets a letter in front.
+    value = F.when(F.col("json_type") != "null", F.concat(F.lit("v"), "raw"))
+    return (record_fields(records_of(responses)).groupBy("collection", "field")
+            .agg(F.hll_sketch_estimate(F.hll_sketch_agg(value, lg_buckets)).cast("double").alias("approx_distinct")))
 
 
 def client_display_names(responses: DataFrame, collection: str = "clients",

@@ -66,3 +66,9 @@ def test_types_and_drift(spark):
     assert drift == {"salaryMin": ["integer", "string"]}
     card = {x.field: x.approx_distinct for x in profile.approx_field_cardinality(r).collect()}
     assert card == {"id": 2.0, "salaryMin": 2.0, "x": 1.0}
+
+
+def test_cardinality_counts_empty_texts_but_not_nulls(spark):
+    r = responses(spark, [("clients", 1, 200, json.dumps([{"a": "", "b": None}, {"a": "x", "b": None}]), 0)])
+    card = {x.field: x.approx_distinct for x in profile.approx_field_cardinality(r).collect()}
+    assert card == {"a": 2.0, "b": 0.0}
