@@ -5,13 +5,18 @@ embedding of its own for that distance, give a hidden vector, and from it come a
 over classes of words and one over the members of a class. A document's pseudo-log-likelihood
 is the sum of the log-probabilities of all its words, each given its neighbours.
 
-The vocabulary comes from counts of all words of the corpus. Training covers every document:
-each task masks a random share of the places of its texts, learns to predict them, and the
-tasks' parameters are averaged, for ``ROUNDS`` rounds. All tables of the model have a fixed
-size; a word beyond the vocabulary counts as one of ``ENDINGS`` groups by its ending.
+The vocabulary comes from counts of all words of the corpus and grows with the square root of
+the number of different words, so that it fits into a task's memory for any corpus. The network
+predicts a word beyond it as one of ``ENDINGS`` groups by its ending; the word's own share of
+its group comes from a join with the counts, so every word has a probability of its own.
+
+Training covers every word of every document: each task learns to predict the words of its
+texts in random order, a part of them in each of ``ROUNDS`` rounds, and after each round the
+tasks' parameters are averaged.
 
 Defined cases: a null or empty text has no words, log-likelihood 0 and no mean; repeated rows
-are scored one by one; an empty table gives an empty result. Other columns are ignored.
+are scored one by one; a word that the corpus lacks counts as seen once; an empty table gives
+an empty result. Other columns are ignored.
 """
 
 from __future__ import annotations
@@ -19,6 +24,7 @@ from __future__ import annotations
 import zlib
 from collections import Counter
 from collections.abc import Iterator
+from math import ceil, sqrt
 
 import numpy as np
 import pyarrow as pa
@@ -26,13 +32,13 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from survey_indicators.llm.common import WordNumbers, as_bytes, read_table, slices
+from survey_indicators.llm.common import WordNumbers, as_bytes, read_table, slices, stored
 
-CLASSES, MEMBERS = 32, 64
+#: Words with a symbol of their own, for each square root of the number of different words.
+OWN_SYMBOLS = 8
 ENDINGS = 63
 HIDDEN = 16
 SIDE = 2
-MASKED = 0.15
 ROUNDS = 2
 RATE = 0.05
 #: Places per step of training, and per pass of scoring.
@@ -41,23 +47,29 @@ STEP, BATCH = 512, 4096
 LARGEST = 80
 #: Tasks that average the parameters of all others.
 MERGERS = 8
-SYMBOLS = CLASSES * MEMBERS
 
 
 class Vocabulary:
-    """Symbol 0 stands outside a text, 1 to ``ENDINGS`` for rare words, the rest for one word each."""
+    """Symbol 0 stands outside a text, 1 to ``ENDINGS`` for rare words, the rest for one word each.
+
+    ``rare`` has the number of places that each symbol up to ``ENDINGS`` has in the corpus.
+    """
 
-    def __init__(self, words: list[str]):
+    def __init__(self, words: list[str], rare: np.ndarray):
         self.symbols = {w: ENDINGS + 1 + i for i, w in enumerate(words)}
+        self.rare = rare
+        #: Half as many classes as members of a class, with room for all symbols.
+        self.classes = ceil(sqrt((ENDINGS + 1 + len(words)) / 2))
 
     def __call__(self, word: str) -> int:
         return self.symbols.get(word) or 1 + zlib.crc32(word[-2:].encode()) % ENDINGS
 
 
 class Network:
-    def __init__(self, parameters: np.ndarray | None = None):
-        shapes = {"near": (2 * SIDE, SYMBOLS, HIDDEN), "classes": (HIDDEN, CLASSES), "members": (HIDDEN, MEMBERS),
-                  "class_bias": (CLASSES,), "member_bias": (CLASSES, MEMBERS)}
+    def __init__(self, classes: int, parameters: np.ndarray | None = None):
+        members = 2 * classes
+        shapes = {"near": (2 * SIDE, classes * members, HIDDEN), "classes": (HIDDEN, classes), "members": (HIDDEN, members),
+                  "class_bias": (classes,), "member_bias": (classes, members)}
         if parameters is None:
             random = np.random.default_rng(3)
             parameters = np.concatenate([random.normal(0, 0.0 if "bias" in k else 0.1, s).ravel() for k, s in shapes.items()])
@@ -66,6 +78,10 @@ class Network:
             setattr(self, name, self.all[at:at + int(np.prod(shape))].reshape(shape))
             at += int(np.prod(shape))
 
+    def split(self, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The class of each symbol, and its place among the members."""
+        return np.divmod(symbols, self.members.shape[1])
+
     def forward(self, symbols: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, ...]:
         """Hidden vectors at ``places`` of padded ``symbols``, and for classes and members logits, their exponentials and sums."""
         hidden = self.near[0].take(symbols[places + SHIFTS[0]], 0)
@@ -74,7 +90,7 @@ class Network:
         np.tanh(hidden, out=hidden)
         of_class = hidden @ self.classes
         of_class += self.class_bias
-        of_member = self.member_bias.take(symbols[places] // MEMBERS, 0)
+        of_member = self.member_bias.take(self.split(symbols[places])[0], 0)
         of_member += hidden @ self.members
         parts = []
         for logits in (of_class, of_member):
@@ -85,23 +101,23 @@ class Network:
 
     def log_likelihood(self, symbols: np.ndarray, places: np.ndarray) -> np.ndarray:
         _, of_class, _, classes, of_member, _, members = self.forward(symbols, places)
-        rows, own = np.arange(len(places)), symbols[places]
-        return of_class[rows, own // MEMBERS] - np.log(classes) + of_member[rows, own % MEMBERS] - np.log(members)
+        rows, (own_class, own_member) = np.arange(len(places)), self.split(symbols[places])
+        return of_class[rows, own_class] - np.log(classes) + of_member[rows, own_member] - np.log(members)
 
     def learn(self, symbols: np.ndarray, places: np.ndarray, seen: "Network") -> None:
         """One AdaGrad step; ``seen`` holds the squared slopes so far."""
         hidden, _, wrong_class, classes, _, wrong_member, members = self.forward(symbols, places)
-        rows, own = np.arange(len(places)), symbols[places]
+        rows, (own_class, own_member) = np.arange(len(places)), self.split(symbols[places])
         wrong_class /= classes[:, None]
         wrong_member /= members[:, None]
-        wrong_class[rows, own // MEMBERS] -= 1
-        wrong_member[rows, own % MEMBERS] -= 1
+        wrong_class[rows, own_class] -= 1
+        wrong_member[rows, own_member] -= 1
         back = (wrong_class @ self.classes.T + wrong_member @ self.members.T) * (1 - hidden ** 2)
-        near = np.concatenate([symbols[places + shift] + i * SYMBOLS for i, shift in enumerate(SHIFTS)])
+        near = np.concatenate([symbols[places + shift] + i * self.near.shape[1] for i, shift in enumerate(SHIFTS)])
         for name, slope in (("classes", hidden.T @ wrong_class), ("members", hidden.T @ wrong_member), ("class_bias", wrong_class.sum(0))):
             self._step(seen, name, slice(None), slope)
         # Only the rows that these places use have a slope.
-        self._step(seen, "member_bias", *_sums(own // MEMBERS, wrong_member))
+        self._step(seen, "member_bias", *_sums(own_class, wrong_member))
         self._step(seen, "near", *_sums(near, np.tile(back, (len(SHIFTS), 1))))
 
     def _step(self, seen: "Network", name: str, rows: slice | np.ndarray, slope: np.ndarray) -> None:
@@ -155,24 +171,46 @@ def _padded(texts: list[bytes], numbers: WordNumbers) -> tuple[np.ndarray, np.nd
     return symbols, np.flatnonzero(symbols), lengths
 
 
-def train(documents: DataFrame, rounds: int = ROUNDS) -> tuple[Vocabulary, Network]:
+def vocabulary_of(counts: DataFrame) -> Vocabulary:
+    """The most frequent words of ``counts`` (word, n), and how often those of each ending group occur besides."""
+    size = ceil(OWN_SYMBOLS * sqrt(counts.count()))
+    words = counts.orderBy(F.desc("n"), "word").limit(size).toPandas()
+    rare = np.zeros(ENDINGS + 1)
+    if len(words) == size > 0:
+        n, word = int(words["n"].iloc[-1]), words["word"].iloc[-1]
+        ending = F.crc32(F.substring("word", -2, 2).cast("binary")) % ENDINGS + 1
+        beyond = counts.where((F.col("n") < n) | (F.col("n") == n) & (F.col("word") > word))
+        for row in beyond.groupBy(ending.alias("symbol")).agg(F.sum("n").alias("n")).collect():
+            rare[row["symbol"]] = row["n"]
+    return Vocabulary(words["word"].tolist(), rare)
+
+
+def _of_turn(lengths: np.ndarray, turn: int, rounds: int) -> np.ndarray:
+    """Which words of texts of these ``lengths`` are learned in round ``turn``; each word has one round."""
+    within = np.arange(lengths.sum()) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+    return within % rounds == turn
+
+
+def train(documents: DataFrame, rounds: int = ROUNDS) -> tuple[Vocabulary, Network, DataFrame]:
+    """The model's vocabulary and network, and the counts (word, n) of all words."""
     spark = documents.sparkSession
-    words = word_counts(documents).orderBy(F.desc("n"), "word").limit(SYMBOLS - ENDINGS - 1).toPandas()
-    vocabulary, network = Vocabulary(words["word"].tolist()), Network()
+    counts = stored(word_counts(documents), "word-counts")
+    vocabulary = vocabulary_of(counts)
+    network = Network(vocabulary.classes)
     for turn in range(rounds):
         shared = spark.sparkContext.broadcast((vocabulary, network.all))
 
         def learn(batches: Iterator[pa.RecordBatch], shared=shared, turn=turn) -> Iterator[pa.RecordBatch]:
             vocabulary, parameters = shared.value
-            numbers, own = WordNumbers(vocabulary), Network(parameters.copy())
-            seen, n = Network(np.zeros_like(parameters)), 0
+            numbers, own = WordNumbers(vocabulary), Network(vocabulary.classes, parameters.copy())
+            seen, n = Network(vocabulary.classes, np.zeros_like(parameters)), 0
             random = np.random.default_rng([turn, TaskContext.get().partitionId()])
             for batch in slices(batches, "text"):
-                symbols, places, _ = _padded(as_bytes(batch.column("text")), numbers)
-                masked = random.permutation(places[random.random(len(places)) < MASKED])
-                for at in range(0, len(masked), STEP):
-                    own.learn(symbols, masked[at:at + STEP], seen)
-                n += len(masked)
+                symbols, places, lengths = _padded(as_bytes(batch.column("text")), numbers)
+                places = random.permutation(places[_of_turn(lengths, turn, rounds)])
+                for at in range(0, len(places), STEP):
+                    own.learn(symbols, places[at:at + STEP], seen)
+                n += len(places)
             if n:
                 yield pa.RecordBatch.from_arrays([pa.array([n], pa.int64()), pa.array([own.all.tobytes()], pa.binary())], names=["n", "parameters"])
 
@@ -188,28 +226,54 @@ def train(documents: DataFrame, rounds: int = ROUNDS) -> tuple[Vocabulary, Netwo
         merged = documents.select("text").mapInArrow(learn, kind).repartition(MERGERS).mapInArrow(merge, kind).toArrow()
         last = list(merge(iter(merged.to_batches())))
         if last:
-            network = Network(np.frombuffer(last[0].column("parameters")[0].as_py(), np.float32).copy())
-    return vocabulary, network
+            network = Network(vocabulary.classes, np.frombuffer(last[0].column("parameters")[0].as_py(), np.float32).copy())
+    return vocabulary, network, counts
 
 
-def score(documents: DataFrame, vocabulary: Vocabulary, network: Network) -> DataFrame:
+def score(documents: DataFrame, vocabulary: Vocabulary, network: Network, counts: DataFrame) -> DataFrame:
     """doc_id, n_words, log_likelihood and mean_log_likelihood of every whole text."""
     shared = documents.sparkSession.sparkContext.broadcast((vocabulary, network.all))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary, parameters = shared.value
-        numbers, network = WordNumbers(vocabulary), Network(parameters)
+        network, rows = Network(vocabulary.classes, parameters), TaskContext.get().partitionId() << 33
+        # Words are numbered as they come, and rare ones keep their number beside their symbol.
+        known, symbol_of = {"": 0}, [0]
+
+        def number(word: str) -> int:
+            if word not in known:
+                known[word] = len(known)
+                symbol_of.append(vocabulary(word))
+            return known[word]
+
+        numbers, log_rare = WordNumbers(number), np.log(np.maximum(vocabulary.rare, 1))
         for batch in slices(batches, "text"):
-            symbols, places, lengths = _padded(as_bytes(batch.column("text")), numbers)
+            own, places, lengths = _padded(as_bytes(batch.column("text")), numbers)
+            symbols = np.array(symbol_of, np.int32)[own]
             each = [network.log_likelihood(symbols, places[at:at + BATCH]) for at in range(0, len(places), BATCH)]
-            upto = np.concatenate([[0.0], np.cumsum(np.concatenate(each or [np.zeros(0)]), dtype=float)])
-            ends = np.cumsum(lengths)
+            each = np.concatenate(each or [np.zeros(0)]).astype(float)
+            rare = np.flatnonzero(symbols[places] <= ENDINGS)
+            each[rare] -= log_rare[symbols[places[rare]]]
+            upto, ends = np.concatenate([[0.0], np.cumsum(each)]), np.cumsum(lengths)
+            text = np.repeat(np.arange(len(lengths)), lengths)[rare]
+            pairs, times = np.unique(text * len(known) + own[places[rare]], return_counts=True)
+            text, word = np.divmod(pairs, len(known))
+            words = pa.StructArray.from_arrays([pa.array(list(known), pa.string()).take(pa.array(word)), pa.array(times, pa.int64())], names=["word", "times"])
+            starts = pa.array(np.searchsorted(text, np.arange(len(lengths) + 1)), pa.int32())
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(lengths, pa.int64()), pa.array(upto[ends] - upto[ends - lengths])],
-                names=["doc_id", "n_words", "log_likelihood"])
-
-    scored = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(run, "doc_id long, n_words long, log_likelihood double")
-    return scored.withColumn("mean_log_likelihood", F.when(F.col("n_words") > 0, F.col("log_likelihood") / F.col("n_words")))
+                [pa.array(rows + np.arange(len(lengths))), batch.column("doc_id"), pa.array(lengths, pa.int64()),
+                 pa.array(upto[ends] - upto[ends - lengths]), pa.ListArray.from_arrays(starts, words)],
+                names=["row", "doc_id", "n_words", "log_likelihood", "rare"])
+            rows += len(lengths)
+
+    kind = "row long, doc_id long, n_words long, log_likelihood double, rare array<struct<word string, times long>>"
+    scored = stored(documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(run, kind), "likelihoods")
+    # A rare word's share of its group is its count by the group's; the logarithm of a single one is 0.
+    shares = (scored.select("row", F.inline("rare")).join(counts.where("n > 1"), "word")
+              .groupBy("row").agg(F.sum(F.col("times") * F.log("n")).alias("shares")))
+    whole = F.col("log_likelihood") + F.coalesce("shares", F.lit(0.0))
+    return (scored.drop("rare").join(shares, "row", "left").select("doc_id", "n_words", whole.alias("log_likelihood"))
+            .withColumn("mean_log_likelihood", F.when(F.col("n_words") > 0, F.col("log_likelihood") / F.col("n_words"))))
 
 
 def likelihood_scores(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -129,6 +129,24 @@ def test_model_prefers_the_corpus_to_shuffled_words(spark):
     assert got[91].log_likelihood == 0 and got[91].mean_log_likelihood is None
 
 
+def test_rare_words_score_by_their_own_counts(spark):
+    # Made-up words with one ending, more than have a symbol of their own: each is there once, one of the rare ones three times.
+    names = [f"{a}{b}{c}ing" for a in "bcdfghklmn" for b in "aeiou" for c in "bcdfghklmn"]
+    common, rare = names[:250], names[250:]
+    df = documents(spark, [(0, " ".join(common * 5 + rare + rare[:1] * 2)), (1, rare[0]), (2, rare[1]), (2, rare[1]), (3, "unheardofing")])
+    vocabulary, network, counts = pseudo_likelihood.train(df.where("doc_id = 0"))
+    assert not {rare[0], rare[1]} & set(vocabulary.symbols) and vocabulary.rare.sum() == 1502 - 5 * len(vocabulary.symbols)
+    got = [(r.doc_id, r.log_likelihood) for r in pseudo_likelihood.score(df, vocabulary, network, counts).collect()]
+    assert len(got) == 5 and dict(got)[1] == pytest.approx(dict(got)[2] + np.log(3)) and dict(got)[3] == pytest.approx(dict(got)[2])
+
+
+def test_vocabulary_grows_and_every_word_is_learned_once(spark):
+    sizes = [len(pseudo_likelihood.vocabulary_of(spark.range(n).selectExpr("string(id) AS word", "id AS n")).symbols) for n in (0, 10, 10_000, 90_000)]
+    assert sizes == [0, 10, 800, 2400]
+    turns = [pseudo_likelihood._of_turn(np.array([5, 0, 1, 8]), turn, 3) for turn in range(3)]
+    assert (np.sum(turns, axis=0) == 1).all() and len(turns[0]) == 14
+
+
 def test_urls_by_rule_and_list(spark):
     urls = ["http://A.org/x", "http://example.org/es/1", "https://x.com/q?z=1", "http://www.x.com/q/#a", "x.com/q", None, "http://y.com"]
     pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
