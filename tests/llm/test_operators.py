@@ -110,6 +110,15 @@ def test_lines_that_nearly_repeat(spark, words):
     assert got == {1: (rows[0][1], 0), 2: ("new words come first\n", 1), 3: (None, 0), 4: ("", 0), 5: ("", 1)}
 
 
+def test_lines_without_spaces_that_nearly_repeat(spark):
+    # Made-up lines of 100 characters; each comes again with another fifth character.
+    rng = random.Random(6)
+    lines = ["".join(rng.choices("天地玄黄宇宙洪荒日月盈昃", k=100)) for _ in range(10)]
+    rows = [*enumerate(lines), *((10 + i, f"{line[:4]}x{line[5:]}") for i, line in enumerate(lines))]
+    found = fuzzy_lines.repeated_lines(documents(spark, rows)).collect()
+    assert {(r.doc_id, r.kept_doc_id) for r in found} == {(10 + i, i) for i in range(10)}
+
+
 def test_lines_of_few_shingles_do_not_meet(spark):
     # Made-up lines that repeat one word each: short signatures, no shared band.
     lines = spark.createDataFrame([(i, f"{word} " * 50) for i, word in enumerate(("alpha", "bravo", "charlie", "delta"))], "node long, line string")
