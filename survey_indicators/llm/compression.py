@@ -3,7 +3,9 @@
 ``measure`` takes Zstandard ratios (bytes before : after) of each whole text and of its fixed
 chunks, with a few word counts. How far prose shrinks depends on its length, so
 ``fit_limits`` learns a curve of the usual ratio by length from documents known to be good,
-and a band around it. ``judge`` keeps a document whose own ratio lies in the band and of whose
+and a band around it. The default limits, measured on 3,243 good documents, take part in every
+fit like ``DEFAULT_WEIGHT`` documents more, so few good documents move them a little and many
+replace them. ``judge`` keeps a document whose own ratio lies in the band and of whose
 chunks no more than ``MOST_ODD_CHUNKS`` lie outside.
 
 Defined cases: a null or empty text has no words and is rejected by the word minimum; repeated
@@ -28,8 +30,8 @@ CHUNK_BYTES = 4096
 MOST_ODD_CHUNKS = 0.25
 #: Widths of the band below and above the curve, in standard deviations of good documents.
 BELOW, ABOVE = 5.0, 3.4
-#: Good documents that a fit needs; with fewer, the default limits hold.
-LEAST_GOOD = 200
+#: Good documents that the default limits count for in a fit.
+DEFAULT_WEIGHT = 100
 
 _MEASURES = ("doc_id long, n_words long, word_chars long, n_symbols long, n_dup_lines long, "
              "n_repeat_words long, n_bytes long, ratio double, chunk_bytes array<long>, chunk_ratios array<double>")
@@ -39,16 +41,21 @@ _MEASURES = ("doc_id long, n_words long, word_chars long, n_symbols long, n_dup_
 class Limits:
     """Usual ratio as a polynomial of log2(bytes) between two lengths, and its deviation."""
 
-    curve: tuple[float, ...] = (0.14, 0.4)
-    deviation: float = 0.2
-    shortest: float = 8.0
-    longest: float = 17.0
+    curve: tuple[float, ...] = (-0.01802, 0.55208, -1.86872)
+    deviation: float = 0.0507
+    shortest: float = 8.367
+    longest: float = 14.726
+
+    def usual(self, x):
+        """The curve at ``x``, a column or numbers."""
+        found = 0.0 * x
+        for factor in self.curve:
+            found = found * x + factor
+        return found
 
     def holds(self, n_bytes: Column, ratio: Column) -> Column:
         x = F.least(F.greatest(F.log2(n_bytes), F.lit(self.shortest)), F.lit(self.longest))
-        usual = F.lit(0.0)
-        for factor in self.curve:
-            usual = usual * x + F.lit(factor)
+        usual = self.usual(x)
         return ratio.between(usual - BELOW * self.deviation, usual + ABOVE * self.deviation)
 
 
@@ -105,12 +112,14 @@ def fit_limits(good: DataFrame) -> Limits:
     bands = (good.where(~base_failed()).groupBy(F.floor(2 * F.log2("n_bytes")).alias("band"))
              .agg(F.count("*").alias("n"), F.avg(F.log2("n_bytes")).alias("x"), F.avg("ratio").alias("ratio"),
                   F.var_pop("ratio").alias("variance")).orderBy("band").toPandas())
-    if bands["n"].sum() < LEAST_GOOD or len(bands) < 4:
-        return Limits()
-    curve = np.polyfit(bands["x"], bands["ratio"], 2, w=np.sqrt(bands["n"]))
-    miss = bands["variance"] + (bands["ratio"] - np.polyval(curve, bands["x"])) ** 2
-    deviation = float(np.sqrt(np.average(miss, weights=bands["n"])))
-    return Limits(tuple(map(float, curve)), max(deviation, 0.01), float(bands["x"].min()), float(bands["x"].max()))
+    default = Limits()
+    spread = np.linspace(default.shortest, default.longest, 14)
+    x, ratio, n, variance = (np.append(bands[name].to_numpy(float), more) for name, more in (
+        ("x", spread), ("ratio", default.usual(spread)), ("n", np.full(len(spread), DEFAULT_WEIGHT / len(spread))),
+        ("variance", np.full(len(spread), default.deviation ** 2))))
+    curve = np.polyfit(x, ratio, 2, w=np.sqrt(n))
+    deviation = float(np.sqrt(np.average(variance + (ratio - np.polyval(curve, x)) ** 2, weights=n)))
+    return Limits(tuple(map(float, curve)), max(deviation, 0.01), float(x.min()), float(x.max()))
 
 
 def judge(measures: DataFrame, limits: Limits) -> DataFrame:

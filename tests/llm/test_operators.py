@@ -36,6 +36,19 @@ def test_compression_counts_and_verdicts(spark, words):
     assert (got[5].n_words, got[5].word_chars, got[5].n_dup_lines, got[5].n_repeat_words) == (8, 8, 1, 8)
 
 
+def test_limits_follow_good_documents_without_a_jump(spark):
+    def usual(n):
+        good = spark.range(n).selectExpr("100L AS n_words", "0L AS n_repeat_words", "shiftleft(512L, int(id % 5)) AS n_bytes", "3.0D AS ratio")
+        return compression.fit_limits(good).usual(12.0)
+
+    few, less, more, many = map(usual, (0, 199, 200, 100_000))
+    assert few == pytest.approx(compression.Limits().usual(12.0)) and many == pytest.approx(3, abs=0.01)
+    assert few < less < more < many and more - less < 0.01
+    # Base64 noise of 4,096 bytes shrinks to 1 : 1.31.
+    noise = spark.range(1).select(compression.fit_limits(spark.createDataFrame([], compression._MEASURES)).holds(F.lit(4096), F.lit(1.31)))
+    assert not noise.first()[0]
+
+
 def test_flow_prefers_first_copies_and_reroutes():
     taken = mixing.route({("a",): 10, ("a", "b"): 10, ("b",): 2}, {"a": 20.0, "b": 6.0})
     assert sum(taken.values()) == pytest.approx(26)
