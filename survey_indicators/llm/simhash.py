@@ -198,9 +198,16 @@ def near_groups(documents: DataFrame, shingle: int = SHINGLE, distance: int = DI
 
 
 def one_of_each_group(documents: DataFrame) -> DataFrame:
-    """``documents`` whose ``doc_id`` is the least of their group, with all their columns."""
-    first = near_groups(documents).where("doc_id = component_id").select("doc_id").distinct()
-    return documents.join(first, "doc_id", "left_semi")
+    """One row of each group of ``documents``, with all its columns.
+
+    It is the one with the least ``doc_id``. Rows are told apart by a key of their own: of rows
+    that repeat text and ``doc_id`` one stays, and a null ``doc_id`` comes after all others.
+    """
+    rows = stored(documents.withColumn("_row", F.monotonically_increasing_id()), "keyed-documents")
+    groups = near_groups(rows.select(F.col("_row").alias("doc_id"), "text")).select(F.col("doc_id").alias("_row"), "component_id")
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row")
+    first = rows.select("_row", "doc_id").join(groups, "_row").groupBy("component_id").agg(F.min(order).alias("first"))
+    return rows.join(first.select("first._row"), "_row", "left_semi").select(documents.columns)
 
 
 def simhash_groups(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -116,6 +116,16 @@ def test_groups_of_odd_documents(spark, words):
     assert simhash.near_groups(documents(spark, [])).count() == 0
 
 
+def test_one_row_of_each_group_stays(spark, words):
+    one, two, three, four = texts(words, 4, 300, 5)
+    rows = [(None, one), (None, two), (None, two), (5, three), (5, three), (4, three + " end"), (5, four), (8, one + " end"), (None, None)]
+    left = simhash.one_of_each_group(documents(spark, rows))
+    assert left.columns == ["doc_id", "text", "source"]
+    assert sorted(((r.doc_id, r.text) for r in left.collect()), key=str) == sorted(
+        [(8, one + " end"), (None, two), (4, three + " end"), (5, four), (None, None)], key=str)
+    assert simhash.one_of_each_group(documents(spark, [])).count() == 0
+
+
 def test_lines_that_nearly_repeat(spark, words):
     line = texts(words, 1, 30)[0]
     rows = [(1, f"{line}\n\nsecond line here"), (2, f"new words come first\n{line[:-3]}xyz\n"), (3, None), (4, ""), (5, f"  {line.upper()}")]
