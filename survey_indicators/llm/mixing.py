@@ -138,7 +138,11 @@ def draw(sized: DataFrame, targets: dict, most: int = MOST_COPIES) -> DataFrame:
     cut = {r["pattern"]: (r["cut"], r["sum"]) for r in cuts}
     drawn = [[p, n, cut.get(p, (-1, 0))[0], [], r - cut.get(p, (-1, 0))[1]] for p, n, r in plan]
     columns = "pattern string, copies int, cut long, extra array<long>, open double"
+    best = None
     for left in reversed(range(TOP_UPS)):
+        # Where no unused document fits, none will; the last two rounds also take others.
+        if best == {} and left > 1:
+            continue
         # The largest document that still fits; at last the one whose size comes nearest.
         near = F.abs(F.col("size") - F.col("open"))
         fits = near < F.col("open") if not left else (F.col("size") <= F.col("open")) & (F.col("size") > 0)
@@ -152,8 +156,6 @@ def draw(sized: DataFrame, targets: dict, most: int = MOST_COPIES) -> DataFrame:
             if row[0] in best:
                 row[3].append(best[row[0]]["place"])
                 row[4] -= best[row[0]]["size"]
-        if not best:
-            break
     return spark.createDataFrame(drawn, columns)
 
 

@@ -69,6 +69,12 @@ def test_mix_keeps_columns_and_agrees_with_itself(spark, words):
     assert mixing.mixed(df.limit(0)).count() == 0
 
 
+def test_mix_takes_the_nearest_document_where_none_fits(spark, words):
+    # Targets are 67 and 133 words; one document of 100 comes nearest to both.
+    df = spark.createDataFrame([(i, t, "ab"[i]) for i, t in enumerate(texts(words, 2, 100))], DOC)
+    assert sorted(r.source for r in mixing.mixed(df).collect()) == ["a", "b"]
+
+
 def test_archives_round_trip(spark, scratch):
     html = "<p>é\r\n\r\nWARC/1.1\r\n</p>"
     pages = spark.createDataFrame([(3, "http://a/x y", html), (1, None, html), (2, "http://b", None), (4, "http://c", "")],
