@@ -149,9 +149,10 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
 
 
 def assemble(records: DataFrame) -> DataFrame:
-    """One nested row per capture: the response or revisit with its request and metadata.
+    """One nested row per capture: the response or revisit with all its requests and metadata.
 
-    Either side of an exchange may name the other.
+    Either side of an exchange may name the other. ``request`` and ``metadata`` are arrays of
+    the different records, by id; ``n_request`` and ``n_metadata`` are their sizes.
     """
     head = F.struct("record_id", "fields", "date")
     heads = records.where(F.col("type").isin("response", "revisit", "resource"))
@@ -160,20 +161,24 @@ def assemble(records: DataFrame) -> DataFrame:
     naming = heads.where(F.size("concurrent_to") > 0).select(F.explode("concurrent_to").alias("record_id"), F.col("record_id").alias("capture_id"))
     named = named.unionByName(parts.join(naming, "record_id").select("capture_id", "type", head.alias("part")))
 
-    def kept(kind: str) -> list[Column]:
-        of_kind = F.when(F.col("type") == kind, F.col("part.record_id"))
-        return [F.min_by("part", of_kind).alias(kind), F.approx_count_distinct(of_kind).alias(f"n_{kind}")]
+    def by_id(a: Column, b: Column) -> Column:
+        return F.when(a["record_id"] < b["record_id"], -1).when(a["record_id"] > b["record_id"], 1).otherwise(0)
 
-    exchanges = named.groupBy("capture_id").agg(*kept("request"), *kept("metadata"))
+    kinds = ("request", "metadata")
+    different = (named.withColumn("record_id", F.col("part.record_id")).repartition("capture_id")
+                 .dropDuplicates(["capture_id", "type", "record_id"]))
+    exchanges = different.groupBy("capture_id").agg(
+        *(F.array_sort(F.collect_list(F.when(F.col("type") == kind, F.col("part"))), by_id).alias(kind) for kind in kinds))
     captures = heads.dropDuplicates(["record_id"]).withColumnRenamed("record_id", "capture_id")
-    return captures.join(exchanges, "capture_id", "left")
+    whole = captures.join(exchanges, "capture_id", "left").withColumns({kind: F.coalesce(kind, F.array()) for kind in kinds})
+    return whole.withColumns({f"n_{kind}": F.size(kind) for kind in kinds})
 
 
 def page_captures(spark: SparkSession, base_dir: str) -> DataFrame:
     """Archive all ``pages``, read the archives back, and list what each capture holds."""
     path = write_archives(read_table(spark, base_dir, "pages"), work_dir(spark, "warc"))
     records = stored(read_records(spark, path).drop("payload"), "warc-records")
-    page_id = F.col("metadata.fields")["page-id"].cast("long")
+    page_id = F.get("metadata", F.lit(0))["fields"]["page-id"].cast("long")
     captures = stored(assemble(records).select("capture_id", "type", "refers_to", page_id.alias("page_id"),
                                                "payload_bytes", "payload_digest"), "captures")
     # A revisit has no payload of its own: size and digest are those of the response it names.

@@ -81,10 +81,20 @@ def test_archives_round_trip(spark, scratch):
                                   "page_id long, url string, html string")
     records = warc.read_records(spark, warc.write_archives(pages, f"{scratch}/w")).cache()
     assert records.count() == 12
-    got = {r.metadata.fields["page-id"]: r for r in warc.assemble(records).collect()}
+    got = {r.metadata[0].fields["page-id"]: r for r in warc.assemble(records).collect()}
     assert {k: r.type for k, r in got.items()} == {"1": "response", "3": "revisit", "2": "response", "4": "revisit"}
     assert bytes(got["1"].payload).decode() == html and got["3"].refers_to == got["1"].capture_id
-    assert all(r.n_request == 1 and r.request.record_id for r in got.values())
+    assert all(r.n_request == 1 and r.n_metadata == 1 and r.request[0].record_id for r in got.values())
+
+
+def test_captures_keep_all_their_records(spark):
+    # Made-up records: three of metadata, one of them twice, and a capture that none names.
+    rows = [("r1", "response", ["q1"], {}), ("r2", "response", [], {}), ("q1", "request", ["r1"], {}),
+            *((f"m{i}", "metadata", ["r1"], {"note": str(i)}) for i in (3, 1, 2, 2))]
+    records = spark.createDataFrame([(*row, None) for row in rows], "record_id string, type string, concurrent_to array<string>, fields map<string,string>, date string")
+    got = {r.capture_id: r for r in warc.assemble(records).collect()}
+    assert [(m.record_id, m.fields["note"]) for m in got["r1"].metadata] == [("m1", "1"), ("m2", "2"), ("m3", "3")]
+    assert {k: (r.n_request, r.n_metadata) for k, r in got.items()} == {"r1": (1, 3), "r2": (0, 0)}
 
 
 def test_leaks_match_brute_force(spark, words):
