@@ -13,6 +13,9 @@ that applies it to whole tables:
 * ``pseudo_likelihood`` - documents scored by a masked, two-sided word model
 * ``url_filter``      - URLs judged by host and path rules and a large list
 * ``toxicity``        - documents scored by a factorization machine
+* ``hard_negatives``  - rows of another label that score almost like an anchor's positives
+* ``merkle``          - a root digest of a dataset, with a proof for every row
+* ``byte_bpe``        - byte-level BPE by dynamic programming over prefixes, and decoding
 
 Nothing else in the library imports this package.
 """
