@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from ..functions.values import count_if
 from ..session import checkpoint_root
-from ..sources.api import (PAGE_KEY, current_pages, json_type, page_records, parses,
-                           record_fields, record_id)
+from ..sources.api import (PAGE_KEY, accept_repeated_keys, current_pages, field, integer_field, json_text, json_type,
+                           page_records, parses, record_counts, record_fields)
 
 # The profiled value fields, as (collection, field).
 DISTRIBUTION_FIELDS = (("candidates", "status"), ("candidates", "source"), ("pipeline", "stage"))
@@ -40,30 +40,16 @@ def records_of(responses: DataFrame) -> DataFrame:
     return page_records(current_pages(responses))
 
 
-def _maps(records: DataFrame) -> DataFrame:
-    return records.select("collection", "page", "item_index", "record",
-                          F.from_json("record", "map<string,string>").alias("_raw"),
-                          F.from_json("record", "map<string,variant>").alias("_typed"))
-
-
-def _field(name: str) -> tuple[Column, Column]:
-    return (F.element_at(F.col("_raw"), F.lit(name)), F.element_at(F.col("_typed"), F.lit(name)))
-
-
 def unnest_records(responses: DataFrame) -> DataFrame:
-    recs = records_of(responses)
-    return recs.select(*PAGE_KEY, F.col("item_index").cast("int"), "fetched_at",
-                       record_id(F.col("record")).alias("id"), "record")
+    """One row per record of the current pages; ``record`` is its JSON text."""
+    return records_of(responses).select(*PAGE_KEY, F.col("item_index").cast("int"), "fetched_at",
+                                        integer_field("id").alias("id"), F.to_json("record").alias("record"))
 
 
 def declared_totals(pages: DataFrame) -> DataFrame:
     """Per collection, the integer ``total`` of the first current page that declares one."""
-    raw = F.element_at(F.from_json("body", "map<string,string>"), F.lit("total"))
-    typed = F.element_at(F.from_json("body", "map<string,variant>"), F.lit("total"))
-    obj = F.regexp_extract("body", r"^[ \t\r\n]*(.)", 1) == "{"
-    return (pages.filter(obj).select("collection", "page",
-                                     F.when(json_type(raw, typed) == "integer",
-                                            raw.try_cast("bigint")).alias("total"))
+    parsed = accept_repeated_keys(pages).select(*PAGE_KEY, F.try_parse_json("body").alias("value"))
+    return (parsed.select(*PAGE_KEY, integer_field("total", "value").alias("total"))
             .filter(F.col("total").isNotNull())
             .groupBy("collection").agg(F.min_by("total", "page").alias("declared_total")))
 
@@ -77,80 +63,87 @@ def collection_totals(responses: DataFrame) -> DataFrame:
                     F.col("declared_total").isNotNull().alias("available")))
 
 
+def _fill_test(test: str, keys: Sequence[str]) -> Column:
+    """Whether a record passes a fill test; ``F.to_json`` tells a value from its text form."""
+    values = [field(k) for k in keys]
+    if test == "strict_true":
+        passed = F.to_json(values[0]) == "true"
+    elif test == "not_null":
+        passed = values[0].isNotNull() & ~F.is_variant_null(values[0])
+    elif test == "non_empty_list":
+        passed = F.size(F.try_variant_get(values[0], "$", "array<variant>")) > 0
+    elif test == "any_truthy":
+        empty = ("null", "false", "0", "0.0", "-0.0", '""', "[]", "{}")
+        passed = F.lit(False)
+        for value in values:
+            passed = passed | F.coalesce(~F.to_json(value).isin(*empty), F.lit(False))
+    else:
+        raise ValueError(f"unknown fill test {test!r}")
+    return F.coalesce(passed, F.lit(False))
+
+
+def _finding(section: str, name: Column | str, item: Column, example: Column | None = None) -> Column:
+    return F.struct(F.lit(section).alias("section"), (F.lit(name) if isinstance(name, str) else name).cast("string").alias("field"),
+                    item.cast("string").alias("item"), (F.lit(None) if example is None else example).cast("string").alias("example"))
+
+
+def record_counts_by(records: DataFrame, distributions: Sequence[tuple[str, str]] = (), fills=(),
+                     types: bool = False) -> DataFrame:
+    """Everything that is counted over records, as (section, collection, field, item, n, example).
+
+    Each record gives a finding per value to count, passed fill test and field, and one for
+    itself, and one aggregate counts them all. So a body is parsed once, whatever is asked.
+    """
+    collection = F.col("collection")
+    found = [_finding("records", F.lit(None), F.lit(None))]
+    found += [F.when(collection == c, _finding("value_distribution", f, json_text(field(f)))) for c, f in distributions]
+    found += [F.when((collection == c) & _fill_test(test, keys), _finding("fill_rate", f, F.lit(test))) for c, f, test, keys in fills]
+    every = F.array_compact(F.array(*found))
+    if types:
+        fields = F.map_entries(F.try_variant_get("record", "$", "map<string,variant>"))
+        each = F.transform(fields, lambda e: _finding(
+            "field_type", e["key"], json_type(e["value"]), F.substring(F.coalesce(json_text(e["value"]), F.lit("null")), 1, 80)))
+        every = F.concat(every, F.coalesce(each, F.array()))
+    else:
+        records = records.filter(collection.isin(sorted({c for c, *_ in (*distributions, *fills)})))
+    return (records.select("collection", F.inline(every)).groupBy("section", "collection", "field", "item")
+            .agg(F.count(F.lit(1)).alias("n"), F.min("example").alias("example")))
+
+
+def _with_records(counts: DataFrame) -> DataFrame:
+    """``counts`` with ``records``, the number of records of the collection."""
+    total = F.max(F.when(F.col("section") == "records", F.col("n")))
+    return counts.withColumn("records", total.over(Window.partitionBy("collection")))
+
+
 def value_distribution(responses: DataFrame,
                        fields: Sequence[tuple[str, str]] = DISTRIBUTION_FIELDS) -> DataFrame:
     """Count and share of each value of the profiled fields; JSON null or absent is NULL."""
-    return value_distribution_of(records_of(responses), fields)
-
-
-def value_distribution_of(records: DataFrame,
-                          fields: Sequence[tuple[str, str]] = DISTRIBUTION_FIELDS) -> DataFrame:
-    recs = _maps(records.filter(F.col("collection").isin(sorted({c for c, _ in fields}))))
-    by_coll: dict[str, list[str]] = {}
-    for c, f in fields:
-        by_coll.setdefault(c, []).append(f)
-    chooser = None
-    for c, fs in by_coll.items():
-        items = F.array(*[F.struct(F.lit(f).alias("field"), _field(f)[0].alias("value"))
-                          for f in fs])
-        chooser = (F.when(F.col("collection") == c, items) if chooser is None
-                   else chooser.when(F.col("collection") == c, items))
-    long = recs.select("collection", F.inline(chooser))
-    counts = long.groupBy("collection", "field", "value").agg(F.count(F.lit(1)).alias("n"))
-    totals = recs.groupBy("collection").agg(F.count(F.lit(1)).alias("records"))
-    return (counts.join(totals, "collection")
-            .select("collection", "field", "value", F.col("n").cast("bigint"),
-                    (F.lit(100.0) * F.col("n") / F.col("records")).alias("pct")))
-
+    return value_distribution_of(record_counts_by(records_of(responses), distributions=fields))
 
-def _truthy(raw: Column, typed: Column) -> Column:
-    t = json_type(raw, typed)
-    return F.coalesce(
-        F.when(t == "boolean", F.to_json(typed) == "true")
-        .when(t.isin("integer", "float"), raw.try_cast("double") != 0)
-        .when(t == "string", F.length(raw) > 0)
-        .when(t == "array", F.size(F.from_json(raw, "array<string>")) > 0)
-        .when(t == "object", F.size(F.from_json(raw, "map<string,string>")) > 0),
-        F.lit(False))
 
-
-def _fill_test(test: str, keys: Sequence[str]) -> Column:
-    if test == "strict_true":
-        raw, typed = _field(keys[0])
-        return F.coalesce(F.to_json(typed) == "true", F.lit(False)) & raw.isNotNull()
-    if test == "not_null":
-        raw, _ = _field(keys[0])
-        return raw.isNotNull()
-    if test == "non_empty_list":
-        raw, typed = _field(keys[0])
-        return F.coalesce((json_type(raw, typed) == "array")
-                          & (F.size(F.from_json(raw, "array<string>")) > 0), F.lit(False))
-    if test == "any_truthy":
-        cond = F.lit(False)
-        for k in keys:
-            cond = cond | _truthy(*_field(k))
-        return cond
-    raise ValueError(f"unknown fill test {test!r}")
+def value_distribution_of(counts: DataFrame) -> DataFrame:
+    return (_with_records(counts).filter(F.col("section") == "value_distribution")
+            .select("collection", "field", F.col("item").alias("value"), F.col("n").cast("bigint"),
+                    (F.lit(100.0) * F.col("n") / F.col("records")).alias("pct")))
 
 
 def fill_rates(responses: DataFrame, specs=FILL_SPECS) -> DataFrame:
     """Per profiled field: records passing the field's own fill test, of all records."""
-    return fill_rates_of(records_of(responses), specs)
-
-
-def fill_rates_of(records: DataFrame, specs=FILL_SPECS) -> DataFrame:
-    colls = sorted({s[0] for s in specs})
-    recs = _maps(records.filter(F.col("collection").isin(colls)))
-    aggs = [F.count(F.lit(1)).alias("records")] + [
-        count_if((F.col("collection") == c) & _fill_test(t, keys)).alias(f"f{i}")
-        for i, (c, f, t, keys) in enumerate(specs)]
-    per = recs.groupBy("collection").agg(*aggs)
-    rows = per.sparkSession.range(1).select(F.inline(F.array(*[
-        F.struct(F.lit(c).alias("collection"), F.lit(f).alias("field"), F.lit(t).alias("test"),
-                 F.lit(i).alias("i")) for i, (c, f, t, _) in enumerate(specs)])))
-    pick = F.element_at(F.array(*[F.col(f"f{i}") for i in range(len(specs))]), F.col("i") + 1)
-    out = rows.join(per, "collection", "left").select(
-        "collection", "field", "test", F.coalesce(pick, F.lit(0)).cast("bigint").alias("filled"),
+    return fill_rates_of(record_counts_by(records_of(responses), fills=specs), specs)
+
+
+def fill_rates_of(counts: DataFrame, specs=FILL_SPECS) -> DataFrame:
+    """A row per test, also when no record passes it or the collection has none."""
+    tests = counts.sparkSession.range(1).select(F.inline(F.array(*[
+        F.struct(F.lit(c).alias("collection"), F.lit(f).alias("field"), F.lit(t).alias("test")) for c, f, t, _ in specs])))
+    section = F.col("section")
+    per = counts.filter(section.isin("fill_rate", "records")).groupBy("collection").agg(
+        F.max(F.when(section == "records", F.col("n"))).alias("records"),
+        F.collect_list(F.when(section == "fill_rate", F.struct("field", F.col("item").alias("test"), "n"))).alias("passed"))
+    own = F.filter("passed", lambda p: (p["field"] == F.col("field")) & (p["test"] == F.col("test")))
+    out = tests.join(per, "collection", "left").select(
+        "collection", "field", "test", F.coalesce(F.try_element_at(own, F.lit(1))["n"], F.lit(0)).cast("bigint").alias("filled"),
         F.coalesce(F.col("records"), F.lit(0)).cast("bigint").alias("records"))
     return out.withColumn("pct", F.when(F.col("records") > 0,
                                         F.lit(100.0) * F.col("filled") / F.col("records")))
@@ -161,23 +154,19 @@ def field_profile(responses: DataFrame, first_only: bool = False) -> DataFrame:
     characters. With ``first_only`` only each collection's first record is profiled, as a
     quick look at a new collection."""
     recs = records_of(responses)
-    return field_profile_of(first_records(recs, 1) if first_only else recs)
+    return field_profile_of(record_counts_by(first_records(recs, 1) if first_only else recs, types=True))
 
 
-def field_profile_of(records: DataFrame) -> DataFrame:
-    fields = record_fields(records)
-    text = F.coalesce(F.col("raw"), F.lit("null"))
-    return (fields.groupBy("collection", "field", "json_type")
-            .agg(F.count(F.lit(1)).cast("bigint").alias("n_records"),
-                 F.min(F.substring(text, 1, 80)).alias("example")))
+def field_profile_of(counts: DataFrame) -> DataFrame:
+    return counts.filter(F.col("section") == "field_type").select(
+        "collection", "field", F.col("item").alias("json_type"), F.col("n").cast("bigint").alias("n_records"), "example")
 
 
 def collection_type_drift(responses: DataFrame) -> DataFrame:
     """Fields whose non-null JSON type varies within a collection."""
-    fields = record_fields(records_of(responses)).filter(F.col("json_type") != "null")
-    per = fields.groupBy("collection", "field").agg(
+    per = field_profile(responses).filter(F.col("json_type") != "null").groupBy("collection", "field").agg(
         F.array_sort(F.collect_set("json_type")).alias("types"),
-        F.count(F.lit(1)).cast("bigint").alias("n_records"))
+        F.sum("n_records").cast("bigint").alias("n_records"))
     return per.filter(F.size("types") >= 2)
 
 
@@ -188,21 +177,18 @@ def approx_field_cardinality(responses: DataFrame, lg_buckets: int = 14) -> Data
     responses are read once and no value is shuffled. Small counts come out exact.
     """
     # Sketches skip empty strings, so every value gets a letter in front.
-    value = F.when(F.col("json_type") != "null", F.concat(F.lit("v"), "raw"))
+    value = F.concat(F.lit("v"), json_text(F.col("value")))
     return (record_fields(records_of(responses)).groupBy("collection", "field")
             .agg(F.hll_sketch_estimate(F.hll_sketch_agg(value, lg_buckets)).cast("double").alias("approx_distinct")))
 
 
 def client_display_names(responses: DataFrame, collection: str = "clients",
                          name_fields: Sequence[str] = CLIENT_NAME_FIELDS) -> DataFrame:
-    recs = _maps(records_of(responses).filter(F.col("collection") == collection))
-    names = []
-    for f in name_fields:
-        raw, typed = _field(f)
-        names.append(F.when((json_type(raw, typed) == "string") & (F.length(raw) > 0), raw))
-    rid = record_id(F.col("record"))
-    return recs.select(F.col("page").cast("int"), F.col("item_index").cast("int"),
-                       rid.alias("id"), F.coalesce(*names, rid.cast("string")).alias("display_name"))
+    recs = records_of(responses).filter(F.col("collection") == collection)
+    names = [F.when(F.to_json(field(f)).startswith('"'), F.nullif(json_text(field(f)), F.lit(""))) for f in name_fields]
+    own_id = integer_field("id")
+    return recs.select(F.col("page").cast("int"), F.col("item_index").cast("int"), own_id.alias("id"),
+                       F.coalesce(*names, own_id.cast("string")).alias("display_name"))
 
 
 def first_records(records: DataFrame, n: int) -> DataFrame:
@@ -220,27 +206,27 @@ def sample_first_records(responses: DataFrame, n: int = 5) -> DataFrame:
     """A deterministic sample: the first ``n`` records of each collection."""
     ranked = first_records(records_of(responses), n)
     return ranked.select("collection", F.col("page").cast("int"), F.col("item_index").cast("int"),
-                         record_id(F.col("record")).alias("id"))
+                         integer_field("id").alias("id"))
 
 
 def current_response_pages(responses: DataFrame) -> DataFrame:
-    cur = current_pages(responses)
-    counts = cur.select(*PAGE_KEY, "fetched_at")
-    n_rec = page_records(cur).groupBy(*PAGE_KEY).agg(F.count(F.lit(1)).alias("n_records"))
+    """Per landed page: its current version, how often it was fetched, and its records."""
     fetches = responses.groupBy(*PAGE_KEY).agg(F.count(F.lit(1)).alias("n_fetches"))
-    return (counts.join(fetches, PAGE_KEY, "left").join(n_rec, PAGE_KEY, "left")
-            .select(*PAGE_KEY, "fetched_at", F.col("n_fetches").cast("bigint"),
-                    F.coalesce(F.col("n_records"), F.lit(0)).cast("bigint").alias("n_records")))
+    return (record_counts(current_pages(responses)).join(fetches, PAGE_KEY)
+            .select(*PAGE_KEY, "fetched_at", F.col("n_fetches").cast("bigint"), "n_records"))
 
 
 def page_states(responses: DataFrame) -> DataFrame:
     """Per (collection, page): fetches, failed and unparsable fetches, and the current
     version as ``struct(fetched_at, body)`` (NULL when no fetch succeeded)."""
-    ok = (F.col("status") == 200) & parses(F.col("body"))
-    return responses.groupBy(*PAGE_KEY).agg(
-        F.count(F.lit(1)).alias("n"), count_if(F.col("status") != 200).alias("n_err"),
-        count_if((F.col("status") == 200) & ~parses(F.col("body"))).alias("n_bad"),
-        F.max(F.when(ok, F.struct("fetched_at", "body"))).alias("current"))
+    fetched = accept_repeated_keys(responses).withColumn("_ok", F.when(F.col("status") == 200, parses(F.col("body"))))
+    return fetched.groupBy(*PAGE_KEY).agg(*page_state_columns())
+
+
+def page_state_columns() -> list[Column]:
+    """The aggregates of a page's state; ``_ok`` says of a successful fetch whether its body parses."""
+    return [F.count(F.lit(1)).alias("n"), count_if(F.col("status") != 200).alias("n_err"), count_if(~F.col("_ok")).alias("n_bad"),
+            F.max(F.when(F.col("_ok"), F.struct("fetched_at", "body"))).alias("current")]
 
 
 def landing_audit_from_pages(pages: DataFrame) -> DataFrame:
@@ -253,7 +239,7 @@ def landing_audit_from_pages(pages: DataFrame) -> DataFrame:
         *PAGE_KEY, F.col("current.fetched_at").alias("fetched_at"),
         F.col("current.body").alias("body"))
     n_cur = cur.groupBy("collection").agg(F.count(F.lit(1)).alias("n_current_pages"))
-    n_rec = page_records(cur).groupBy("collection").agg(F.count(F.lit(1)).alias("n_records"))
+    n_rec = record_counts(cur).groupBy("collection").agg(F.sum("n_records").alias("n_records"))
     out = (per_coll.join(n_cur, "collection", "left").join(n_rec, "collection", "left")
            .join(declared_totals(cur), "collection", "left"))
     cols = ["n_fetches", "n_pages", "n_refetched_pages", "n_error_fetches", "n_unparsable",
@@ -271,27 +257,23 @@ def profile_api_responses(responses: DataFrame) -> DataFrame:
     """One long profile table: declared totals, value distributions, fill rates and field
     types, as (section, collection, field, item, n, pct).
 
-    The current pages are checkpointed once, so the JSON of every page is parsed for the
-    sections from one materialised copy rather than once per section.
+    All counts over records come from one aggregate, which is checkpointed before the sections
+    are taken from it.
     """
     checkpoint_root(responses.sparkSession)
-    pages = current_pages(responses).checkpoint(eager=True)
-    recs = page_records(pages)
+    pages = current_pages(responses)
+    counts = record_counts_by(page_records(pages), DISTRIBUTION_FIELDS, FILL_SPECS, types=True).checkpoint(eager=True)
     names = responses.select("collection").distinct()
-    totals = (names.join(declared_totals(pages), "collection", "left").select(
-        F.lit("declared_total").alias("section"), "collection",
-        F.lit(None).cast("string").alias("field"),
-        F.when(F.col("declared_total").isNotNull(), F.lit("available"))
-        .otherwise(F.lit("unavailable")).alias("item"),
-        F.col("declared_total").cast("bigint").alias("n"), F.lit(None).cast("double").alias("pct")))
-    dist = value_distribution_of(recs).select(
-        F.lit("value_distribution").alias("section"), "collection", "field",
-        F.col("value").alias("item"), "n", "pct")
-    fills = fill_rates_of(recs).select(
-        F.lit("fill_rate").alias("section"), "collection", "field", F.col("test").alias("item"),
-        F.col("filled").alias("n"), "pct")
-    types = field_profile_of(recs).select(
-        F.lit("field_type").alias("section"), "collection", "field",
-        F.col("json_type").alias("item"), F.col("n_records").alias("n"),
-        F.lit(None).cast("double").alias("pct"))
+    nothing = F.lit(None)
+    totals = names.join(declared_totals(pages), "collection", "left").select(
+        F.lit("declared_total").alias("section"), "collection", nothing.cast("string").alias("field"),
+        F.when(F.col("declared_total").isNotNull(), F.lit("available")).otherwise(F.lit("unavailable")).alias("item"),
+        F.col("declared_total").cast("bigint").alias("n"), nothing.cast("double").alias("pct"))
+    dist = value_distribution_of(counts).select(
+        F.lit("value_distribution").alias("section"), "collection", "field", F.col("value").alias("item"), "n", "pct")
+    fills = fill_rates_of(counts).select(
+        F.lit("fill_rate").alias("section"), "collection", "field", F.col("test").alias("item"), F.col("filled").alias("n"), "pct")
+    types = field_profile_of(counts).select(
+        F.lit("field_type").alias("section"), "collection", "field", F.col("json_type").alias("item"),
+        F.col("n_records").alias("n"), nothing.cast("double").alias("pct"))
     return totals.unionByName(dist).unionByName(fills).unionByName(types)

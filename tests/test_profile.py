@@ -72,3 +72,24 @@ def test_cardinality_counts_empty_texts_but_not_nulls(spark):
     r = responses(spark, [("clients", 1, 200, json.dumps([{"a": "", "b": None}, {"a": "x", "b": None}]), 0)])
     card = {x.field: x.approx_distinct for x in profile.approx_field_cardinality(r).collect()}
     assert card == {"a": 2.0, "b": 0.0}
+
+
+def test_items_that_are_no_objects_and_repeated_keys(spark):
+    # Made-up items: a text, null, numbers, a list, and an object that repeats its id.
+    body = '{"total": 9, "items": ["abc", null, 1.0, 7, [1], {"id": 1, "id": 2, "status": "new"}, "{}"], "total": 3}'
+    r = responses(spark, [("candidates", 1, 200, body, 0)])
+    found = {x.item_index: (x.id, json.loads(x.record)) for x in profile.unnest_records(r).collect()}
+    assert found == {0: (None, "abc"), 1: (None, None), 2: (None, 1.0), 3: (None, 7), 4: (None, [1]),
+                     5: (2, {"id": 2, "status": "new"}), 6: (None, "{}")}
+    assert profile.collection_totals(r).first().declared_total == 3
+    assert profile.current_response_pages(r).first().n_records == 7
+    types = {(x.field, x.json_type): (x.n_records, x.example) for x in profile.field_profile(r).collect()}
+    assert types == {("id", "integer"): (1, "2"), ("status", "string"): (1, "new")}
+
+
+def test_profile_reads_each_body_once_for_all_counts(spark):
+    r = responses(spark, [("candidates", 1, 200, json.dumps([{"status": "a"}, {"status": None}]), 0)])
+    rows = {(x.section, x.field, x.item): (x.n, x.pct) for x in profile.profile_api_responses(r).collect()}
+    assert rows[("value_distribution", "status", "a")] == (1, 50.0) and rows[("value_distribution", "status", None)] == (1, 50.0)
+    assert rows[("fill_rate", "rejection_reason", "any_truthy")] == (0, None)
+    assert rows[("field_type", "status", "null")] == (1, None) and rows[("declared_total", None, "unavailable")] == (None, None)
