@@ -226,6 +226,33 @@ def global_load_gate(global_facts: DataFrame) -> DataFrame:
                       .alias("passed"))
 
 
+def document_load_gate(facts: DataFrame) -> DataFrame:
+    """Per document: may its extracted facts be stored? No gap without a reason, no value outside
+    0 to 100, and one fact per market and indicator; ``reasons`` says what failed."""
+    per_key = facts.groupBy("doc_id", "country_code", "indicator_code").agg(
+        F.count(F.lit(1)).alias("n"),
+        count_if(is_unexplained(F.col("value_pct"), F.col("extraction_note"))).alias("n_unexplained"),
+        count_if(out_of_range("value_pct")).alias("n_out_of_range"))
+    per = per_key.groupBy("doc_id").agg(
+        F.sum("n").alias("n_rows"), F.sum("n_unexplained").alias("n_unexplained"),
+        F.sum("n_out_of_range").alias("n_out_of_range"),
+        F.sum(F.when(F.col("n") > 1, F.col("n")).otherwise(F.lit(0))).alias("n_duplicate_rows"))
+    reasons = F.concat_ws("; ",
+                          F.when(F.col("n_unexplained") > 0, F.lit("unexplained missing values")),
+                          F.when(F.col("n_out_of_range") > 0, F.lit("values outside 0 to 100")),
+                          F.when(F.col("n_duplicate_rows") > 0, F.lit("repeated markets or indicators")))
+    return per.withColumn("reasons", reasons).withColumn("passed", F.col("reasons") == "")
+
+
+def check_missing_markets(facts: DataFrame, markets: Sequence[str]) -> DataFrame:
+    """Per source, declared markets without any row (ERROR); one OK row if none is missing."""
+    declared = F.array(*[F.lit(m) for m in markets]).cast("array<string>")
+    present = facts.groupBy("source_code").agg(
+        F.collect_set(F.when(known("country_code", markets), F.col("country_code"))).alias("present"))
+    missing = present.select("source_code", F.explode_outer(F.array_except(declared, "present")).alias("country_code"))
+    return missing.withColumn("status", F.when(F.col("country_code").isNull(), F.lit("OK")).otherwise(F.lit("ERROR")))
+
+
 def require_passed(gate: DataFrame, what: str = "load") -> None:
     """Raise before any write when a source of ``gate`` failed."""
     failed = gate.filter(~F.col("passed")).select("source_code").collect()

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.values import clean_pct, exact_decimal
-from ..schemas import DEC, STORED_FACT_COLUMNS
+from ..schemas import DEC, DOCUMENT_STORE, STORED_FACT_COLUMNS
 from .ids import with_positions
 
 REGISTRY_COLUMNS = ["id", "source_code", "source_name", "edition", "survey_year", "n_talent",
@@ -124,3 +124,10 @@ def stored_global_rows(global_facts: DataFrame, registry: DataFrame,
     return rows.select("source_id", "source_code", "theme", "indicator_code", "indicator_label",
                        "respondent_type", "value_pct", "year_prev_pct", change.alias("change_pp"),
                        "notes", "loaded_at")
+
+
+def stored_document_rows(facts: DataFrame, load_time: dt.datetime) -> DataFrame:
+    """Extracted facts in stored form: percentages as decimals, deviation, load time."""
+    rows = facts.withColumns({c: to_pct_decimal(c) for c in ("value_pct", "global_avg_pct")})
+    return rows.withColumns({"deviation_pp": (F.col("value_pct") - F.col("global_avg_pct")).cast(DEC),
+                             "loaded_at": F.lit(load_time).cast("timestamp")}).select(*DOCUMENT_STORE.fieldNames())

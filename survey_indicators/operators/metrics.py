@@ -275,9 +275,6 @@ def verify_global_load(global_facts: DataFrame) -> DataFrame:
                                   for c in ["n_rows", "n_prev", "n_change"]])
 
 
-RESPONDENT_PREFIXES = ("talent_", "employer_")
-
-
 def talent_employer_gap(stats: DataFrame, rule_codes: Sequence[str]) -> DataFrame:
     """Per source, market and question asked of both groups: the talent value, the employer
     value and their gap in points.

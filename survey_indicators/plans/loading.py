@@ -11,27 +11,36 @@ from __future__ import annotations
 
 import datetime as dt
 import time
+import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..config import load_config
 from ..functions.values import clean_pct
-from ..operators import checks, load, metrics, report
-from ..schemas import GLOBAL_FACTS, GLOBAL_STORE, MARKET_FACTS, MARKET_STORE, SOURCE_REGISTRY
+from ..operators import checks, history, load, metrics, report
+from ..schemas import (GLOBAL_STORE, LOAD_HISTORY, MARKET_STORE, REQUIRED_FACT_COLUMNS, REQUIRED_GLOBAL_COLUMNS,
+                       SOURCE_REGISTRY)
 from ..session import checkpoint_root, work_dir
 from ..sources import csv_io, store
 from ..sources.store import committed_runs
-from ..sources.tables import read_table, require_columns
+from ..sources.tables import landed_columns, read_table, require_columns
 
 DEFAULT_LOAD_TIME = dt.datetime(2027, 1, 1, tzinfo=dt.timezone.utc)
 
 
+# Columns without which a load would replace figures with NULLs.
+REQUIRED_COLUMNS = {"market_facts": REQUIRED_FACT_COLUMNS, "global_facts": REQUIRED_GLOBAL_COLUMNS}
+
+
 @dataclass
 class LoadResult:
+    """The stored table; rows removed and written per loaded source; the rejected sources with
+    reasons; and the counts of the stored table."""
+
     table: DataFrame
-    counts: dict
+    counts: DataFrame
     rejected: DataFrame
     verification: DataFrame
 
@@ -60,20 +69,69 @@ def _next_id(table: DataFrame) -> int:
     return int(m) + 1 if m is not None else 1
 
 
-def _require_stored(spark: SparkSession, path: str, schema, counts: dict) -> None:
-    """Raise if a fresh read of the store doesn't hold what the load has written."""
-    held = store.source_counts(spark, path, schema, list(counts))
-    wrong = {s: (n["written"], held.get(s, 0)) for s, n in counts.items() if n["written"] != held.get(s, 0)}
+def require_equal_counts(expected: DataFrame, stored: DataFrame, keys: list[str]) -> None:
+    """Raise if the two tables don't have equally many rows of each key; NULL is a key too."""
+    signed = expected.select(*keys, F.lit(1).alias("n")).unionByName(stored.select(*keys, F.lit(-1).alias("n")))
+    wrong = signed.groupBy(*keys).agg(F.sum("n").alias("missing_rows")).where("missing_rows != 0").limit(5).collect()
     if wrong:
-        raise RuntimeError(f"stored rows differ from written rows (written, stored): {wrong}")
+        raise RuntimeError(f"stored rows differ from loaded rows, for instance {wrong}")
+
+
+def _new_run(folder: str) -> str:
+    return f"{folder.rstrip('/')}/run-{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
+
+
+def read_history(spark: SparkSession, path: str) -> DataFrame:
+    """All recorded loads: source_code, load_time, removed_rows, written_rows."""
+    runs = committed_runs(spark, path)
+    return spark.read.schema(LOAD_HISTORY).parquet(*runs) if runs else spark.createDataFrame([], LOAD_HISTORY)
+
+
+def add_to_history(loads: DataFrame, path: str) -> DataFrame:
+    """Record the ``loads`` that the history at ``path`` doesn't have yet, and return it.
+
+    Recorded loads never change: new ones go into files of their own.
+    """
+    spark = loads.sparkSession
+    new = loads.join(read_history(spark, path), ["source_code", "load_time"], "left_anti")
+    new.select(*LOAD_HISTORY.fieldNames()).write.mode("errorifexists").parquet(_new_run(path))
+    return read_history(spark, path)
+
+
+def source_load_history(spark: SparkSession, base_dir: str, history_path: str | None = None,
+                        until: dt.datetime | None = None) -> DataFrame:
+    """Replay the landed facts as nightly loads, up to ``until``, and record those that completed."""
+    sources = read_table(spark, base_dir, "source_registry").select("source_code").union(
+        read_table(spark, base_dir, "source_updates").select("source_code"))
+    loads = history.nightly_loads(read_table(spark, base_dir, "market_facts"), sources)
+    if until is not None:
+        loads = loads.where(F.col("load_time") <= F.lit(until))
+    return add_to_history(loads, history_path or work_dir(spark, "load-history"))
+
+
+def load_column_gate(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per landed fact table, the columns it lacks that its load needs, and whether it may be loaded."""
+    rows = []
+    for table, columns in REQUIRED_COLUMNS.items():
+        landed = landed_columns(spark, base_dir, table)
+        missing = [c for c in columns if c not in landed]
+        rows.append((table, missing, not missing))
+    return spark.createDataFrame(rows, "table_name string, missing_columns array<string>, passed boolean")
+
+
+def _listed(decision: DataFrame, reasons: Column, store_root: str, table: str) -> DataFrame:
+    """The rejected sources with their reasons, written below the store's root."""
+    path = _new_run(f"{store_root.rstrip('/')}/rejected_{table}")
+    decision.filter(~F.col("loaded")).select("source_code", reasons.alias("reasons")).write.parquet(path)
+    return decision.sparkSession.read.schema("source_code string, reasons string").parquet(path)
 
 
 def load_market_facts_into(facts: DataFrame, registry: DataFrame, updates: DataFrame,
                            store_root: str,
                            load_time: dt.datetime = DEFAULT_LOAD_TIME) -> LoadResult:
     """Gate every source, upsert the registry, then replace the passing sources' partitions
-    of the store under ``store_root``; returns the stored table, per-source removed and
-    written counts, the rejected sources with reasons, and the verification counts."""
+    of the store under ``store_root``. The rejected sources and the history of loads are kept
+    there too."""
     spark = facts.sparkSession
     checkpoint_root(spark)
     registry = current_registry(spark, store_root, registry)
@@ -89,21 +147,18 @@ def load_market_facts_into(facts: DataFrame, registry: DataFrame, updates: DataF
                           F.when(F.col("n_out_of_range") > 0, F.lit("values outside 0 to 100")),
                           F.when(F.col("n_duplicate_rows") > 0, F.lit("repeated keys")),
                           F.when(~F.col("has_metadata"), F.lit("no source metadata")))
-    rejected = decision.filter(~F.col("loaded")).select("source_code", reasons.alias("reasons"))
-    loaded = [r.source_code for r in decision.filter("loaded").select("source_code").collect()]
+    rejected = _listed(decision, reasons, store_root, "market_facts")
+    loaded = decision.filter("loaded").select("source_code")
     # A rejected source keeps its metadata as it is.
-    passed = decision.filter("loaded").select("source_code")
     new_registry = write_registry(load.upsert_source_metadata(
-        registry, updates.join(passed, "source_code", "left_semi"), load_time), store_root)
+        registry, updates.join(loaded, "source_code", "left_semi"), load_time), store_root)
     path = f"{store_root.rstrip('/')}/market_facts"
-    counts = {}
-    if loaded:
-        first_id = _next_id(store.read_store(spark, path, MARKET_STORE))
-        rows = load.stored_market_rows(facts.filter(F.col("source_code").isin(loaded)),
-                                       new_registry, load_time, first_id)
-        counts = store.replace_sources(rows, path, MARKET_STORE, loaded)
-        _require_stored(spark, path, MARKET_STORE, counts)
+    batch = facts.join(loaded, "source_code", "left_semi")
+    first_id = _next_id(store.read_store(spark, path, MARKET_STORE))
+    counts = store.replace_sources(load.stored_market_rows(batch, new_registry, load_time, first_id), path, MARKET_STORE, loaded)
     table = store.read_store(spark, path, MARKET_STORE)
+    require_equal_counts(batch, table.join(loaded, "source_code", "left_semi"), ["source_code"])
+    add_to_history(counts.withColumn("load_time", F.lit(load_time).cast("timestamp")), f"{store_root.rstrip('/')}/load_history")
     verification = metrics.verify_market_load(metrics.key_stats(
         table.select("source_code", "country_code", "indicator_code",
                      F.col("value_pct").cast("double").alias("value_pct"),
@@ -129,16 +184,13 @@ def load_global_facts_into(global_facts: DataFrame, registry: DataFrame, store_r
                           F.when(F.col("n_duplicates") > 0, F.lit("repeated indicator codes")),
                           F.when(F.col("n_out_of_range") > 0, F.lit("values outside 0 to 100")),
                           F.when(~F.col("registered"), F.lit("source not registered")))
-    rejected = decision.filter(~F.col("loaded")).select("source_code", reasons.alias("reasons"))
-    loaded = [r.source_code for r in decision.filter("loaded").select("source_code").collect()]
+    rejected = _listed(decision, reasons, store_root, "global_facts")
+    loaded = decision.filter("loaded").select("source_code")
     path = f"{store_root.rstrip('/')}/global_facts"
-    counts = {}
-    if loaded:
-        rows = load.stored_global_rows(global_facts.filter(F.col("source_code").isin(loaded)),
-                                       registry, load_time)
-        counts = store.replace_sources(rows, path, GLOBAL_STORE, loaded)
-        _require_stored(spark, path, GLOBAL_STORE, counts)
+    batch = global_facts.join(loaded, "source_code", "left_semi")
+    counts = store.replace_sources(load.stored_global_rows(batch, registry, load_time), path, GLOBAL_STORE, loaded)
     table = store.read_store(spark, path, GLOBAL_STORE)
+    require_equal_counts(batch, table.join(loaded, "source_code", "left_semi"), ["source_code", "theme"])
     verification = metrics.verify_global_load(table.select(
         "source_code", "theme", F.col("value_pct").cast("double").alias("value_pct"),
         F.col("year_prev_pct").cast("double").alias("year_prev_pct")))
@@ -151,7 +203,7 @@ def load_market_facts(spark: SparkSession, base_dir: str,
 
     Stops before any write if the landed files lack a column, so that no gap replaces figures.
     """
-    require_columns(spark, base_dir, "market_facts", MARKET_FACTS.fieldNames())
+    require_columns(spark, base_dir, "market_facts", REQUIRED_COLUMNS["market_facts"])
     result = load_market_facts_into(read_table(spark, base_dir, "market_facts"),
                                     read_table(spark, base_dir, "source_registry"),
                                     read_table(spark, base_dir, "source_updates"),
@@ -165,7 +217,7 @@ def load_global_facts(spark: SparkSession, base_dir: str,
 
     Stops before any write if the landed files lack a column.
     """
-    require_columns(spark, base_dir, "global_facts", GLOBAL_FACTS.fieldNames())
+    require_columns(spark, base_dir, "global_facts", REQUIRED_COLUMNS["global_facts"])
     result = load_global_facts_into(read_table(spark, base_dir, "global_facts"),
                                     read_table(spark, base_dir, "source_registry"),
                                     work_dir(spark, "store"), load_time)

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..operators import profile
+from ..operators import harvest, profile
+from ..session import work_dir
 from ..sources.tables import read_table
 
 
@@ -70,3 +71,25 @@ def approx_field_cardinality(spark: SparkSession, base_dir: str) -> DataFrame:
 def profile_api_responses(spark: SparkSession, base_dir: str) -> DataFrame:
     """One long profile of the landed API collections."""
     return profile.profile_api_responses(_responses(spark, base_dir))
+
+
+def api_harvest_gaps(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the record ranges that no landed page covers, and the pages that hold fewer records than
+    asked for, as ``gaps`` and ``short_pages`` below ``out_dir``; return the gaps."""
+    out_dir = (out_dir or work_dir(spark, "harvest-gaps")).rstrip("/")
+    gaps, short = harvest.harvest_gaps(read_table(spark, base_dir, "api_requests"), _responses(spark, base_dir))
+    short.write.mode("overwrite").parquet(f"{out_dir}/short_pages")
+    gaps.write.mode("overwrite").parquet(f"{out_dir}/gaps")
+    return spark.read.schema(gaps.schema).parquet(f"{out_dir}/gaps")
+
+
+def candidate_overview(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write one row per landed candidate, and the records whose candidate never landed, as
+    ``candidates`` and ``unmatched`` below ``out_dir``; return the candidates."""
+    out_dir = (out_dir or work_dir(spark, "candidate-overview")).rstrip("/")
+    records = harvest.candidate_records(_responses(spark, base_dir))
+    records.write.mode("overwrite").parquet(f"{out_dir}/records")
+    candidates, unmatched = harvest.candidate_overview(spark.read.schema(records.schema).parquet(f"{out_dir}/records"))
+    unmatched.write.mode("overwrite").parquet(f"{out_dir}/unmatched")
+    candidates.write.mode("overwrite").parquet(f"{out_dir}/candidates")
+    return spark.read.schema(candidates.schema).parquet(f"{out_dir}/candidates")

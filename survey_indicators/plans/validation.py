@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ..config import load_config
 from ..functions.values import clean_pct
-from ..operators import checks, contract, extract, metrics, report
+from ..operators import checks, contract, editions, extract, metrics, report
 from ..operators.ids import with_positions
 from ..session import checkpoint_root
 from ..schemas import REQUIRED_FACT_COLUMNS
@@ -249,6 +249,22 @@ def check_missing_keys(spark: SparkSession, base_dir: str) -> DataFrame:
     return checks.check_missing_keys(_stats(spark, base_dir), cfg.rule_codes)
 
 
+def check_missing_markets(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per source, declared markets without any row, or one OK row."""
+    cfg = load_config(spark, base_dir, rules=False, overrides=False, budgets=False, consistency=False)
+    return checks.check_missing_markets(_facts(spark, base_dir), cfg.known_markets)
+
+
+def benchmark_trend_by_series(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each indicator's stated benchmark per edition of a report series, against the edition before."""
+    return editions.benchmark_trend(_facts(spark, base_dir))
+
+
+def restated_previous_figures(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Quoted figures of the previous edition against what that edition and earlier ones published."""
+    return editions.restated_previous(read_table(spark, base_dir, "global_facts"))
+
+
 def check_extra_keys(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per source, undeclared markets and indicators no rule defines."""
     cfg = load_config(spark, base_dir, overrides=False, budgets=False, consistency=False)

@@ -36,6 +36,8 @@ SOURCE_UPDATES = _struct(("source_code", S), ("source_name", S), ("edition", S),
                          ("submitted_at", TS))
 API_RESPONSES = _struct(("collection", S), ("page", I), ("status", I), ("body", S),
                         ("fetched_at", TS))
+API_REQUESTS = _struct(("collection", S), ("page", I), ("page_limit", I), ("page_offset", L),
+                       ("requested_at", TS), ("answered_at", TS))
 COLUMN_DICTIONARY = _struct(("table_name", S), ("column_name", S), ("data_type", S),
                             ("nullable", B), ("is_pk", B), ("fk", S), ("description", S),
                             ("example", S), ("notes", S), ("max_length", I), ("is_unique", B),
@@ -53,6 +55,7 @@ TABLES = {
     "source_registry": SOURCE_REGISTRY,
     "source_updates": SOURCE_UPDATES,
     "api_responses": API_RESPONSES,
+    "api_requests": API_REQUESTS,
     "column_dictionary": COLUMN_DICTIONARY,
 }
 
@@ -68,6 +71,8 @@ REQUIRED_FACT_COLUMNS = ["country_name", "country_code", "indicator_code", "indi
                          "respondent_type", "value_pct", "global_avg_pct", "page_number",
                          "extraction_note"]
 
+REQUIRED_GLOBAL_COLUMNS = ["theme", "indicator_code", "indicator_label", "respondent_type", "value_pct"]
+
 # Stored tables, partitioned by source_code.
 MARKET_STORE = T.StructType([
     T.StructField("id", L), T.StructField("source_id", L), T.StructField("source_code", S),
@@ -84,13 +89,16 @@ GLOBAL_STORE = T.StructType([
     T.StructField("year_prev_pct", DEC), T.StructField("change_pp", DEC),
     T.StructField("notes", S), T.StructField("loaded_at", TS)])
 
-# Declared in the stored star schema but not produced by any job yet: generation and sector
-# breakdowns of the same indicators, pointing at the source registry through source_id.
-GENERATION_STORE = T.StructType([
-    T.StructField("id", L), T.StructField("source_id", L), T.StructField("generation", S),
-    T.StructField("age_range", S), T.StructField("indicator_code", S),
-    T.StructField("indicator_label", S), T.StructField("value_pct", DEC)])
-SECTOR_STORE = T.StructType([
-    T.StructField("id", L), T.StructField("source_id", L), T.StructField("sector", S),
-    T.StructField("indicator_code", S), T.StructField("indicator_label", S),
-    T.StructField("value_pct", DEC)])
+# Facts as extracted from report documents, stored in buckets of documents.
+DOCUMENT_STORE = T.StructType([
+    T.StructField("doc_id", L), T.StructField("page_number", I), T.StructField("country_name", S),
+    T.StructField("country_code", S), T.StructField("indicator_code", S),
+    T.StructField("indicator_label", S), T.StructField("respondent_type", S),
+    T.StructField("value_pct", DEC), T.StructField("global_avg_pct", DEC),
+    T.StructField("deviation_pp", DEC), T.StructField("extraction_note", S),
+    T.StructField("loaded_at", TS)])
+
+# One row per source and completed load.
+LOAD_HISTORY = T.StructType([
+    T.StructField("source_code", S), T.StructField("load_time", TS),
+    T.StructField("removed_rows", L), T.StructField("written_rows", L)])

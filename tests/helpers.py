@@ -31,6 +31,8 @@ def _cell(v):
         return f"{v:.6f}"
     if isinstance(v, pd.Timestamp):
         return v.tz_convert("UTC").isoformat() if v.tzinfo else v.tz_localize("UTC").isoformat()
+    if hasattr(v, "tolist") and getattr(v, "ndim", 0):
+        return str([_cell(x) for x in v])
     if hasattr(v, "is_integer") and not isinstance(v, bool):
         return str(int(v)) if v == int(v) else f"{float(v):.6f}"
     return str(v)

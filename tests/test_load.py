@@ -3,6 +3,7 @@
 import datetime as dt
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from survey_indicators.operators import load
@@ -28,8 +29,8 @@ def test_replace_with_empty_batch_clears_only_that_source(spark, scratch):
     df = spark.createDataFrame(rows, MARKET_FACTS)
     path = os.path.join(scratch, "store")
     store.write_store(df, path)
-    counts = store.replace_sources(df.limit(0), path, MARKET_FACTS, ["S1"])
-    assert counts == {"S1": {"removed": 1, "written": 0}}
+    counts = store.replace_sources(df.limit(0), path, MARKET_FACTS, spark.createDataFrame([("S1",)], "source_code string"))
+    assert [tuple(r) for r in counts.collect()] == [("S1", 1, 0)]
     left = [r.source_code for r in store.read_store(spark, path, MARKET_FACTS).collect()]
     assert left == ["S2"]
 
@@ -80,6 +81,47 @@ def test_conform_rounds_half_up_and_rejects_overflow(spark):
         assert "decimal(5,2)" in str(e) or "DECIMAL" in str(e).upper()
 
 
-def test_file_buckets_follow_row_counts():
-    assert store.file_buckets({"a": 1, "b": 2_500_000, "c": 1_000_000}, 1_000_000) == {
-        "a": 1, "b": 3, "c": 1}
+def test_large_sources_are_written_by_several_tasks(spark, scratch):
+    rows = [("S", "Aland", "AA", f"i{i}", "l", "talent", 1.0, 2.0, 1, "", T0) for i in range(50)] + [("T", "Aland", "AA", "x", "l", "talent", 1.0, 2.0, 1, "", T0)]
+    df, sources = spark.createDataFrame(rows, MARKET_FACTS), spark.createDataFrame([("S",), ("T",)], "source_code string")
+    # So small a table would be written by one task.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    counts = store.replace_sources(df, f"{scratch}/store", MARKET_FACTS, sources, rows_per_file=10)
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert sorted(map(tuple, counts.collect())) == [("S", 0, 50), ("T", 0, 1)]
+    files = [f for _, _, names in os.walk(f"{scratch}/store/source_code=S") for f in names if f.endswith(".parquet")]
+    assert len(files) > 1 and store.read_store(spark, f"{scratch}/store", MARKET_FACTS).count() == 51
+
+
+def test_rejected_sources_and_their_reasons_are_kept(spark, scratch):
+    # Made-up sources: A is fine, B repeats a key, C has a gap without a reason, D no metadata, E a value out of range.
+    def row(source, code="x", value=1.0, note=""):
+        return (source, "Aland", "AA", code, "l", "talent", value, 2.0, 1, note, T0)
+
+    facts = spark.createDataFrame([row("A_2024"), row("B_2024"), row("B_2024"), row("C_2024", value=None), row("D_2024"), row("E_2024", value=101.0)], MARKET_FACTS)
+    registry = spark.createDataFrame([(i, f"{c}_2024", "n", "2024", 2024, 1, 1, 1, "u", "n", T0) for i, c in enumerate("ABCE")], SOURCE_REGISTRY)
+    updates = spark.createDataFrame([], SOURCE_UPDATES)
+    for load_time in (T0, T0 + dt.timedelta(days=1)):
+        result = loading.load_market_facts_into(facts, registry, updates, scratch, load_time)
+        assert {r.source_code: r.reasons for r in result.rejected.collect()} == {
+            "B_2024": "repeated keys", "C_2024": "unexplained missing values", "D_2024": "no source metadata", "E_2024": "values outside 0 to 100"}
+    assert [r.source_code for r in result.table.collect()] == ["A_2024"]
+    history = loading.read_history(spark, f"{scratch}/load_history").orderBy("load_time").collect()
+    assert [(r.source_code, r.removed_rows, r.written_rows) for r in history] == [("A_2024", 0, 1), ("A_2024", 1, 1)]
+
+
+def test_lost_rows_stop_a_load(spark):
+    expected = spark.createDataFrame([("A", "t"), ("A", None), ("A", None)], "source_code string, theme string")
+    loading.require_equal_counts(expected, expected, ["source_code", "theme"])
+    with pytest.raises(RuntimeError, match="theme=None"):
+        loading.require_equal_counts(expected, expected.where("theme is not null"), ["source_code", "theme"])
+
+
+def test_curated_figures_are_written_and_failing_sources_listed(spark, data_root, scratch):
+    base = os.path.join(data_root, "sf0.01")
+    failing = loading.write_global_indicators(spark, base, f"{scratch}/global")
+    written = spark.read.parquet(f"{scratch}/global")
+    assert sorted(map(str, written.collect())) == sorted(map(str, loading.build_global_indicators(spark, base).collect()))
+    sources = {r.source_code for r in read_table(spark, base, "global_facts").select("source_code").distinct().collect()}
+    kept, left_out = ({r.source_code for r in df.select("source_code").distinct().collect()} for df in (written, failing))
+    assert kept | left_out == sources and not kept & left_out and all(r.reasons for r in failing.collect())
