@@ -15,8 +15,7 @@ from pyspark.sql import types as T
 from ..config import ConsistencyRule
 from ..functions.values import clean_pct, count_if, is_unexplained, out_of_range
 from ..schemas import REQUIRED_FACT_COLUMNS
-from .metrics import (KEY, indicator_summary, key_stats, known, source_summary,
-                      sources_of)
+from .metrics import KEY, indicator_summary, key_stats, known, source_summary
 
 NUMERIC_VALUE_COLUMNS = ["value_pct", "global_avg_pct"]
 
@@ -141,42 +140,23 @@ def check_consistency(stats: DataFrame, rules: Sequence[ConsistencyRule]) -> Dat
               "kind string, country_code string, value_a double, value_b double, status string")
     if not rules:
         return stats.sparkSession.createDataFrame([], schema)
-    vals = stats.filter(F.col("value_mean").isNotNull()).select(
-        "source_code", "country_code", "indicator_code", "value_mean")
-    rule_items = F.array(*[F.struct(F.lit(i).alias("rule_id"), F.lit(r.indicator_a).alias("a"),
-                                    F.lit(r.op).alias("op"), F.lit(r.indicator_b).alias("b"))
-                           for i, r in enumerate(rules)])
-    # Pair each market's a-value with its b-value by a join on (source, market, indicator b).
-    a_side = vals.select("source_code", "country_code", F.col("indicator_code").alias("a"),
-                         F.col("value_mean").alias("value_a"))
-    a_side = a_side.join(
-        a_side.sparkSession.range(1).select(F.inline(rule_items)), "a")
-    b_side = vals.select("source_code", "country_code", F.col("indicator_code").alias("b"),
-                         F.col("value_mean").alias("value_b"))
-    pairs = a_side.join(b_side, ["source_code", "country_code", "b"])
-    viol = pairs.filter(F.when(F.col("op") == ">", F.col("value_a") <= F.col("value_b"))
-                        .otherwise(F.col("value_a") >= F.col("value_b")))
-    present = vals.select("source_code", "indicator_code").distinct()
-    per_rule = (sources_of(stats).select("source_code", F.inline(rule_items))
-                .join(present.select("source_code", F.col("indicator_code").alias("a"),
-                                     F.lit(True).alias("has_a")), ["source_code", "a"], "left")
-                .join(present.select("source_code", F.col("indicator_code").alias("b"),
-                                     F.lit(True).alias("has_b")), ["source_code", "b"], "left"))
-    n_viol = viol.groupBy("source_code", "rule_id").agg(F.count(F.lit(1)).alias("n_viol"))
-    per_rule = per_rule.join(n_viol, ["source_code", "rule_id"], "left")
-    summary = per_rule.filter(F.col("has_a").isNull() | F.col("has_b").isNull()
-                              | F.col("n_viol").isNull()).select(
-        "source_code", F.col("a").alias("indicator_a"), "op", F.col("b").alias("indicator_b"),
-        F.when(F.col("has_a").isNull() | F.col("has_b").isNull(), F.lit("cannot_check"))
-        .otherwise(F.lit("ok")).alias("kind"),
-        F.lit(None).cast("string").alias("country_code"),
-        F.lit(None).cast("double").alias("value_a"), F.lit(None).cast("double").alias("value_b"))
-    violations = viol.select("source_code", F.col("a").alias("indicator_a"), "op",
-                             F.col("b").alias("indicator_b"), F.lit("violation").alias("kind"),
-                             "country_code", "value_a", "value_b")
-    out = summary.unionByName(violations)
-    return out.withColumn("status", F.when(F.col("kind") == "ok", F.lit("OK"))
-                          .otherwise(F.lit("WARNING")))
+    # One row per market with its values by indicator, of which there are as many as the rules name.
+    named = sorted({c for r in rules for c in (r.indicator_a, r.indicator_b) if c is not None})
+    value = F.when(known("indicator_code", named) & F.col("value_mean").isNotNull(), F.struct("indicator_code", "value_mean"))
+    markets = stats.groupBy("source_code", "country_code").agg(F.map_from_entries(F.collect_list(value)).alias("values"))
+    checked = markets.select("source_code", "country_code", F.inline(F.array(*[
+        F.struct(F.lit(i).alias("rule_id"), F.lit(r.indicator_a).cast("string").alias("indicator_a"), F.lit(r.op).alias("op"),
+                 F.lit(r.indicator_b).cast("string").alias("indicator_b"), F.try_element_at("values", F.lit(r.indicator_a)).alias("value_a"),
+                 F.try_element_at("values", F.lit(r.indicator_b)).alias("value_b")) for i, r in enumerate(rules)])))
+    broken = F.when(F.col("op") == ">", F.col("value_a") <= F.col("value_b")).otherwise(F.col("value_a") >= F.col("value_b"))
+    # A source breaks a rule in at most all its markets.
+    per_rule = checked.groupBy("source_code", "rule_id", "indicator_a", "op", "indicator_b").agg(
+        F.count("value_a").alias("n_a"), F.count("value_b").alias("n_b"),
+        F.collect_list(F.when(broken, F.struct("country_code", "value_a", "value_b"))).alias("violations"))
+    kind = (F.when((F.col("n_a") == 0) | (F.col("n_b") == 0), F.lit("cannot_check"))
+            .when(F.size("violations") > 0, F.lit("violation")).otherwise(F.lit("ok")))
+    out = per_rule.select("source_code", "indicator_a", "op", "indicator_b", kind.alias("kind"), F.inline_outer("violations"))
+    return out.withColumn("status", F.when(F.col("kind") == "ok", F.lit("OK")).otherwise(F.lit("WARNING")))
 
 
 def check_outliers(facts: DataFrame, threshold: float = 25.0, ordered: bool = True) -> DataFrame:

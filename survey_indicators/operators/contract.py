@@ -8,12 +8,14 @@ join against the referenced column's distinct values.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..config import collect_fixed
-from ..functions.values import count_if
+from ..functions.values import clean_pct, count_if
 
 RESULT_SCHEMA = "table_name string, column_name string, rule string, violations bigint"
 
@@ -115,63 +117,36 @@ def _java_pattern_problem(spark: SparkSession, pattern: str) -> bool:
         return True
 
 
-def config_findings(spark: SparkSession, rules, overrides, budgets, consistency) -> list:
-    """``(table_name, item, problem, status)`` rows for configuration given as row objects.
-
-    ``rules`` have code, band, global_avg and patterns; ``overrides`` indicator_code;
-    ``budgets`` indicator_code and allowed; ``consistency`` indicator_a, op and indicator_b.
-    """
-    codes = {r.code for r in rules if r.code is not None}
-    found: dict[str, list[tuple[str, str]]] = {"indicator_rules": [], "rule_overrides": [],
-                                               "null_budgets": [], "consistency_rules": []}
-    seen: dict[str, int] = {}
-    for r in rules:
-        seen[r.code] = seen.get(r.code, 0) + 1
-    found["indicator_rules"] += [(c, "duplicate_code") for c, n in
-                                 sorted(seen.items(), key=lambda x: str(x[0])) if n > 1]
-    for r in rules:
-        if r.band is not None and r.band not in (1, 2, 3):
-            found["indicator_rules"].append((r.code, "bad_band"))
-        if r.global_avg is None or r.global_avg != r.global_avg or not 0 <= r.global_avg <= 100:
-            found["indicator_rules"].append((r.code, "bad_benchmark"))
-        if not r.patterns:
-            found["indicator_rules"].append((r.code, "no_patterns"))
-        for p in r.patterns or ():
-            if p is None or _java_pattern_problem(spark, p):
-                found["indicator_rules"].append((p, "bad_pattern"))
-    for o in overrides:
-        if o.indicator_code not in codes:
-            found["rule_overrides"].append((o.indicator_code, "unknown_indicator"))
-    for b in budgets:
-        if b.indicator_code not in codes:
-            found["null_budgets"].append((b.indicator_code, "unknown_indicator"))
-        if b.allowed is not None and b.allowed < 0:
-            found["null_budgets"].append((b.indicator_code, "bad_budget"))
-    for c in consistency:
-        for code in (c.indicator_a, c.indicator_b):
-            if code not in codes:
-                found["consistency_rules"].append((code, "unknown_indicator"))
-        if c.op not in (">", "<"):
-            found["consistency_rules"].append((c.op, "bad_op"))
-    rows = []
-    for table, problems in found.items():
-        if problems:
-            rows += [(table, item, problem, "ERROR") for item, problem in problems]
-        else:
-            rows.append((table, None, None, "OK"))
-    return rows
+def _problems(table: str, rows: DataFrame, problem: str, item: str = "indicator_code") -> DataFrame:
+    return rows.select(F.lit(table).alias("table_name"), F.col(item).cast("string").alias("item"), F.lit(problem).alias("problem"))
 
 
 def check_rule_config(spark: SparkSession, rules: DataFrame, overrides: DataFrame,
                       budgets: DataFrame, consistency: DataFrame) -> DataFrame:
-    """Validate the fixed configuration before an extraction or validation run."""
-    rows = config_findings(
-        spark, collect_fixed(rules.select("code", "band", "global_avg", "patterns")),
-        collect_fixed(overrides.select("indicator_code")),
-        collect_fixed(budgets.select("indicator_code", "allowed")),
-        collect_fixed(consistency.select("indicator_a", "op", "indicator_b")))
-    return spark.createDataFrame(rows, "table_name string, item string, problem string, "
-                                       "status string")
+    """Validate the configuration before an extraction or validation run: one row per problem, or
+    one OK row per table. Only the different patterns come to the driver, for the JVM to compile."""
+    codes = rules.select(F.col("code").alias("indicator_code")).distinct()
+    benchmark = clean_pct(F.col("global_avg").cast("double"))
+    patterns = rules.select(F.explode("patterns").alias("pattern"))
+    faulty = [r.pattern for r in collect_fixed(patterns.distinct())
+              if r.pattern is not None and _java_pattern_problem(spark, r.pattern)]
+    named = consistency.select(F.explode(F.array("indicator_a", "indicator_b")).alias("indicator_code"))
+    found = [
+        _problems("indicator_rules", rules.groupBy("code").count().where("count > 1"), "duplicate_code", "code"),
+        _problems("indicator_rules", rules.where(~F.col("band").isin(1, 2, 3)), "bad_band", "code"),
+        _problems("indicator_rules", rules.where(~F.coalesce(benchmark.between(0, 100), F.lit(False))), "bad_benchmark", "code"),
+        _problems("indicator_rules", rules.where(F.coalesce(F.size("patterns"), F.lit(0)) <= 0), "no_patterns", "code"),
+        _problems("indicator_rules", patterns.where(F.col("pattern").isNull() | F.col("pattern").isin(faulty)), "bad_pattern", "pattern"),
+        _problems("rule_overrides", overrides.join(codes, "indicator_code", "left_anti"), "unknown_indicator"),
+        _problems("null_budgets", budgets.join(codes, "indicator_code", "left_anti"), "unknown_indicator"),
+        _problems("null_budgets", budgets.where("allowed < 0"), "bad_budget"),
+        _problems("consistency_rules", named.join(codes, "indicator_code", "left_anti"), "unknown_indicator"),
+        _problems("consistency_rules", consistency.where(~F.coalesce(F.col("op").isin(">", "<"), F.lit(False))), "bad_op", "op")]
+    problems = reduce(DataFrame.unionByName, found).withColumn("status", F.lit("ERROR"))
+    tables = spark.createDataFrame([(t,) for t in ("indicator_rules", "rule_overrides", "null_budgets", "consistency_rules")], "table_name string")
+    nothing = F.lit(None).cast("string")
+    fine = tables.join(problems, "table_name", "left_anti").select("table_name", nothing.alias("item"), nothing.alias("problem"), F.lit("OK").alias("status"))
+    return problems.unionByName(fine)
 
 
 def require_valid_config(report: DataFrame) -> None:

@@ -229,28 +229,28 @@ def page_state_columns() -> list[Column]:
             F.max(F.when(F.col("_ok"), F.struct("fetched_at", "body"))).alias("current")]
 
 
+def described_pages(states: DataFrame) -> DataFrame:
+    """Page states with the record count and declared total of the current version in place of its body.
+
+    Both are NULL for a page without a successful fetch.
+    """
+    pages = accept_repeated_keys(states).select("*", F.col("current.body").alias("body")).drop("current")
+    pages = pages.withColumns({"value": F.try_parse_json("body"), "is_current": F.col("body").isNotNull()})
+    return record_counts(pages.withColumn("total", integer_field("total", "value")).drop("value"))
+
+
 def landing_audit_from_pages(pages: DataFrame) -> DataFrame:
-    """The per-collection landing audit from per-page states."""
-    per_coll = pages.groupBy("collection").agg(
-        F.sum("n").alias("n_fetches"), F.count(F.lit(1)).alias("n_pages"),
-        count_if(F.col("n") > 1).alias("n_refetched_pages"),
-        F.sum("n_err").alias("n_error_fetches"), F.sum("n_bad").alias("n_unparsable"))
-    cur = pages.filter(F.col("current").isNotNull()).select(
-        *PAGE_KEY, F.col("current.fetched_at").alias("fetched_at"),
-        F.col("current.body").alias("body"))
-    n_cur = cur.groupBy("collection").agg(F.count(F.lit(1)).alias("n_current_pages"))
-    n_rec = record_counts(cur).groupBy("collection").agg(F.sum("n_records").alias("n_records"))
-    out = (per_coll.join(n_cur, "collection", "left").join(n_rec, "collection", "left")
-           .join(declared_totals(cur), "collection", "left"))
-    cols = ["n_fetches", "n_pages", "n_refetched_pages", "n_error_fetches", "n_unparsable",
-            "n_current_pages", "n_records"]
-    return out.select("collection",
-                      *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in cols],
-                      F.col("declared_total").cast("bigint"))
+    """The per-collection landing audit from described page states."""
+    sums = {"n_fetches": F.sum("n"), "n_pages": F.count(F.lit(1)), "n_refetched_pages": count_if(F.col("n") > 1),
+            "n_error_fetches": F.sum("n_err"), "n_unparsable": F.sum("n_bad"), "n_current_pages": count_if(F.col("is_current")),
+            "n_records": F.coalesce(F.sum("n_records"), F.lit(0))}
+    first_total = F.min(F.when(F.col("total").isNotNull(), F.struct("page", "total")))["total"]
+    return pages.groupBy("collection").agg(*(value.cast("bigint").alias(name) for name, value in sums.items()),
+                                           first_total.cast("bigint").alias("declared_total"))
 
 
 def response_landing_audit(responses: DataFrame) -> DataFrame:
-    return landing_audit_from_pages(page_states(responses))
+    return landing_audit_from_pages(described_pages(page_states(responses)))
 
 
 def profile_api_responses(responses: DataFrame) -> DataFrame:

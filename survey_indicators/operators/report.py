@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ..config import Config
 from ..functions.values import count_if
@@ -44,8 +45,8 @@ def difference_text(direction: Column, deviation: Column) -> Column:
     return F.concat(arrow, F.bround(deviation, 0).cast("bigint").cast("string"), F.lit("pp"))
 
 
-def structure_findings(spark: SparkSession, facts: DataFrame) -> DataFrame:
-    st = checks.check_structure(spark, facts.schema)
+def structure_findings(spark: SparkSession, landed: StructType) -> DataFrame:
+    st = checks.check_structure(spark, landed)
     return _finding(st, 1, "structure", F.col("item"),
                     F.when(F.col("status") == "ERROR", F.lit("required column missing"))
                     .when(F.col("status") == "WARNING", F.lit("value column is not numeric")),
@@ -53,11 +54,14 @@ def structure_findings(spark: SparkSession, facts: DataFrame) -> DataFrame:
 
 
 def validate_market_facts(facts: DataFrame, cfg: Config, outlier_threshold: float = 25.0,
-                          stats: DataFrame | None = None) -> DataFrame:
-    """One findings table over all sources; only structure findings when columns are missing."""
-    spark = facts.sparkSession
-    structure = structure_findings(spark, facts)
-    if not checks.structure_ok(spark, facts.schema):
+                          stats: DataFrame | None = None, landed: StructType | None = None) -> DataFrame:
+    """One findings table over all sources; only structure findings when columns are missing.
+
+    ``landed`` is the schema that the facts landed with, if ``facts`` were brought to another since.
+    """
+    spark, landed = facts.sparkSession, landed or facts.schema
+    structure = structure_findings(spark, landed)
+    if not checks.structure_ok(spark, landed):
         return structure
     stats = stats if stats is not None else materialized_key_stats(facts)
     codes, markets = cfg.rule_codes, cfg.known_markets
@@ -142,10 +146,11 @@ def big(c: str) -> Column:
     return F.coalesce(F.col(c), F.lit(0)).cast("bigint")
 
 
-def source_quality_scorecard(facts: DataFrame, cfg: Config, threshold: float = 25.0) -> DataFrame:
+def source_quality_scorecard(facts: DataFrame, cfg: Config, threshold: float = 25.0,
+                             landed: StructType | None = None) -> DataFrame:
     """One row per source ranking report editions by extraction and data quality."""
     stats = materialized_key_stats(facts)
-    report = validate_market_facts(facts, cfg, threshold, stats=stats)
+    report = validate_market_facts(facts, cfg, threshold, stats, landed)
     per_source = source_summary(stats, cfg.rule_codes, cfg.known_markets)
     outl = (checks.check_outliers(facts, threshold, ordered=False)
             .groupBy("source_code").agg(F.count(F.lit(1)).alias("outliers")))
@@ -164,15 +169,13 @@ def source_quality_scorecard(facts: DataFrame, cfg: Config, threshold: float = 2
         big("warnings").alias("warnings"), (big("errors") == 0).alias("ready"))
 
 
-def validation_summary(facts: DataFrame, cfg: Config, threshold: float = 25.0) -> DataFrame:
+def validation_summary(facts: DataFrame, cfg: Config, threshold: float = 25.0,
+                       landed: StructType | None = None) -> DataFrame:
     """One row over all sources: coverage, gaps, duplicates, outliers, errors and readiness."""
-    card = source_quality_scorecard(facts, cfg, threshold)
-    # Structure findings come from the schema alone, so their counts are known up front.
-    present = set(facts.columns)
-    n_struct_errors = sum(1 for c in checks.REQUIRED_FACT_COLUMNS if c not in present)
-    n_struct_warnings = sum(1 for f in facts.schema.fields
-                            if f.name in checks.NUMERIC_VALUE_COLUMNS
-                            and f.dataType.typeName() not in ("float", "double", "decimal"))
+    card = source_quality_scorecard(facts, cfg, threshold, landed)
+    # Structure findings come from the schema alone and belong to no source.
+    structure = [r.status for r in checks.check_structure(facts.sparkSession, landed or facts.schema).collect()]
+    n_struct_errors, n_struct_warnings = structure.count("ERROR"), structure.count("WARNING")
     agg = card.agg(*[F.sum(c).alias(c) for c in
                      ["expected_cells", "filled_cells", "filled", "explained", "unexplained",
                       "duplicate_rows", "outliers", "errors", "warnings"]])

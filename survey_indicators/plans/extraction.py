@@ -188,21 +188,20 @@ def extract_new_documents(spark: SparkSession, words: DataFrame, page_map: DataF
     Each run writes a new ``run-*`` folder; Spark's committer adds ``_SUCCESS`` only when the
     whole write succeeded, and only such folders count as written. A run stopped part way
     leaves an uncommitted folder that is ignored, so its documents are simply extracted again
-    by the next run: no row is lost or doubled. Returns the number of new documents.
+    by the next run: no row is lost or doubled. ``cfg`` must be free of errors. Returns the number of
+    new documents.
     """
-    problems = [r for r in contract.config_findings(spark, cfg.rules, cfg.overrides, [], [])
-                if r[3] == "ERROR"]
-    if problems:
-        raise ValueError(f"configuration errors: {problems}")
     done = read_fact_output(spark, out_dir).select("doc_id").distinct()
     todo = page_map.join(done, "doc_id", "left_anti")
-    new_docs = todo.select("doc_id").distinct().count()
-    if new_docs == 0:
+    new = todo.agg(F.count_distinct("doc_id").alias("n"), F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).first()
+    if not new.n:
         return 0
+    # New documents mostly have ids above the old ones, so the scan can skip the words of those.
+    words = words.where(F.col("doc_id").between(new["first"], new["last"]))
     facts = extract.extract_market_indicators(words, todo, cfg.rules, cfg.overrides)
     run = f"{out_dir.rstrip('/')}/run-{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
     facts.write.mode("errorifexists").parquet(run)
-    return new_docs
+    return new.n
 
 
 def incremental_extract_new_documents(spark: SparkSession, base_dir: str,
@@ -210,6 +209,7 @@ def incremental_extract_new_documents(spark: SparkSession, base_dir: str,
     """Run the incremental extraction into ``out_dir`` (a fresh folder by default) until no
     document is left, and return the fact output it holds."""
     out_dir = out_dir or work_dir(spark, "extracted-facts")
+    contract.require_valid_config(check_rule_config(spark, base_dir))
     cfg = _rules_config(spark, base_dir)
     words, pm = _words(spark, base_dir), _page_map(spark, base_dir)
     extract_new_documents(spark, words, pm, cfg, out_dir)

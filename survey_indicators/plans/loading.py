@@ -17,7 +17,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..config import load_config
 from ..functions.values import clean_pct
 from ..operators import checks, history, load, metrics, report
 from ..schemas import (GLOBAL_STORE, LOAD_HISTORY, MARKET_STORE, REQUIRED_FACT_COLUMNS, REQUIRED_GLOBAL_COLUMNS,
@@ -26,6 +25,7 @@ from ..session import checkpoint_root, work_dir
 from ..sources import csv_io, store
 from ..sources.store import committed_runs
 from ..sources.tables import landed_columns, read_table, require_columns
+from .validation import run_validation
 
 DEFAULT_LOAD_TIME = dt.datetime(2027, 1, 1, tzinfo=dt.timezone.utc)
 
@@ -308,12 +308,12 @@ def export_report(report_df: DataFrame, issues_df: DataFrame, out_dir: str) -> N
 
 
 def export_report_csv(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Export the validation report and issues, and return the report as read back."""
+    """Export the validation report and issues, and return the report as read back.
+
+    The report is computed once, into a table that both exports are written from.
+    """
     out_dir = out_dir or work_dir(spark, "validation-export")
-    facts = read_table(spark, base_dir, "market_facts")
-    cfg = load_config(spark, base_dir, overrides=False)
-    rep = report.validate_market_facts(facts, cfg)
-    export_report(rep, report.validation_issues(rep), out_dir)
-    schema = rep.schema
-    back = csv_io.read_csv(spark, f"{out_dir.rstrip('/')}/report", schema)
+    written = run_validation(spark, base_dir, work_dir(spark, "validation-report"))
+    export_report(written, report.validation_issues(written), out_dir)
+    back = csv_io.read_csv(spark, f"{out_dir.rstrip('/')}/report", written.schema)
     return back.select(*REPORT_EXPORT_COLUMNS)

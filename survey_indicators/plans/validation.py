@@ -4,25 +4,31 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ..config import load_config
 from ..functions.values import clean_pct
 from ..operators import checks, contract, editions, extract, metrics, report
 from ..operators.ids import with_positions
 from ..session import checkpoint_root
-from ..schemas import REQUIRED_FACT_COLUMNS
-from ..sources.tables import landed_columns, read_table, table_path
+from ..schemas import MARKET_FACTS
+from ..sources.tables import read_table, table_path
 
 
 def _facts(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "market_facts")
 
 
-def _reported_facts(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The facts with only the columns that landed, so that a report sees which are missing."""
-    landed = landed_columns(spark, base_dir, "market_facts")
-    facts = _facts(spark, base_dir)
-    return facts.drop(*(c for c in REQUIRED_FACT_COLUMNS if c not in landed))
+def landed_facts(spark: SparkSession, base_dir: str) -> tuple[DataFrame, StructType]:
+    """The landed facts in their declared types, and the schema that they landed with.
+
+    A column of another type is cast, and text that is no number becomes NULL. A column that didn't
+    land is NULL.
+    """
+    landed = spark.read.parquet(table_path(base_dir, "market_facts"))
+    columns = [(F.col(f.name).try_cast(f.dataType) if f.name in landed.columns else F.lit(None).cast(f.dataType)).alias(f.name)
+               for f in MARKET_FACTS]
+    return landed.select(*columns), landed.schema
 
 
 def _stats(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -199,13 +205,14 @@ def ordered_fact_listing(spark: SparkSession, base_dir: str) -> DataFrame:
                       "value_pct", "extraction_note")
 
 
-def _full_config(spark: SparkSession, base_dir: str):
+def full_config(spark: SparkSession, base_dir: str):
     return load_config(spark, base_dir, overrides=False)
 
 
 def validate_market_facts(spark: SparkSession, base_dir: str) -> DataFrame:
     """The findings report of all six check families, over all sources."""
-    return report.validate_market_facts(_reported_facts(spark, base_dir), _full_config(spark, base_dir))
+    facts, landed = landed_facts(spark, base_dir)
+    return report.validate_market_facts(facts, full_config(spark, base_dir), landed=landed)
 
 
 def validation_issues(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -215,12 +222,14 @@ def validation_issues(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def validation_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """One row over all sources: coverage, gaps, duplicates, outliers, errors, readiness."""
-    return report.validation_summary(_facts(spark, base_dir), _full_config(spark, base_dir))
+    facts, landed = landed_facts(spark, base_dir)
+    return report.validation_summary(facts, full_config(spark, base_dir), landed=landed)
 
 
 def source_quality_scorecard(spark: SparkSession, base_dir: str) -> DataFrame:
     """One quality row per source, to rank report editions."""
-    return report.source_quality_scorecard(_facts(spark, base_dir), _full_config(spark, base_dir))
+    facts, landed = landed_facts(spark, base_dir)
+    return report.source_quality_scorecard(facts, full_config(spark, base_dir), landed=landed)
 
 
 def check_structure(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -2,7 +2,6 @@
 fact upsert.
 
 Each stream keeps a keyed aggregate in Spark's state store (checkpointed in the query's
-checkpoint folder) and writes every micro-batch's updated keys to its own folder of the sink,
-named by batch id and overwritten if the batch is replayed after a restart. Readers take the
-newest row of each key, so the sink is exactly-once without rewriting earlier batches.
+checkpoint folder) and writes the keys that each micro-batch updated to a sink that is merged
+regularly (``keyed``).
 """
