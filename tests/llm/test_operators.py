@@ -154,15 +154,44 @@ def test_lines_without_spaces_that_nearly_repeat(spark):
     rng = random.Random(6)
     lines = ["".join(rng.choices("天地玄黄宇宙洪荒日月盈昃", k=100)) for _ in range(10)]
     rows = [*enumerate(lines), *((10 + i, f"{line[:4]}x{line[5:]}") for i, line in enumerate(lines))]
-    found = fuzzy_lines.repeated_lines(documents(spark, rows)).collect()
+    found = fuzzy_lines.repeated_lines(documents(spark, rows).withColumn("row", F.col("doc_id"))).collect()
     assert {(r.doc_id, r.kept_doc_id) for r in found} == {(10 + i, i) for i in range(10)}
 
 
-def test_lines_of_few_shingles_do_not_meet(spark):
-    # Made-up lines that repeat one word each: short signatures, no shared band.
-    lines = spark.createDataFrame([(i, f"{word} " * 50) for i, word in enumerate(("alpha", "bravo", "charlie", "delta"))], "node long, line string")
-    shared = lines.select(F.explode(fuzzy_lines.bands("line")).alias("band")).groupBy("band").count().where("count > 1")
-    assert shared.count() == 0
+def test_similar_lines_equal_brute_force(spark, words):
+    rng, lines = random.Random(8), []
+    for line in texts(words, 60, 40, 21):
+        # Made-up variants: up to three of forty words changed, some of them several times over.
+        for _ in range(8):
+            own = rng.choice([line, lines[-1] if lines else line]).split()
+            for _ in range(rng.randint(0, 3)):
+                own[rng.randrange(len(own))] = rng.choice(words)
+            lines.append(" ".join(own))
+    lines = sorted({*lines, "short", "shor", *(f"{w} " * 50 for w in ("alpha", "bravo"))})
+    sets = [{line[i:i + 9] for i in range(max(1, len(line) - 8))} for line in lines]
+    similar = [(i, j) for i in range(len(lines)) for j in range(i) if len(sets[i] & sets[j]) >= 0.8 * len(sets[i] | sets[j])]
+    df = spark.createDataFrame(list(enumerate(lines)), "node long, line string").repartition(4)
+    found = {r.node: r.component for r in fuzzy_lines.line_groups(df).collect()}
+    joined = sum(found.get(i, -1) == found.get(j, -2) for i, j in similar)
+    assert len(similar) > 100 and joined >= 0.95 * len(similar)
+    assert set(found) <= {i for pair in similar for i in pair}
+
+
+def test_large_bands_are_cut_and_joined_again(spark, words, monkeypatch):
+    line = texts(words, 1, 60, 3)[0]
+    df = spark.createDataFrame([(i, f"{line} {i}") for i in range(300)], "node long, line string").repartition(3)
+    monkeypatch.setattr(fuzzy_lines, "PIECE", 20)
+    assert {r.component for r in fuzzy_lines.line_groups(df).collect()} == {0} and fuzzy_lines.line_groups(df).count() == 300
+
+
+def test_blank_lines_and_rows_without_a_key_of_their_own(spark):
+    rows = [(None, "same line of words here\r\n\r\n\t\r\nother things are said\r\n"), (None, "same line of words here"), (2, "Same line of words here\r\n\r\n"),
+            (2, "Same line of words here\r\n\r\n"), (3, None)]
+    df = spark.createDataFrame([(i, t, "a", "r") for i, t in rows], DOC + ", row string")
+    out = fuzzy_lines.without_repeated_lines(df)
+    assert out.columns == [*df.columns, "n_removed"]
+    assert sorted(((r.doc_id, r.text, r.n_removed, r.row) for r in out.collect()), key=str) == sorted(
+        [(2, rows[2][1], 0, "r"), (2, "\r\n", 1, "r"), (3, None, 0, "r"), (None, "\r\n\t\r\nother things are said\r\n", 1, "r"), (None, "", 1, "r")], key=str)
 
 
 def test_model_prefers_the_corpus_to_shuffled_words(spark):
