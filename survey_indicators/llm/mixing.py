@@ -9,7 +9,8 @@ all documents equally often, and once more those first in a seeded order.
 What the driver holds has a row per membership pattern and per source, never per document.
 
 Defined cases: a null text has no words and is never needed; a null source is a source of its
-own; rows that repeat a ``doc_id`` are drawn together; an empty table gives an empty result.
+own; rows that repeat or lack a ``doc_id`` are drawn one by one; an empty table gives an empty
+result.
 """
 
 from __future__ import annotations
@@ -23,6 +24,8 @@ from survey_indicators.llm.common import WORD, read_table, stored
 
 MOST_COPIES = 3
 SEED = 17
+#: Last bits of a place in the seeded order that tell copies apart.
+COPY_BITS = 12
 #: Leading bits of the seeded order whose sums locate where a pattern's draw ends.
 BUCKET_BITS = 12
 #: Single documents that fill what is left where the draw ends.
@@ -87,8 +90,15 @@ def route(patterns: dict[tuple, int], targets: dict, most: int = MOST_COPIES) ->
     return taken
 
 
-def _order(doc_id: str) -> Column:
-    return F.shiftrightunsigned(F.xxhash64(F.lit(SEED), F.col(doc_id)), 1)
+def seeded_place() -> Column:
+    """A document's place in the seeded order, from its ``doc_id`` and ``text``.
+
+    Only rows that repeat both take the last bits from where they stand in the table, so that they
+    can be drawn apart.
+    """
+    copies = F.lit((1 << COPY_BITS) - 1)
+    own = F.shiftrightunsigned(F.xxhash64(F.lit(SEED), F.col("doc_id"), F.col("text")), 1)
+    return own.bitwiseOR(copies).bitwiseXOR(copies).bitwiseOR(F.xxhash64(F.monotonically_increasing_id()).bitwiseAND(copies))
 
 
 def _pattern() -> Column:
@@ -98,12 +108,12 @@ def _pattern() -> Column:
 def draw(sized: DataFrame, targets: dict, most: int = MOST_COPIES) -> DataFrame:
     """How often to take each document: a table (pattern, copies, cut, extra) for ``with_copies``.
 
-    ``sized`` has doc_id, size and sources (an array). Of a pattern, every document is taken
+    ``sized`` has place (``seeded_place``), size and sources (an array). Of a pattern, every document is taken
     ``copies`` times, once more if its place in the seeded order is at most ``cut``, and once
     more if it is among ``extra``.
     """
     spark = sized.sparkSession
-    sized = sized.select("size", "sources", _pattern().alias("pattern"), _order("doc_id").alias("place"))
+    sized = sized.select("size", "sources", _pattern().alias("pattern"), "place")
     found = sized.groupBy("pattern", "sources").agg(F.sum("size").alias("words")).where("words > 0").collect()
     # A source named twice counts once.
     capacity = {r["pattern"]: r["words"] for r in found}
@@ -160,13 +170,13 @@ def draw(sized: DataFrame, targets: dict, most: int = MOST_COPIES) -> DataFrame:
 
 
 def with_copies(documents: DataFrame, plan: DataFrame) -> DataFrame:
-    """``documents`` (doc_id, sources, ...) with a column ``copies``."""
-    keyed = documents.withColumn("_pattern", _pattern()).withColumn("_place", _order("doc_id"))
+    """``documents`` (place, sources, ...) with a column ``copies``."""
+    keyed = documents.withColumn("_pattern", _pattern())
     plan = plan.select(F.struct("copies", "cut", "extra").alias("_plan"), F.col("pattern").alias("_pattern"))
-    more = (F.col("_place") <= F.col("_plan.cut")).cast("int") + F.array_contains("_plan.extra", F.col("_place")).cast("int")
+    more = (F.col("place") <= F.col("_plan.cut")).cast("int") + F.array_contains("_plan.extra", F.col("place")).cast("int")
     return (keyed.join(F.broadcast(plan), "_pattern", "left")
             .withColumn("copies", F.coalesce(F.col("_plan.copies") + more, F.lit(0)))
-            .drop("_pattern", "_place", "_plan"))
+            .drop("_pattern", "_plan"))
 
 
 def n_words(text: str = "text") -> Column:
@@ -182,14 +192,14 @@ def source_targets(sized: DataFrame) -> dict:
 
 
 def sized_documents(documents: DataFrame) -> DataFrame:
-    return stored(documents.select("doc_id", n_words().alias("size"), F.array("source").alias("sources")), "sizes")
+    return stored(documents.select("doc_id", seeded_place().alias("place"), n_words().alias("size"), F.array("source").alias("sources")), "sizes")
 
 
 def mixed(documents: DataFrame) -> DataFrame:
     """``documents``, each as often as the mix takes it, with all their columns."""
     sized = sized_documents(documents)
     plan = draw(sized, {s: target for s, (_, target) in source_targets(sized).items()})
-    rows = with_copies(documents.select("doc_id", F.array("source").alias("sources"), F.struct("*").alias("row")), plan)
+    rows = with_copies(documents.select(seeded_place().alias("place"), F.array("source").alias("sources"), F.struct("*").alias("row")), plan)
     return rows.where("copies > 0").select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
 
 

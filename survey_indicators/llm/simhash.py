@@ -203,11 +203,11 @@ def one_of_each_group(documents: DataFrame) -> DataFrame:
     It is the one with the least ``doc_id``. Rows are told apart by a key of their own: of rows
     that repeat text and ``doc_id`` one stays, and a null ``doc_id`` comes after all others.
     """
-    rows = stored(documents.withColumn("_row", F.monotonically_increasing_id()), "keyed-documents")
-    groups = near_groups(rows.select(F.col("_row").alias("doc_id"), "text")).select(F.col("doc_id").alias("_row"), "component_id")
-    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row")
-    first = rows.select("_row", "doc_id").join(groups, "_row").groupBy("component_id").agg(F.min(order).alias("first"))
-    return rows.join(first.select("first._row"), "_row", "left_semi").select(documents.columns)
+    rows = stored(documents.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("own")), "keyed-documents")
+    groups = near_groups(rows.select(F.col("row").alias("doc_id"), "own.text")).select(F.col("doc_id").alias("row"), "component_id")
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row")
+    first = rows.select("row", "own.doc_id").join(groups, "row").groupBy("component_id").agg(F.min(order).alias("first"))
+    return rows.join(first.select("first.row"), "row", "left_semi").select("own.*")
 
 
 def simhash_groups(spark: SparkSession, base_dir: str) -> DataFrame:

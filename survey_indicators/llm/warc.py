@@ -6,9 +6,10 @@ lengths that the records declare. ``assemble`` joins the records of one exchange
 their concurrent-to identifiers and gives one nested row per capture.
 
 Defined cases: a null payload is empty, a null URL is an empty target; a request or metadata
-record that several responses name goes to each; repeated records count once; an exchange
-keeps its first request and first metadata record by identifier, with the number of each;
-an empty table gives no capture.
+record that several responses name goes to each; records that repeat an identifier count once;
+rows that repeat or lack a ``page_id`` are written one by one, and of equal payloads the one with
+the least ``page_id`` (null last, then the first row) is the response; an empty table gives no
+capture.
 """
 
 from __future__ import annotations
@@ -45,8 +46,8 @@ def base32_sha1(data: Column) -> Column:
     return F.translate(F.concat(*parts), "0123456789ABCDEFGHIJKLMNOPQRSTUV", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567")
 
 
-def _urn(kind: str, page_id: Column) -> Column:
-    digest = F.md5(F.concat(F.lit(kind), F.coalesce(page_id.cast("string"), F.lit(""))))
+def _urn(kind: str, row: Column) -> Column:
+    digest = F.md5(F.concat(F.lit(kind), row.cast("string")))
     return F.concat(F.lit("<urn:uuid:"), F.regexp_replace(digest, "(.{8})(.{4})(.{4})(.{4})(.{12})", "$1-$2-$3-$4-$5"), F.lit(">"))
 
 
@@ -60,21 +61,25 @@ def _record(kind: Column | str, record_id: Column, headers: list[tuple[str, Colu
 
 
 def write_archives(pages: DataFrame, path: str, least_revisit_bytes: int = LEAST_REVISIT_BYTES) -> str:
-    """Write ``pages`` (page_id, url, html) as WARC files to the folder ``path``."""
+    """Write ``pages`` (page_id, url, html) as WARC files to the folder ``path``.
+
+    Records are named by their row, so rows that repeat a ``page_id`` keep records of their own.
+    ``pages`` is read twice and should be a written table, whose rows come in the same order again.
+    """
     pages = pages.select(
-        F.col("page_id"), F.regexp_replace(F.coalesce("url", F.lit("")), r"[\x00-\x20\x7F]", "%20").alias("uri"),
+        F.monotonically_increasing_id().alias("row"), F.col("page_id"), F.regexp_replace(F.coalesce("url", F.lit("")), r"[\x00-\x20\x7F]", "%20").alias("uri"),
         F.coalesce("html", F.lit("")).alias("html")).withColumn("digest", base32_sha1(F.col("html").cast("binary")))
     first = (pages.where(F.octet_length("html") >= least_revisit_bytes)
-             .groupBy("digest").agg(F.min("page_id").alias("first_id")))
+             .groupBy("digest").agg(F.min(F.struct(F.col("page_id").isNull().alias("unnamed"), "page_id", "row"))["row"].alias("first_row")))
     pages = pages.join(first, "digest", "left")
-    response, request, about = (_urn(kind, F.col("page_id")) for kind in ("response", "request", "metadata"))
-    again = F.coalesce(F.col("first_id") < F.col("page_id"), F.lit(False))
+    response, request, about = (_urn(kind, F.col("row")) for kind in ("response", "request", "metadata"))
+    again = F.coalesce(F.col("first_row") != F.col("row"), F.lit(False))
     uri, digest = ("WARC-Target-URI", F.col("uri")), ("WARC-Payload-Digest", F.concat(F.lit("sha1:"), F.col("digest")))
     http = ("Content-Type", F.lit("application/http; msgtype=response"))
     answer = F.concat(F.lit(f"HTTP/1.1 200 OK{CRLF}Content-Type: text/html; charset=utf-8{CRLF}Content-Length: "),
                       F.octet_length("html").cast("string"), F.lit(CRLF * 2))
     profile = ("WARC-Profile", F.lit("http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"))
-    refers = ("WARC-Refers-To", _urn("response", F.col("first_id")))
+    refers = ("WARC-Refers-To", _urn("response", F.col("first_row")))
     records = F.array(
         _record("request", request, [uri, ("WARC-Concurrent-To", response), ("Content-Type", F.lit("application/http; msgtype=request"))],
                 F.concat(F.lit("GET "), F.col("uri"), F.lit(f" HTTP/1.1{CRLF * 2}"))),
@@ -178,7 +183,7 @@ def page_captures(spark: SparkSession, base_dir: str) -> DataFrame:
     """Archive all ``pages``, read the archives back, and list what each capture holds."""
     path = write_archives(read_table(spark, base_dir, "pages"), work_dir(spark, "warc"))
     records = stored(read_records(spark, path).drop("payload"), "warc-records")
-    page_id = F.get("metadata", F.lit(0))["fields"]["page-id"].cast("long")
+    page_id = F.get("metadata", F.lit(0))["fields"]["page-id"].try_cast("long")
     captures = stored(assemble(records).select("capture_id", "type", "refers_to", page_id.alias("page_id"),
                                                "payload_bytes", "payload_digest"), "captures")
     # A revisit has no payload of its own: size and digest are those of the response it names.

@@ -244,3 +244,26 @@ def test_pairs_of_terms_decide():
         return model.score([model.terms[t] for t in terms])
 
     assert score(0, 1) > 0.5 > max(score(0), score(1), score())
+
+
+def test_pages_without_an_id_of_their_own_keep_their_records(spark, scratch):
+    rows = [(None, "http://a", "one"), (None, "http://b", "two"), (7, "http://c", "one"), (7, "http://d", "three"), (7, "http://d", "three"), (3, None, "two")]
+    spark.createDataFrame(rows, "page_id long, url string, html string").coalesce(1).write.parquet(f"{scratch}/pages.parquet")
+    got = sorted(((r.page_id, r.payload_bytes, r.record_type, r.refers_to) for r in warc.page_captures(spark, scratch).collect()), key=str)
+    assert got == sorted([(None, 3, "revisit", 7), (None, 3, "revisit", 3), (7, 3, "response", None), (7, 5, "response", None), (7, 5, "revisit", 7),
+                          (3, 3, "response", None)], key=str)
+
+
+def test_sources_of_rows_without_ids_come_near_their_targets(spark, words):
+    long = [(None if i % 2 else i // 4, t, "ab"[i % 3 == 0]) for i, t in enumerate(texts(words, 400, 20))] * 2
+    sizes = {s: sum(len(t.split()) for _, t, own in long if own == s) for s in "ab"}
+    taken = {s: 0 for s in "ab"}
+    for r in mixing.mixed(spark.createDataFrame(long, DOC)).collect():
+        taken[r.source] += len(r.text.split())
+    targets = mixing.fair_targets(sizes, {"a": 1, "b": 2})
+    assert all(abs(taken[s] - targets[s]) <= 20 for s in "ab")
+
+
+def test_a_column_named_like_the_key_survives(spark, words):
+    df = documents(spark, list(enumerate(texts(words, 3, 50)))).withColumn("row", F.lit("own"))
+    assert [r.row for r in simhash.one_of_each_group(df).collect()] == ["own"] * 3
