@@ -1,11 +1,11 @@
-"""The history of loads: which load of a source removed and wrote how many stored rows."""
+"""Histories: the stored rows that each load of a source removed and wrote, and the values of each figure."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.values import count_if, is_unexplained, out_of_range
+from ..functions.values import clean_pct, count_if, is_unexplained, out_of_range
 from .metrics import KEY
 
 DAY = 86_400
@@ -32,3 +32,17 @@ def nightly_loads(facts: DataFrame, with_metadata: DataFrame) -> DataFrame:
              .where("failed = 0").join(with_metadata.select("source_code").distinct(), "source_code", "left_semi"))
     return loads.select("source_code", "load_time", F.lag("written_rows", 1, 0).over(by_night).cast("bigint").alias("removed_rows"),
                         F.col("written_rows").cast("bigint"))
+
+
+def value_history(facts: DataFrame) -> DataFrame:
+    """One row per time span in which a figure kept its value, from its landing to the next other value.
+
+    Rows that landed at the same time are folded before the windows, which hold one row per landing of
+    a figure. Rows without a landing time are left out.
+    """
+    landings = facts.where("landed_at is not null").groupBy(*KEY, F.col("landed_at").alias("valid_from")).agg(
+        F.max(clean_pct("value_pct")).alias("value_pct"))
+    by_time = Window.partitionBy(*KEY).orderBy("valid_from")
+    before = F.lag(F.struct("value_pct")).over(by_time)
+    changes = landings.withColumn("before", before).where("before is null or not (before.value_pct <=> value_pct)")
+    return changes.select(*KEY, "value_pct", "valid_from", F.lead("valid_from").over(by_time).alias("valid_to"))

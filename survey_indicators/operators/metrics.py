@@ -315,3 +315,18 @@ def market_rank(stats: DataFrame, rule_codes: Sequence[str]) -> DataFrame:
         F.count(F.lit(1)).over(Window.partitionBy("source_code", "indicator_code"))
         .cast("bigint").alias("n_markets"),
         (F.lit(100.0) * (F.lit(1.0) - F.percent_rank().over(w))).alias("percentile"))
+
+
+def compare_sources(stats: DataFrame, gate: DataFrame) -> DataFrame:
+    """What the sources of a year that pass ``gate`` say about each market and indicator.
+
+    Such a source has one value per key at most. Ties go to the smallest source code.
+    """
+    year = split_source_code(F.col("source_code"))[1]
+    values = (stats.where("value_mean is not null").join(gate.where("passed").select("source_code"), "source_code", "left_semi")
+              .select(year.alias("survey_year"), *KEY, F.col("value_mean").alias("value")).where("survey_year is not null"))
+    lowest = F.min(F.struct("value", "source_code"))
+    highest = F.min(F.struct((-F.col("value")).alias("minus"), "source_code"))
+    return values.groupBy("survey_year", "country_code", "indicator_code").agg(
+        F.count(F.lit(1)).alias("n_sources"), F.avg("value").alias("mean_pct"), F.min("value").alias("min_pct"), F.max("value").alias("max_pct"),
+        lowest["source_code"].alias("lowest_source"), highest["source_code"].alias("highest_source"))

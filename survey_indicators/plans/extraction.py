@@ -11,10 +11,10 @@ from pyspark.sql import types as T
 
 from ..config import NOT_IN_REPORT, load_config
 from ..functions.values import count_if
-from ..operators import contract, extract, layout
+from ..operators import contract, extract, layout, market_names, review
 from ..session import work_dir
 from ..sources.store import committed_runs
-from ..sources.tables import read_table
+from ..sources.tables import read_table, table_path
 from .validation import check_rule_config
 
 FACT_SCHEMA = T.StructType([
@@ -171,6 +171,33 @@ def document_extraction_scorecard(spark: SparkSession, base_dir: str,
                       .alias("coverage_pct"))
 
 
+def disputed_extractions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Extracted values on which a rule's own patterns disagree."""
+    paged = extract.mapped_page_texts(_words(spark, base_dir), _page_map(spark, base_dir))
+    return review.disputed_extractions(paged, _rules_config(spark, base_dir, overrides=False).rules)
+
+
+def unmatched_statements(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Wordings with a percentage, on pages of a market, that no rule reads."""
+    words = _words(spark, base_dir).join(_page_map(spark, base_dir), layout.PAGE_KEY, "left_semi")
+    return review.unmatched_statements(layout.band_texts(words), _rules_config(spark, base_dir, overrides=False).rules)
+
+
+def build_page_map(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Find each page's market by the names it mentions, and compare it with the given page map.
+
+    Writes the comparison, which is returned, as ``found_pages`` below ``out_dir``, and the pages with
+    one market as ``page_map.parquet``, in the form that the extraction reads.
+    """
+    out_dir = (out_dir or work_dir(spark, "page-map")).rstrip("/")
+    given = _page_map(spark, base_dir)
+    found = market_names.page_markets(layout.band_texts(_words(spark, base_dir)), given)
+    found.write.mode("overwrite").parquet(f"{out_dir}/found_pages")
+    written = spark.read.schema(found.schema).parquet(f"{out_dir}/found_pages")
+    market_names.as_page_map(written, given).write.mode("overwrite").parquet(table_path(out_dir, "page_map"))
+    return written
+
+
 # Incremental extraction -------------------------------------------------------------------
 
 def read_fact_output(spark: SparkSession, out_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Profiling jobs over landed API responses."""
+"""Profiling jobs over landed API responses, and the load of their records."""
 
 from __future__ import annotations
 
@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import harvest, profile
 from ..session import work_dir
+from ..sources import record_store
 from ..sources.tables import read_table
 
 
@@ -93,3 +94,12 @@ def candidate_overview(spark: SparkSession, base_dir: str, out_dir: str | None =
     unmatched.write.mode("overwrite").parquet(f"{out_dir}/unmatched")
     candidates.write.mode("overwrite").parquet(f"{out_dir}/candidates")
     return spark.read.schema(candidates.schema).parquet(f"{out_dir}/candidates")
+
+
+def load_api_records(spark: SparkSession, base_dir: str, store_path: str | None = None) -> DataFrame:
+    """Load the records of all landed responses, and return the stored table with one row per record.
+
+    The store is a fresh one unless ``store_path`` names another."""
+    store_path = store_path or work_dir(spark, "api-records")
+    record_store.load_responses(_responses(spark, base_dir), store_path)
+    return record_store.read_records(spark, store_path)

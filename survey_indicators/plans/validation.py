@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 
 from ..config import load_config
 from ..functions.values import clean_pct
-from ..operators import checks, contract, editions, extract, metrics, report
+from ..operators import checks, contract, editions, extract, history, metrics, report, review
 from ..operators.ids import with_positions
 from ..session import checkpoint_root
 from ..schemas import MARKET_FACTS
@@ -307,6 +307,22 @@ def market_rank(spark: SparkSession, base_dir: str) -> DataFrame:
     return metrics.market_rank(_stats(spark, base_dir), cfg.rule_codes)
 
 
+def compare_sources(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What the reports of a year say about the same market and indicator, and which stand apart."""
+    stats = metrics.materialized_key_stats(_facts(spark, base_dir))
+    return metrics.compare_sources(stats, checks.market_load_gate(stats))
+
+
+def fact_value_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each market figure through its landings: its values and when each was the latest."""
+    return history.value_history(_facts(spark, base_dir))
+
+
+def audit_quoted_figures(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Whether the notes of each report-wide figure quote it."""
+    return review.quoted_figures(read_table(spark, base_dir, "global_facts"))
+
+
 def run_validation(spark: SparkSession, base_dir: str, out_dir: str) -> DataFrame:
     """Write the findings report and its issues as tables under ``out_dir`` (``report`` and
     ``issues``), replacing earlier output; the issues table is written even when empty. When

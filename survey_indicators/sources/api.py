@@ -62,11 +62,13 @@ def body_records(value: Column, keys: Column) -> Column:
                       F.try_element_at(F.filter(lists, lambda x: F.size(x) > 0), F.lit(1)))
 
 
-def page_records(pages: DataFrame) -> DataFrame:
-    """One row per record of the given pages: item_index (0-based) and the record as a variant."""
+def page_records(pages: DataFrame, *more: str) -> DataFrame:
+    """One row per record of the given pages: item_index (0-based) and the record as a variant.
+
+    ``more`` names columns of the pages to keep."""
     parsed = accept_repeated_keys(pages).select(
-        *PAGE_KEY, "fetched_at", F.try_parse_json("body").alias("_value"), F.json_object_keys("body").alias("_keys"))
-    return parsed.select(*PAGE_KEY, "fetched_at",
+        *PAGE_KEY, "fetched_at", *more, F.try_parse_json("body").alias("_value"), F.json_object_keys("body").alias("_keys"))
+    return parsed.select(*PAGE_KEY, "fetched_at", *more,
                          F.posexplode(body_records(F.col("_value"), F.col("_keys"))).alias("item_index", "record"))
 
 
