@@ -6,13 +6,14 @@ random bit drawn for that step and word decides whether it moves on. Two windows
 tell apart soon walk in step again, so edit distance becomes Hamming distance. Locality
 sensitive hashing samples positions of the walks; a window that agrees with an item on one
 sample is compared with it by exact edit distance. ``Index`` adds walks until edited copies of
-the items are found at the target recall.
+the items are found at the target recall. Items whose copies ``MOST_WALKS`` walks still miss are
+compared with every window instead.
 
 Before it walks, a window needs enough pairs of neighbouring words that some item holds. No
 window within reach of an item fails this, as one edit changes two of the item's pairs at most.
 
-Defined cases: a null or empty text holds no item; items under ``LEAST_WORDS`` words are too
-common to tell and are not searched; repeated documents are reported one by one; without
+Defined cases: a null or empty text holds no item; an item without words is in no text; items
+under ``LEAST_WORDS`` words allow no edit and are found by exact match; repeated documents are reported one by one; without
 documents or items the result is empty. Other columns are ignored.
 """
 
@@ -41,6 +42,9 @@ ITEMS_PER_PASS = 20_000
 PAIR_BITS = 22
 #: Items share windows up to this many times the length of the shortest of them.
 LIKE_LENGTH = 1.25
+# An odd factor and its inverse modulo 2 ** 64, for numbers of runs of words.
+_FACTOR = 0x9E3779B97F4A7C15
+_INVERSE = pow(_FACTOR, -1, 1 << 64)
 _HITS = "doc_id long, item_id long, edits int, first_word int"
 
 
@@ -67,9 +71,14 @@ class Index:
 
     def __init__(self, items: list[tuple[int, str]], seed: int = 11):
         texts = [(item, WordNumbers.WORD.findall((text or "").lower())) for item, text in items]
-        texts = [(item, words) for item, words in texts if len(words) >= LEAST_WORDS]
         self.number = {w: i + 1 for i, w in enumerate(dict.fromkeys(w for _, words in texts for w in words))}
         self.numbers = WordNumbers(_Numbers(self.number))
+        #: Short items by length, and of each length by words.
+        self.short: dict[int, dict[tuple[int, ...], list[int]]] = {}
+        for item, words in texts:
+            if 0 < len(words) < LEAST_WORDS:
+                self.short.setdefault(len(words), {}).setdefault(tuple(self.number[w] for w in words), []).append(item)
+        texts = [(item, words) for item, words in texts if len(words) >= LEAST_WORDS]
         self.ids = [item for item, _ in texts]
         self.items = [np.array([self.number[w] for w in words], np.int32) for _, words in texts]
         self.longest = max(map(len, self.items), default=0)
@@ -93,7 +102,9 @@ class Index:
                 windows = np.array([edited[r][:length] for r in rows])
                 row, item = self.lookup(windows.ravel(), np.arange(len(rows)) * length, length, len(self.walks) - 1)
                 found[rows[row[source[rows[row]] == item]]] = True
-        self.recall = float(found.mean()) if len(found) else 1.0
+        #: Items that are compared with every window, as the walks don't find all their edited copies.
+        self.missed = set(source[~found].tolist()) if len(found) and found.mean() < RECALL else set()
+        self.recall = 1.0 if self.missed or not len(found) else float(found.mean())
 
     @staticmethod
     def _pair(words: np.ndarray) -> np.ndarray:
@@ -144,9 +155,9 @@ class Index:
 
     def search(self, texts: list[bytes]) -> Iterator[tuple[int, int, int, int]]:
         """(text, item, edits, first word) of the best place of each item in each text."""
-        if not self.items:
+        if not self.items and not self.short:
             return
-        gap = 2 * self.longest
+        gap = 2 * max(self.longest, LEAST_WORDS)
         codes, starts, size = [], [], gap
         for text in texts:
             found = self.numbers(text)
@@ -154,13 +165,22 @@ class Index:
             starts.append(size)
             size += len(found) + gap
         words = np.concatenate([*codes, np.zeros(2 * gap, np.int32)])
-        begins, best = np.array(starts), {}
+        begins, best, exact = np.array(starts), {}, {}
         known = self.pairs[self._pair(words)] & (words[:-1] > 0) & (words[1:] > 0)
         known = np.concatenate([[0], np.cumsum(known, dtype=np.int32)])
         # Prefix sums that give every run of words a number, whatever its place.
-        power = np.cumprod(np.full(len(words), 0x9E3779B97F4A7C15, np.uint64))
-        back = np.cumprod(np.full(len(words), pow(0x9E3779B97F4A7C15, -1, 1 << 64), np.uint64))
+        power = np.cumprod(np.full(len(words), _FACTOR, np.uint64))
+        back = np.cumprod(np.full(len(words), _INVERSE, np.uint64))
         sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum((words + 1).astype(np.uint64) * power)])
+        for length, items in self.short.items():
+            weights = np.cumprod(np.full(length, _FACTOR, np.uint64)) * np.uint64(_INVERSE)
+            sought = [int(((np.array(item, np.uint64) + np.uint64(1)) * weights).sum()) for item in items]
+            for at in np.flatnonzero(np.isin((sums[length:] - sums[:-length]) * back[:len(sums) - length], np.array(sought, np.uint64))).tolist():
+                text = int(np.searchsorted(begins, at, "right")) - 1
+                for item in items.get(tuple(words[at:at + length].tolist()), ()):
+                    exact.setdefault((text, item), int(at - begins[text]))
+        for (text, item), first in exact.items():
+            yield text, item, 0, first
         for length, group in self.by_length.items():
             edits = int(EDITS * len(self.items[group[-1]]))
             windows = np.flatnonzero(known[length - 1:] - known[:1 - length] >= length - 1 - 2 * edits)
@@ -169,6 +189,7 @@ class Index:
             # Windows of equal words, as in texts that repeat themselves, walk once.
             _, once, same = np.unique((sums[windows + length] - sums[windows]) * back[windows], return_index=True, return_inverse=True)
             met = [self.lookup(words, windows[once], length, walk) for walk in range(len(self.walks))]
+            met += [(np.arange(len(once)), np.full(len(once), item)) for item in self.missed.intersection(group)]
             met = np.unique(np.hstack([np.vstack(m) for m in met]), axis=1)
             if not met.size:
                 continue

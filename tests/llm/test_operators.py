@@ -107,13 +107,29 @@ def test_leaks_match_brute_force(spark, words):
         parts = text.split()
         rows.append((i, " ".join(parts[:at] + (own if i % 3 else []) + parts[at:])))
     rows += [(90, None), (91, ""), (92, items[0]), (92, items[0])]
-    benchmark = spark.createDataFrame([*enumerate(items), (50, None), (51, "too short")], "item_id long, text string")
+    benchmark = spark.createDataFrame([*enumerate(items), (50, None), (51, "too short"), (52, "...")], "item_id long, text string")
     found = decontamination.contaminated(documents(spark, rows), benchmark).collect()
     assert {(r.doc_id, r.item_id) for r in found} == {(i, i % 12) for i in range(40) if i % 3} | {(92, 0)}
     clean = decontamination.without_contaminated(documents(spark, rows), benchmark)
     assert {r.doc_id for r in clean.collect()} == {i for i in range(40) if not i % 3} | {90, 91}
 
 
+def test_short_items_are_found_exactly(words):
+    items = [(1, "One two"), (2, "one"), (3, "one two three"), (4, "four"), (5, "one two"), (6, texts(words, 1, 30)[0])]
+    found = set(decontamination.Index(items).search([b"", b"zero one two, one", b"two three one x", b"Four", b"one two three"]))
+    assert found == {(1, 1, 0, 1), (1, 2, 0, 1), (1, 5, 0, 1), (2, 2, 0, 2), (3, 4, 0, 0), (4, 1, 0, 0), (4, 2, 0, 0), (4, 3, 0, 0), (4, 5, 0, 0)}
+    assert set(decontamination.Index(items[:2]).search([b"one two"])) == {(0, 1, 0, 0), (0, 2, 0, 0)}
+
+
+def test_items_that_the_walks_miss_are_compared_everywhere(words, monkeypatch):
+    monkeypatch.setattr(decontamination, "MOST_WALKS", 0)
+    items = texts(words, 3, 20, 7)
+    index = decontamination.Index(list(enumerate(items)))
+    changed = " ".join(["new", *items[1].split()[:9], "new", *items[1].split()[10:]])
+    assert index.missed == {0, 1, 2}
+    assert {(text, item) for text, item, *_ in index.search([changed.encode(), b"nothing", items[2].encode()])} == {(0, 1), (2, 2)}
+
+
 def test_probes_find_every_near_pair():
     rng = np.random.default_rng(2)
     sample = rng.integers(0, 1 << 63, 300).astype(np.uint64)
@@ -132,6 +148,28 @@ def test_groups_of_odd_documents(spark, words):
     assert simhash.near_groups(documents(spark, [])).count() == 0
 
 
+def test_groups_equal_brute_force_with_missing_ids(spark, words):
+    rng, rows = random.Random(12), []
+    for text in texts(words, 12, 150, 13):
+        # Made-up chains of small changes, so that some documents are linked only through others.
+        for _ in range(6):
+            own = text.split()
+            own[rng.randrange(len(own))] = rng.choice(words)
+            text = " ".join(own)
+            rows.append((rng.choice([None, len(rows), len(rows)]), text))
+    prints = [simhash.fingerprint(text.encode(), 3) & (1 << 64) - 1 for _, text in rows]
+    group = list(range(len(rows)))
+    for i, a in enumerate(prints):
+        for j, b in enumerate(prints[:i]):
+            if (a ^ b).bit_count() <= 3:
+                group = [group[j] if g == group[i] else g for g in group]
+    least = {g: min((rows[i][0] for i in range(len(rows)) if group[i] == g and rows[i][0] is not None), default=None) for g in set(group)}
+    assert len(least) < len(rows)
+    found = simhash.near_groups(documents(spark, rows)).collect()
+    assert sorted(((r.doc_id, r.fp & (1 << 64) - 1, r.component_id) for r in found), key=str) == sorted(
+        ((row[0], fp, least[g]) for row, fp, g in zip(rows, prints, group)), key=str)
+
+
 def test_one_row_of_each_group_stays(spark, words):
     one, two, three, four = texts(words, 4, 300, 5)
     rows = [(None, one), (None, two), (None, two), (5, three), (5, three), (4, three + " end"), (5, four), (8, one + " end"), (None, None)]
@@ -246,6 +284,16 @@ def test_pairs_of_terms_decide():
     assert score(0, 1) > 0.5 > max(score(0), score(1), score())
 
 
+def test_exactly_one_of_two_terms_decides():
+    # Made-up labels: neither term tells anything by itself, and the other terms tell nothing at all.
+    rng = np.random.default_rng(1)
+    lists = [np.flatnonzero(rng.random(40) < 0.5).astype("<i4") for _ in range(3000)]
+    labels = np.array([float((0 in x) != (1 in x)) for x in lists])
+    model = toxicity.fit(labels, lists)
+    right = np.mean([(model.score([model.terms[t] for t in x.tolist() if t in model.terms]) > 0.5) == y for x, y in zip(lists, labels)])
+    assert {0, 1} <= set(model.terms) and right > 0.98
+
+
 def test_pages_without_an_id_of_their_own_keep_their_records(spark, scratch):
     rows = [(None, "http://a", "one"), (None, "http://b", "two"), (7, "http://c", "one"), (7, "http://d", "three"), (7, "http://d", "three"), (3, None, "two")]
     spark.createDataFrame(rows, "page_id long, url string, html string").coalesce(1).write.parquet(f"{scratch}/pages.parquet")
