@@ -11,7 +11,8 @@ A sample of ``PLAN_SAMPLE`` fingerprints only steers the cost; every plan finds
 
 Defined cases: a text without words, or a null one, has fingerprint zero and is linked like
 any other; a shorter text than a shingle is one shingle; repeated rows share a fingerprint and
-a component; an empty table gives an empty result.
+a component; rows without a ``doc_id`` link others like any row, and a group of none but those has a
+null id; an empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -191,9 +192,14 @@ def near_links(distinct: DataFrame, distance: int = DISTANCE) -> DataFrame:
 def near_groups(documents: DataFrame, shingle: int = SHINGLE, distance: int = DISTANCE) -> DataFrame:
     """doc_id, fp and component_id (the least doc_id of the group) of every document."""
     prints = stored(fingerprints(documents, shingle), "fingerprints")
-    distinct = stored(prints.groupBy("fp").agg(F.min("doc_id").alias("node")), "distinct-fingerprints")
-    groups = connected_components(near_links(distinct.where("node IS NOT NULL"), distance))
-    named = distinct.join(groups, "node", "left").select("fp", F.coalesce("component", "node").alias("component_id"))
+    # Fingerprints are linked by themselves, as some may belong only to rows without a doc_id.
+    distinct = stored(prints.groupBy("fp").agg(F.min("doc_id").alias("least"), F.col("fp").alias("node")), "distinct-fingerprints")
+    groups = stored(connected_components(near_links(distinct, distance)), "fingerprint-groups")
+    grouped = distinct.join(groups, "node")
+    # A group's least doc_id may belong to any of its fingerprints; those without a link have their own.
+    least = grouped.groupBy("component").agg(F.min("least").alias("group_least"))
+    named = (distinct.join(groups.join(least, "component").select("node", F.lit(True).alias("grouped"), "group_least"), "node", "left")
+             .select("fp", F.when(F.col("grouped"), F.col("group_least")).otherwise(F.col("least")).alias("component_id")))
     return prints.join(named, "fp").select("doc_id", "fp", "component_id")
 
 
