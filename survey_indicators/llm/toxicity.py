@@ -6,7 +6,8 @@ weights say. ``train`` fits it in NumPy on ``TRAIN_DOCUMENTS`` labelled document
 ``score`` applies it to every whole text.
 
 Terms are lower-case words and the first ``STEM`` letters of longer words, hashed to ``2 **
-HASH_BITS`` numbers. Of these the model keeps the ones that depend on the label.
+HASH_BITS`` numbers. Of these the model keeps the ones that the label depends on, by themselves or
+together with another one: with labels that mean exactly one of two terms, neither tells anything alone.
 
 Defined cases: a null or empty text scores like one without any known term; rows without a
 label are not learned from; without both labels the share of toxic rows is everyone's score;
@@ -35,6 +36,9 @@ FACTORS = 8
 TOXIC_WEIGHT = 4
 #: A term is kept if at least so many documents hold it and its chi-squared value is so high.
 LEAST_DOCUMENTS, LEAST_CHI2, MOST_TERMS = 4, 12.0, 4096
+#: So many of the most frequent terms are also tried in pairs. A pair counts if the label's share in each
+#: of its four cells, of at least so many documents, departs this much (chi-squared) from a sum of two effects.
+PAIR_TERMS, LEAST_CELL, LEAST_INTERACTION = 1024, 10, 50.0
 REMEMBERED_WORDS = 500_000
 _TERM = re.compile(r"\w+")
 
@@ -83,6 +87,32 @@ def term_lists(documents: DataFrame) -> DataFrame:
     return documents.select(F.col("toxic").cast("int").alias("toxic"), "text").mapInArrow(run, "toxic int, terms binary")
 
 
+def interactions(labels: np.ndarray, lists: list[np.ndarray], terms: np.ndarray) -> np.ndarray:
+    """For each of ``terms``, how strongly its effect on the label depends on another one of them."""
+    number = np.full(1 << HASH_BITS, -1)
+    number[terms] = np.arange(len(terms))
+    both, toxic_both = np.zeros((2, len(terms), len(terms)))
+    for at in range(0, len(lists), 2048):
+        part = lists[at:at + 2048]
+        held = np.zeros((len(part), len(terms)), np.float32)
+        for row, found in zip(held, part):
+            own = number[found]
+            row[own[own >= 0]] = 1
+        both += held.T @ held
+        toxic_both += held.T @ (held * labels[at:at + 2048, None].astype(np.float32))
+
+    def cells(pairs: np.ndarray, whole: float) -> np.ndarray:
+        """Documents with both terms, only one, only the other, and neither."""
+        one = np.diag(pairs)
+        return np.stack([pairs, one[:, None] - pairs, one - pairs, whole - one[:, None] - one + pairs])
+
+    n, toxic = cells(both, len(labels)), cells(toxic_both, labels.sum())
+    sizes, share = np.maximum(n, 1), labels.mean()
+    first, second, third, fourth = toxic / sizes
+    strength = (first - second - third + fourth) ** 2 / (share * (1 - share) * (1 / sizes).sum(0))
+    return np.where(n.min(0) >= LEAST_CELL, strength, 0).max(1, initial=0)
+
+
 def fit(labels: np.ndarray, lists: list[np.ndarray], steps: int = 1500, seed: int = 5) -> Model:
     """Fit by AdaGrad on the logistic loss, in batches of 256."""
     n, toxic = len(labels), float(labels.sum())
@@ -96,6 +126,10 @@ def fit(labels: np.ndarray, lists: list[np.ndarray], steps: int = 1500, seed: in
     with np.errstate(divide="ignore", invalid="ignore"):
         chi2 = np.nan_to_num(miss ** 2 * n / (every * (n - every.astype(float)) * toxic * (n - toxic)))
     chi2[every < LEAST_DOCUMENTS] = 0
+    frequent = np.argsort(-every, kind="stable")[:PAIR_TERMS]
+    frequent = frequent[every[frequent] >= LEAST_DOCUMENTS]
+    strength = interactions(labels, lists, frequent)
+    chi2[frequent] = np.maximum(chi2[frequent], np.where(strength >= LEAST_INTERACTION, strength, 0))
     kept = np.argsort(-chi2, kind="stable")[:MOST_TERMS]
     kept = kept[chi2[kept] >= LEAST_CHI2]
     number = np.full(1 << HASH_BITS, -1)
