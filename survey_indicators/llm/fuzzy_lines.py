@@ -1,13 +1,13 @@
 """Removes lines that nearly repeat a line seen elsewhere.
 
 Every different line gets ``HASHES`` MinHash values over all its character shingles. ``ROWS`` of them
-make a band; two lines with a Jaccard similarity of 0.8 share one in 98 of 100 cases. Lines that share
-a band are candidates, candidates are compared on all their shingles, and similar lines are joined to
-components, of which the first line (by ``doc_id``, row and place in the text) stays.
+make a band; of pairs with a Jaccard similarity of just 0.8, one in 38,000 shares none, of more similar
+ones fewer. All lines that share a band are compared on all their shingles, except those that are joined
+already through others, and similar lines make components, of which the first line (by ``doc_id``, row
+and place in the text) stays.
 
-Many alike lines don't make all pairs: within a band, the least line that is in no star yet becomes the
-hub of one, and is a candidate for each line whose MinHash values mostly equal its own. A band of more
-than ``PIECE`` lines is cut into pieces, whose hubs then meet in the same way.
+Many alike lines are soon joined and then need no comparison with each other. A band of more than
+``PIECE`` lines is cut into pieces that meet two by two, so no link between pieces is lost.
 
 Defined cases: a null text has no lines; lines of white space always stay; a line shorter than a
 shingle is one shingle; case and outer white space don't count; rows are told apart by a key of their
@@ -18,6 +18,8 @@ comes after all others; an empty table gives an empty result. Other columns are
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -29,9 +31,8 @@ from survey_indicators.llm.components import connected_components
 
 SHINGLE = 9
 SIMILARITY = 0.8
-HASHES, ROWS = 32, 4
-#: Share of equal MinHash values from which a line is a candidate; one in 300 similar pairs has fewer.
-LIKELY = 0.6
+HASHES, ROWS = 80, 4
+#: Most lines of one group that are compared within one part.
 PIECE = 2048
 _WHITE = " \t\r\f\v"
 _ODD = np.random.default_rng(9).integers(0, 1 << 31, HASHES, np.uint32) * np.uint32(2) + np.uint32(1)
@@ -68,102 +69,74 @@ def sketches(lines: list[str]) -> np.ndarray:
     return np.column_stack([np.minimum.reduceat(short * odd, ends.ravel())[::2] for odd in _ODD])
 
 
-def with_sketches(lines: DataFrame) -> DataFrame:
-    """``lines`` (node, line) with their MinHash values, four bytes each."""
+def bands_of(lines: DataFrame) -> DataFrame:
+    """(node, band) for each band of each of the ``lines`` (node, line)."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "line", 1 << 19):
-            found = sketches(batch.column("line").to_pylist())
-            yield batch.append_column("sketch", pa.array([row.tobytes() for row in found], pa.binary()))
-
-    return lines.mapInArrow(run, "node long, line string, sketch binary")
-
-
-def stars(nodes: np.ndarray, values: np.ndarray) -> Iterator[tuple[np.ndarray, int]]:
-    """Hubs with the lines (ascending ``nodes``) that are like them; every line is in a star."""
-    free = np.ones(len(nodes), bool)
-    while free.any():
-        hub = int(free.argmax())
-        near = (values == values[hub]).mean(1) >= LIKELY
-        free &= ~near
-        yield nodes[near], int(nodes[hub])
-
-
-def candidate_links(lines: DataFrame) -> DataFrame:
-    """Different pairs (a, b) of lines that share a band and are likely similar; ``lines`` has node, sketch."""
-    bands = F.array(*(F.xxhash64(F.lit(i), F.substring("sketch", 4 * ROWS * i + 1, 4 * ROWS)) for i in range(HASHES // ROWS)))
-    members = lines.select("node", F.explode(bands).alias("band")).repartition("band")
-    links = []
-    while True:
-        sizes = members.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
-        pieces = F.ceil(F.col("n") / PIECE)
-        piece = F.xxhash64("band", F.pmod(F.xxhash64("node"), pieces))
-        met = (members.join(sizes, "band").select("node", "band", piece.alias("piece"), (pieces > 1).alias("cut"))
-               .join(lines.select("node", "sketch"), "node").repartition("piece").sortWithinPartitions("piece", "node"))
-        found = stored(met.select("piece", "node", "band", "cut", "sketch").mapInArrow(_meet, "a long, b long, band long, cut boolean"), "line-stars")
-        links.append(found.where("a != b").select("a", "b"))
-        # The hubs of a band's pieces haven't met yet.
-        members = found.where("cut and a = b").select(F.col("a").alias("node"), "band")
-        if members.isEmpty():
-            break
-    every = links[0]
-    for more in links[1:]:
-        every = every.unionByName(more)
-    return every.distinct()
-
-
-def _meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The stars of each piece; a hub is linked to itself too."""
-    held: list[pa.RecordBatch] = []
-
-    def links(rows: pa.Table) -> Iterator[pa.RecordBatch]:
-        piece, node, band = (rows[name].to_numpy() for name in ("piece", "node", "band"))
-        cut, values = rows["cut"].to_numpy(), np.frombuffer(b"".join(rows["sketch"].to_pylist()), np.uint32).reshape(-1, HASHES)
-        starts = np.flatnonzero(np.diff(piece, prepend=piece[0] - 1)) if len(piece) else []
-        a, b, at = [], [], []
-        for first, last in zip(starts, [*starts[1:], len(piece)]):
-            for near, hub in stars(node[first:last], values[first:last]):
-                a.append(near)
-                b.append(np.full(len(near), hub))
-                at.append(np.full(len(near), first))
-        if a:
-            at = np.concatenate(at)
-            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(a)), pa.array(np.concatenate(b)), pa.array(band[at]), pa.array(cut[at])],
-                                             names=["a", "b", "band", "cut"])
-
-    for batch in batches:
-        last = batch.column("piece")[batch.num_rows - 1].as_py()
-        whole = int(np.searchsorted(batch.column("piece").to_numpy(), last))
-        if whole or held and held[-1].column("piece")[0].as_py() != last:
-            yield from links(pa.Table.from_batches([*held, batch.slice(0, whole)]))
-            held, batch = [], batch.slice(whole)
-        held.append(batch)
-    if held:
-        yield from links(pa.Table.from_batches(held))
-
-
-def similar(pairs: DataFrame, lines: DataFrame) -> DataFrame:
-    """The ``pairs`` (a, b) whose ``lines`` (node, line) have a Jaccard similarity of ``SIMILARITY``."""
-    both = (pairs.join(lines.select(F.col("node").alias("a"), F.col("line").alias("line_a")), "a")
-            .join(lines.select(F.col("node").alias("b"), F.col("line").alias("line_b")), "b"))
+            values = sketches(batch.column("line").to_pylist()).astype(np.uint64).reshape(batch.num_rows, -1, ROWS)
+            bands = np.broadcast_to(np.arange(values.shape[1], dtype=np.uint64), values.shape[:2])
+            for at in range(ROWS):
+                bands = (bands ^ bands >> np.uint64(29)) * np.uint64(0xBF58476D1CE4E5B9) + values[:, :, at]
+            node = np.repeat(batch.column("node").to_numpy(), values.shape[1])
+            yield pa.RecordBatch.from_arrays([pa.array(node), pa.array(bands.ravel().view(np.int64))], names=["node", "band"])
+
+    return lines.mapInArrow(run, "node long not null, band long not null")
+
+
+def candidate_groups(lines: DataFrame) -> DataFrame:
+    """(part, node) of the different ``lines`` (node, line) that share a band with another.
+
+    Bands with the same lines make one group. A group of more than ``PIECE`` lines is cut into pieces,
+    and each two pieces make a part, so that any two lines of a group meet in one.
+    """
+    members = bands_of(lines).repartition("band")
+    sizes = members.groupBy("band").agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("node")).alias("group")).where("n > 1")
+    met = members.join(sizes, "band").select("group", "n", "node").distinct()
+    pieces = F.ceil(F.col("n") / PIECE).cast("int")
+    own = F.pmod(F.xxhash64("node", F.lit(1)), pieces).cast("int")
+    other = F.explode(F.when(pieces == 1, F.array(F.lit(0))).otherwise(F.sequence(F.lit(0), pieces - 1)))
+    return (met.select("group", "n", "node", own.alias("own"), other.alias("other"))
+            .select(F.xxhash64("group", "n", F.least("own", "other"), F.greatest("own", "other")).alias("part"), "node"))
+
+
+def links_among(lines: list[str]) -> Iterator[tuple[int, int]]:
+    """Places of similar ``lines``: enough pairs to join all that similar pairs join."""
+    sets = [{line[at:at + SHINGLE] for at in range(max(1, len(line) - SHINGLE + 1))} for line in lines]
+    group = list(range(len(lines)))
+    for j, own in enumerate(sets):
+        for i in range(j):
+            # Lines that are joined already need no comparison.
+            if group[i] != group[j] and min(len(own), len(sets[i])) >= SIMILARITY * max(len(own), len(sets[i])) - 1e-9:
+                common = len(own & sets[i])
+                if common >= SIMILARITY * (len(own) + len(sets[i]) - common) - 1e-9:
+                    old, new = group[j], group[i]
+                    group[:j + 1] = [new if x == old else x for x in group[:j + 1]]
+                    yield i, j
+
+
+def similar_links(lines: DataFrame) -> DataFrame:
+    """Pairs (a, b) of similar ``lines`` (node, line) that join all lines which similar pairs join."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in (part for whole in slices(batches, "line_a", 1 << 19) for part in slices(iter([whole]), "line_b", 1 << 19)):
-            sets = []
-            for name in ("line_a", "line_b"):
-                runs, ends = shingle_hashes(batch.column(name).to_pylist())
-                sets.append([np.unique(runs[first:last]) for first, last in ends])
-            common = np.array([len(np.intersect1d(x, y, assume_unique=True)) for x, y in zip(*sets)])
-            sizes = np.array([len(x) + len(y) for x, y in zip(*sets)])
-            yield batch.select(["a", "b"]).filter(pa.array(common * (1 + SIMILARITY) >= SIMILARITY * sizes - 1e-9))
+        rows = ((part, node, line) for batch in batches for part, node, line in zip(*(c.to_pylist() for c in batch.columns)))
+        found: list[tuple[int, int]] = []
+        for _, part in groupby(rows, itemgetter(0)):
+            _, nodes, texts = zip(*part)
+            found += [(nodes[i], nodes[j]) for i, j in links_among(list(texts))]
+            if len(found) > 10_000:
+                yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in zip(*found)], names=["a", "b"])
+                found = []
+        if found:
+            yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in zip(*found)], names=["a", "b"])
 
-    return both.select("a", "b", "line_a", "line_b").mapInArrow(run, "a long, b long")
+    met = candidate_groups(lines).join(lines, "node").select("part", "node", "line")
+    return met.repartition("part").sortWithinPartitions("part", "node").mapInArrow(run, "a long, b long")
 
 
 def line_groups(lines: DataFrame) -> DataFrame:
     """(node, component) of the different ``lines`` (node, line) that are similar to another."""
-    lines = stored(with_sketches(lines), "line-sketches")
-    return connected_components(similar(candidate_links(lines), lines))
+    return connected_components(similar_links(lines))
 
 
 def repeated_lines(documents: DataFrame) -> DataFrame:

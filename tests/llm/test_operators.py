@@ -211,10 +211,25 @@ def test_similar_lines_equal_brute_force(spark, words):
     df = spark.createDataFrame(list(enumerate(lines)), "node long, line string").repartition(4)
     found = {r.node: r.component for r in fuzzy_lines.line_groups(df).collect()}
     joined = sum(found.get(i, -1) == found.get(j, -2) for i, j in similar)
-    assert len(similar) > 100 and joined >= 0.95 * len(similar)
+    assert len(similar) > 100 and joined == len(similar)
     assert set(found) <= {i for pair in similar for i in pair}
 
 
+def test_no_similar_pair_is_lost_to_a_third_line(spark, words):
+    # Made-up lines in threes: the second and third differ from the first in ever more words.
+    rng, lines = random.Random(5), []
+    for _ in range(400):
+        first = rng.choices(words, k=60)
+        second = [*first[:26], *rng.choices(words, k=6), *first[32:]]
+        lines += [" ".join(x) for x in (first, second, [*second[:40], *rng.choices(words, k=5), *second[45:]])]
+    sets = [{line[i:i + 9] for i in range(len(line) - 8)} for line in lines]
+    similar = [(i, j) for k in range(0, len(lines), 3) for i, j in ((k, k + 1), (k, k + 2), (k + 1, k + 2))
+               if len(sets[i] & sets[j]) >= 0.8 * len(sets[i] | sets[j])]
+    df = spark.createDataFrame(list(enumerate(lines)), "node long, line string").repartition(4)
+    found = {r.node: r.component for r in fuzzy_lines.line_groups(df).collect()}
+    assert len(similar) > 400 and all(found[i] == found[j] for i, j in similar)
+
+
 def test_large_bands_are_cut_and_joined_again(spark, words, monkeypatch):
     line = texts(words, 1, 60, 3)[0]
     df = spark.createDataFrame([(i, f"{line} {i}") for i in range(300)], "node long, line string").repartition(3)
