@@ -18,6 +18,8 @@ from ..functions.text import normalize_text
 # and the height in points of the buckets that group words into lines.
 BAND_BOUNDS = (480.0, 960.0)
 LINE_HEIGHT = 5.0
+# Words that one task tells apart; more words make more tasks, not larger ones.
+TASK_WORDS = 500_000
 PAGE_KEY = ["doc_id", "page_number"]
 WORD_KEY = ["doc_id", "page_number", "word_seq"]
 
@@ -34,8 +36,13 @@ def line_of(top: Column, line_height: float = LINE_HEIGHT) -> Column:
 
 
 def distinct_words(words: DataFrame) -> DataFrame:
-    """One row per ``(doc_id, page_number, word_seq)``; repeated deliveries are copies."""
-    return words.dropDuplicates(WORD_KEY)
+    """One row per ``(doc_id, page_number, word_seq)``; repeated deliveries are copies.
+
+    Words are shuffled before any are gathered, so a task holds about ``TASK_WORDS`` of them
+    however large the table and its files are.
+    """
+    tasks = words.count() // TASK_WORDS + 1
+    return words.repartition(tasks, *WORD_KEY).dropDuplicates(WORD_KEY)
 
 
 def assign_band(words: DataFrame, bounds: tuple[float, float] = BAND_BOUNDS) -> DataFrame:
