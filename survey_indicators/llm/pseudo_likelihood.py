@@ -42,7 +42,7 @@ SIDE = 2
 ROUNDS = 2
 RATE = 0.05
 #: Places per step of training, and per pass of scoring.
-STEP, BATCH = 512, 4096
+STEP, BATCH = 512, 1024
 #: Logits are held within this bound, so that no exponential overflows.
 LARGEST = 80
 #: Tasks that average the parameters of all others.
@@ -94,7 +94,8 @@ class Network:
         of_member += hidden @ self.members
         parts = []
         for logits in (of_class, of_member):
-            np.clip(logits, -LARGEST, LARGEST, out=logits)
+            np.minimum(logits, LARGEST, out=logits)
+            np.maximum(logits, -LARGEST, out=logits)
             powers = np.exp(logits)
             parts += (logits, powers, powers @ np.ones(powers.shape[1], np.float32))
         return hidden, *parts
@@ -118,21 +119,27 @@ class Network:
             self._step(seen, name, slice(None), slope)
         # Only the rows that these places use have a slope.
         self._step(seen, "member_bias", *_sums(own_class, wrong_member))
-        self._step(seen, "near", *_sums(near, np.tile(back, (len(SHIFTS), 1))))
+        self._step(seen, "near", *_sums(near, back))
 
     def _step(self, seen: "Network", name: str, rows: slice | np.ndarray, slope: np.ndarray) -> None:
         value, squares = (getattr(x, name).reshape(-1, slope.shape[-1]) if slope.ndim > 1 else getattr(x, name) for x in (self, seen))
-        total = squares[rows] + slope ** 2
+        total = slope * slope
+        total += squares[rows]
         squares[rows] = total
-        value[rows] -= RATE * slope / np.sqrt(total + 1e-6)
+        total += 1e-6
+        np.sqrt(total, out=total)
+        slope *= RATE
+        slope /= total
+        value[rows] -= slope
 
 
 def _sums(rows: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The different ``rows``, and the sum of the ``values`` of each."""
-    order = np.argsort(rows, kind="stable")
-    rows = rows[order]
-    first = np.flatnonzero(np.diff(rows, prepend=-1))
-    return rows[first], np.add.reduceat(values[order], first, axis=0)
+    """The different ``rows``, and the sum of the ``values`` of each; ``values`` start anew when they end before ``rows``."""
+    # Numbers of two bytes are sorted by radix.
+    order = np.argsort(rows.astype(np.uint16) if rows.max() < 1 << 16 else rows, kind="stable")
+    rows = rows.take(order)
+    first = np.concatenate([[0], np.flatnonzero(rows[1:] != rows[:-1]) + 1])
+    return rows.take(first), np.add.reduceat(values.take(order % len(values), 0), first, axis=0)
 
 
 SHIFTS = [s for s in range(-SIDE, SIDE + 1) if s]
@@ -162,13 +169,48 @@ def word_counts(documents: DataFrame) -> DataFrame:
     return documents.select("text").mapInArrow(run, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def _padded(texts: list[bytes], numbers: WordNumbers) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """All texts in one array with symbol 0 around each, the places of words, and their counts."""
-    found = [numbers(text) for text in texts]
-    gap = np.zeros(SIDE, np.int32)
-    symbols = np.concatenate([gap, *(x for words in found for x in (words, gap))])
-    lengths = np.array([len(words) for words in found])
-    return symbols, np.flatnonzero(symbols), lengths
+def in_symbols(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """row, doc_id, the ``symbols`` of all words (four bytes each) and the rare words of each text.
+
+    Texts are taken apart once; learning and scoring read the symbols.
+    """
+    shared = documents.sparkSession.sparkContext.broadcast(vocabulary)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        vocabulary, rows = shared.value, TaskContext.get().partitionId() << 33
+        # Words are numbered as they come, and rare ones keep their number beside their symbol.
+        known, symbol_of = {}, []
+
+        def number(word: str) -> int:
+            if word not in known:
+                known[word] = len(known)
+                symbol_of.append(vocabulary(word))
+            return known[word]
+
+        numbers = WordNumbers(number)
+        for batch in slices(batches, "text"):
+            found = [numbers(text) for text in as_bytes(batch.column("text"))]
+            own, lengths = np.concatenate(found), np.array([len(words) for words in found])
+            symbols = np.array(symbol_of, np.int32)[own] if len(own) else own
+            rare = np.flatnonzero(symbols <= ENDINGS)
+            pairs, times = np.unique(np.repeat(np.arange(len(lengths)), lengths)[rare] * max(1, len(known)) + own[rare], return_counts=True)
+            text, word = np.divmod(pairs, max(1, len(known)))
+            words = pa.StructArray.from_arrays([pa.array(list(known), pa.string()).take(pa.array(word)), pa.array(times, pa.int64())], names=["word", "times"])
+            starts = pa.array(np.searchsorted(text, np.arange(len(lengths) + 1)), pa.int32())
+            each = pa.array([x.tobytes() for x in np.split(symbols, np.cumsum(lengths)[:-1])], pa.binary())
+            yield pa.RecordBatch.from_arrays([pa.array(rows + np.arange(len(lengths))), batch.column("doc_id"), each, pa.ListArray.from_arrays(starts, words)],
+                                             names=["row", "doc_id", "symbols", "rare"])
+            rows += len(lengths)
+
+    kind = "row long, doc_id long, symbols binary, rare array<struct<word string, times long>>"
+    return stored(documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(run, kind), "word-symbols")
+
+
+def _padded(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The symbols of all texts in one array with symbol 0 around each, the places of words, and their counts."""
+    found, gap = [x.as_py() for x in texts], bytes(4 * SIDE)
+    symbols = np.frombuffer(gap + b"".join(x + gap for x in found), np.int32)
+    return symbols, np.flatnonzero(symbols), np.array([len(x) // 4 for x in found])
 
 
 def vocabulary_of(counts: DataFrame) -> Vocabulary:
@@ -193,20 +235,23 @@ def _of_turn(lengths: np.ndarray, turn: int, rounds: int) -> np.ndarray:
 
 def train(documents: DataFrame, rounds: int = ROUNDS) -> tuple[Vocabulary, Network, DataFrame]:
     """The model's vocabulary and network, and the counts (word, n) of all words."""
-    spark = documents.sparkSession
     counts = stored(word_counts(documents), "word-counts")
     vocabulary = vocabulary_of(counts)
-    network = Network(vocabulary.classes)
+    return vocabulary, fitted(in_symbols(documents, vocabulary), vocabulary, rounds), counts
+
+
+def fitted(texts: DataFrame, vocabulary: Vocabulary, rounds: int = ROUNDS) -> Network:
+    """The network that has learned all words of ``texts`` (symbols)."""
+    spark, classes = texts.sparkSession, vocabulary.classes
+    network = Network(classes)
     for turn in range(rounds):
-        shared = spark.sparkContext.broadcast((vocabulary, network.all))
+        shared = spark.sparkContext.broadcast(network.all)
 
         def learn(batches: Iterator[pa.RecordBatch], shared=shared, turn=turn) -> Iterator[pa.RecordBatch]:
-            vocabulary, parameters = shared.value
-            numbers, own = WordNumbers(vocabulary), Network(vocabulary.classes, parameters.copy())
-            seen, n = Network(vocabulary.classes, np.zeros_like(parameters)), 0
+            own, seen, n = Network(classes, shared.value.copy()), Network(classes, np.zeros_like(shared.value)), 0
             random = np.random.default_rng([turn, TaskContext.get().partitionId()])
-            for batch in slices(batches, "text"):
-                symbols, places, lengths = _padded(as_bytes(batch.column("text")), numbers)
+            for batch in slices(batches, "symbols"):
+                symbols, places, lengths = _padded(batch.column("symbols"))
                 places = random.permutation(places[_of_turn(lengths, turn, rounds)])
                 for at in range(0, len(places), STEP):
                     own.learn(symbols, places[at:at + STEP], seen)
@@ -223,60 +268,48 @@ def train(documents: DataFrame, rounds: int = ROUNDS) -> tuple[Vocabulary, Netwo
                 yield pa.RecordBatch.from_arrays([pa.array([n], pa.int64()), pa.array([(total / n).astype(np.float32).tobytes()], pa.binary())], names=["n", "parameters"])
 
         kind = "n long, parameters binary"
-        merged = documents.select("text").mapInArrow(learn, kind).repartition(MERGERS).mapInArrow(merge, kind).toArrow()
+        merged = texts.select("symbols").mapInArrow(learn, kind).repartition(MERGERS).mapInArrow(merge, kind).toArrow()
         last = list(merge(iter(merged.to_batches())))
         if last:
-            network = Network(vocabulary.classes, np.frombuffer(last[0].column("parameters")[0].as_py(), np.float32).copy())
-    return vocabulary, network, counts
+            network = Network(classes, np.frombuffer(last[0].column("parameters")[0].as_py(), np.float32).copy())
+    return network
 
 
 def score(documents: DataFrame, vocabulary: Vocabulary, network: Network, counts: DataFrame) -> DataFrame:
     """doc_id, n_words, log_likelihood and mean_log_likelihood of every whole text."""
-    shared = documents.sparkSession.sparkContext.broadcast((vocabulary, network.all))
+    return score_symbols(in_symbols(documents, vocabulary), vocabulary, network, counts)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary, parameters = shared.value
-        network, rows = Network(vocabulary.classes, parameters), TaskContext.get().partitionId() << 33
-        # Words are numbered as they come, and rare ones keep their number beside their symbol.
-        known, symbol_of = {"": 0}, [0]
 
-        def number(word: str) -> int:
-            if word not in known:
-                known[word] = len(known)
-                symbol_of.append(vocabulary(word))
-            return known[word]
+def score_symbols(texts: DataFrame, vocabulary: Vocabulary, network: Network, counts: DataFrame) -> DataFrame:
+    """The same for texts that are symbols already."""
+    shared, classes = texts.sparkSession.sparkContext.broadcast((network.all, vocabulary.rare)), vocabulary.classes
 
-        numbers, log_rare = WordNumbers(number), np.log(np.maximum(vocabulary.rare, 1))
-        for batch in slices(batches, "text"):
-            own, places, lengths = _padded(as_bytes(batch.column("text")), numbers)
-            symbols = np.array(symbol_of, np.int32)[own]
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parameters, rare_places = shared.value
+        network, log_rare = Network(classes, parameters), np.log(np.maximum(rare_places, 1))
+        for batch in slices(batches, "symbols"):
+            symbols, places, lengths = _padded(batch.column("symbols"))
             each = [network.log_likelihood(symbols, places[at:at + BATCH]) for at in range(0, len(places), BATCH)]
             each = np.concatenate(each or [np.zeros(0)]).astype(float)
             rare = np.flatnonzero(symbols[places] <= ENDINGS)
             each[rare] -= log_rare[symbols[places[rare]]]
             upto, ends = np.concatenate([[0.0], np.cumsum(each)]), np.cumsum(lengths)
-            text = np.repeat(np.arange(len(lengths)), lengths)[rare]
-            pairs, times = np.unique(text * len(known) + own[places[rare]], return_counts=True)
-            text, word = np.divmod(pairs, len(known))
-            words = pa.StructArray.from_arrays([pa.array(list(known), pa.string()).take(pa.array(word)), pa.array(times, pa.int64())], names=["word", "times"])
-            starts = pa.array(np.searchsorted(text, np.arange(len(lengths) + 1)), pa.int32())
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(rows + np.arange(len(lengths))), batch.column("doc_id"), pa.array(lengths, pa.int64()),
-                 pa.array(upto[ends] - upto[ends - lengths]), pa.ListArray.from_arrays(starts, words)],
-                names=["row", "doc_id", "n_words", "log_likelihood", "rare"])
-            rows += len(lengths)
+            yield pa.RecordBatch.from_arrays([batch.column("row"), batch.column("doc_id"), pa.array(lengths, pa.int64()), pa.array(upto[ends] - upto[ends - lengths])],
+                                             names=["row", "doc_id", "n_words", "log_likelihood"])
 
-    kind = "row long, doc_id long, n_words long, log_likelihood double, rare array<struct<word string, times long>>"
-    scored = stored(documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(run, kind), "likelihoods")
+    scored = texts.select("row", "doc_id", "symbols").mapInArrow(run, "row long, doc_id long, n_words long, log_likelihood double")
     # A rare word's share of its group is its count by the group's; the logarithm of a single one is 0.
-    shares = (scored.select("row", F.inline("rare")).join(counts.where("n > 1"), "word")
+    shares = (texts.select("row", F.inline("rare")).join(counts.where("n > 1"), "word")
               .groupBy("row").agg(F.sum(F.col("times") * F.log("n")).alias("shares")))
     whole = F.col("log_likelihood") + F.coalesce("shares", F.lit(0.0))
-    return (scored.drop("rare").join(shares, "row", "left").select("doc_id", "n_words", whole.alias("log_likelihood"))
+    return (scored.join(shares, "row", "left").select("doc_id", "n_words", whole.alias("log_likelihood"))
             .withColumn("mean_log_likelihood", F.when(F.col("n_words") > 0, F.col("log_likelihood") / F.col("n_words"))))
 
 
 def likelihood_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     """Score all ``documents`` with a model trained on them."""
     documents = read_table(spark, base_dir, "documents")
-    return score(documents, *train(documents))
+    counts = stored(word_counts(documents), "word-counts")
+    vocabulary = vocabulary_of(counts)
+    texts = in_symbols(documents, vocabulary)
+    return score_symbols(texts, vocabulary, fitted(texts, vocabulary), counts)

@@ -270,6 +270,13 @@ def test_rare_words_score_by_their_own_counts(spark):
     assert len(got) == 5 and dict(got)[1] == pytest.approx(dict(got)[2] + np.log(3)) and dict(got)[3] == pytest.approx(dict(got)[2])
 
 
+def test_words_are_numbered_once_for_learning_and_scoring(spark, monkeypatch):
+    df, calls, number = documents(spark, [(1, "some words"), (2, None), (3, "")]), [], pseudo_likelihood.in_symbols
+    monkeypatch.setattr(pseudo_likelihood, "in_symbols", lambda *given: calls.append(1) or number(*given))
+    monkeypatch.setattr(pseudo_likelihood, "read_table", lambda *_: df)
+    assert {r.doc_id: r.n_words for r in pseudo_likelihood.likelihood_scores(spark, "").collect()} == {1: 2, 2: 0, 3: 0} and len(calls) == 1
+
+
 def test_vocabulary_grows_and_every_word_is_learned_once(spark):
     sizes = [len(pseudo_likelihood.vocabulary_of(spark.range(n).selectExpr("string(id) AS word", "id AS n")).symbols) for n in (0, 10, 10_000, 90_000)]
     assert sizes == [0, 10, 800, 2400]
