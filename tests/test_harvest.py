@@ -70,9 +70,9 @@ def test_later_loads_leave_the_history_as_it_was(spark, data_root, scratch):
     whole = loading.source_load_history(spark, base).orderBy("load_time").collect()
     middle = whole[len(whole) // 2].load_time.replace(tzinfo=dt.timezone.utc)
     part = loading.source_load_history(spark, base, scratch, until=middle).collect()
-    files = {f: os.path.getmtime(os.path.join(d, f)) for d, _, names in os.walk(scratch) for f in names}
+    files = {os.path.join(d, f): os.path.getmtime(os.path.join(d, f)) for d, _, names in os.walk(scratch) for f in names}
     assert 0 < len(part) < len(whole)
     for _ in range(2):
         assert sorted(loading.source_load_history(spark, base, scratch).collect()) == sorted(whole)
-    after = {f: os.path.getmtime(os.path.join(d, f)) for d, _, names in os.walk(scratch) for f in names}
+    after = {os.path.join(d, f): os.path.getmtime(os.path.join(d, f)) for d, _, names in os.walk(scratch) for f in names}
     assert files.items() <= after.items()
