@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from array import array
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -14,6 +15,7 @@ from survey_indicators.session import work_dir
 #: White space that separates words: space, tab, line feed, vertical tab, form feed, return.
 #: ``bytes.split()`` splits at exactly these, which keeps Python and SQL word counts equal.
 WORD = r"[^\x20\x09-\x0D]+"
+WHITE = r"[\x20\x09-\x0D]+"
 
 
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -72,11 +74,15 @@ class WordNumbers:
     def __init__(self, number: Callable[[str], int]):
         self.number, self.known = number, {}
 
+    @classmethod
+    def words(cls, piece: bytes) -> list[str]:
+        """The lower-case words of a piece; one of plain letters and digits alone is a word itself."""
+        return [piece.lower().decode()] if piece.isalnum() else cls.WORD.findall(piece.decode("utf-8", "replace").lower())
+
     def __call__(self, text: bytes) -> np.ndarray:
         pieces, known = text.split(), self.known
         if len(known) > self.REMEMBERED:
             known.clear()
         for piece in set(pieces).difference(known):
-            words = self.WORD.findall(piece.decode("utf-8", "replace").lower())
-            known[piece] = np.array([self.number(w) for w in words], np.int32).tobytes()
+            known[piece] = array("i", map(self.number, self.words(piece))).tobytes()
         return np.frombuffer(b"".join(map(known.__getitem__, pieces)), np.int32)

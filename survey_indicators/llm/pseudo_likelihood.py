@@ -1,8 +1,8 @@
 """Scores documents by how well a masked word model predicts each word from both sides.
 
 The model is a small window network: the ``SIDE`` words before and after a place, each with an
-embedding of its own for that distance, give a hidden vector, and from it come a distribution
-over classes of words and one over the members of a class. A document's pseudo-log-likelihood
+embedding of its own for that distance, give a hidden vector, and from it come the distributions
+of the turns that lead down a tree to the word. A document's pseudo-log-likelihood
 is the sum of the log-probabilities of all its words, each given its neighbours.
 
 The vocabulary comes from counts of all words of the corpus and grows with the square root of
@@ -11,8 +11,8 @@ predicts a word beyond it as one of ``ENDINGS`` groups by its ending; the word's
 its group comes from a join with the counts, so every word has a probability of its own.
 
 Training covers every word of every document: each task learns to predict the words of its
-texts in random order, a part of them in each of ``ROUNDS`` rounds, and after each round the
-tasks' parameters are averaged.
+texts, in runs of ``RUN`` in random order, a part of them in each of ``ROUNDS`` rounds, and
+after each round the tasks' parameters are averaged.
 
 Defined cases: a null or empty text has no words, log-likelihood 0 and no mean; repeated rows
 are scored one by one; a word that the corpus lacks counts as seen once; an empty table gives
@@ -24,6 +24,7 @@ from __future__ import annotations
 import zlib
 from collections import Counter
 from collections.abc import Iterator
+from itertools import count
 from math import ceil, sqrt
 
 import numpy as np
@@ -32,17 +33,19 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from survey_indicators.llm.common import WordNumbers, as_bytes, read_table, slices, stored
+from survey_indicators.llm.common import WHITE, WordNumbers, as_bytes, read_table, slices, stored
 
 #: Words with a symbol of their own, for each square root of the number of different words.
 OWN_SYMBOLS = 8
 ENDINGS = 63
 HIDDEN = 16
+#: Turns that lead to a symbol, so that a word's cost grows with the cube root of the vocabulary.
+LEVELS = 3
 SIDE = 2
 ROUNDS = 2
 RATE = 0.05
-#: Places per step of training, and per pass of scoring.
-STEP, BATCH = 512, 1024
+#: Neighbouring words that are learned together; words per step of training, and per pass of scoring.
+RUN, STEP, BATCH = 8, 512, 1024
 #: Logits are held within this bound, so that no exponential overflows.
 LARGEST = 80
 #: Tasks that average the parameters of all others.
@@ -52,121 +55,128 @@ MERGERS = 8
 class Vocabulary:
     """Symbol 0 stands outside a text, 1 to ``ENDINGS`` for rare words, the rest for one word each.
 
+    Words are in order of their letters, so that alike ones share most turns of the network.
+
     ``rare`` has the number of places that each symbol up to ``ENDINGS`` has in the corpus.
     """
 
     def __init__(self, words: list[str], rare: np.ndarray):
-        self.symbols = {w: ENDINGS + 1 + i for i, w in enumerate(words)}
+        self.symbols = {w: ENDINGS + 1 + i for i, w in enumerate(sorted(words))}
         self.rare = rare
-        #: Half as many classes as members of a class, with room for all symbols.
-        self.classes = ceil(sqrt((ENDINGS + 1 + len(words)) / 2))
+        #: Branches of each turn, an even number, with room for all symbols.
+        self.branches = next(n for n in count(2, 2) if n ** LEVELS >= ENDINGS + 1 + len(words))
 
     def __call__(self, word: str) -> int:
         return self.symbols.get(word) or 1 + zlib.crc32(word[-2:].encode()) % ENDINGS
 
 
 class Network:
-    def __init__(self, classes: int, parameters: np.ndarray | None = None):
-        members = 2 * classes
-        shapes = {"near": (2 * SIDE, classes * members, HIDDEN), "classes": (HIDDEN, classes), "members": (HIDDEN, members),
-                  "class_bias": (classes,), "member_bias": (classes, members)}
+    """Finds a symbol in ``LEVELS`` turns, each into one of ``branches``; every junction has a bias of its own."""
+
+    def __init__(self, branches: int, parameters: np.ndarray | None = None):
+        self.branches, self.above = branches, branches ** np.arange(LEVELS - 1, -1, -1)
+        self.first = np.array([sum(branches ** i for i in range(level)) for level in range(LEVELS)])
+        shapes = {"near": (branches ** LEVELS, 2 * SIDE * HIDDEN), "turns": (HIDDEN, LEVELS * branches),
+                  "bias": (sum(branches ** i for i in range(LEVELS)), branches)}
         if parameters is None:
             random = np.random.default_rng(3)
-            parameters = np.concatenate([random.normal(0, 0.0 if "bias" in k else 0.1, s).ravel() for k, s in shapes.items()])
+            parameters = np.concatenate([random.normal(0, 0.0 if k == "bias" else 0.1, s).ravel() for k, s in shapes.items()])
         self.all, at = parameters.astype(np.float32), 0
         for name, shape in shapes.items():
             setattr(self, name, self.all[at:at + int(np.prod(shape))].reshape(shape))
             at += int(np.prod(shape))
 
-    def split(self, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The class of each symbol, and its place among the members."""
-        return np.divmod(symbols, self.members.shape[1])
-
-    def forward(self, symbols: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Hidden vectors at ``places`` of padded ``symbols``, and for classes and members logits, their exponentials and sums."""
-        hidden = self.near[0].take(symbols[places + SHIFTS[0]], 0)
-        for near, shift in zip(self.near[1:], SHIFTS[1:]):
-            hidden += near.take(symbols[places + shift], 0)
-        np.tanh(hidden, out=hidden)
-        of_class = hidden @ self.classes
-        of_class += self.class_bias
-        of_member = self.member_bias.take(self.split(symbols[places])[0], 0)
-        of_member += hidden @ self.members
-        parts = []
-        for logits in (of_class, of_member):
-            np.minimum(logits, LARGEST, out=logits)
-            np.maximum(logits, -LARGEST, out=logits)
-            powers = np.exp(logits)
-            parts += (logits, powers, powers @ np.ones(powers.shape[1], np.float32))
-        return hidden, *parts
-
-    def log_likelihood(self, symbols: np.ndarray, places: np.ndarray) -> np.ndarray:
-        _, of_class, _, classes, of_member, _, members = self.forward(symbols, places)
-        rows, (own_class, own_member) = np.arange(len(places)), self.split(symbols[places])
-        return of_class[rows, own_class] - np.log(classes) + of_member[rows, own_member] - np.log(members)
-
-    def learn(self, symbols: np.ndarray, places: np.ndarray, seen: "Network") -> None:
-        """One AdaGrad step; ``seen`` holds the squared slopes so far."""
-        hidden, _, wrong_class, classes, _, wrong_member, members = self.forward(symbols, places)
-        rows, (own_class, own_member) = np.arange(len(places)), self.split(symbols[places])
-        wrong_class /= classes[:, None]
-        wrong_member /= members[:, None]
-        wrong_class[rows, own_class] -= 1
-        wrong_member[rows, own_member] -= 1
-        back = (wrong_class @ self.classes.T + wrong_member @ self.members.T) * (1 - hidden ** 2)
-        near = np.concatenate([symbols[places + shift] + i * self.near.shape[1] for i, shift in enumerate(SHIFTS)])
-        for name, slope in (("classes", hidden.T @ wrong_class), ("members", hidden.T @ wrong_member), ("class_bias", wrong_class.sum(0))):
-            self._step(seen, name, slice(None), slope)
-        # Only the rows that these places use have a slope.
-        self._step(seen, "member_bias", *_sums(own_class, wrong_member))
-        self._step(seen, "near", *_sums(near, back))
-
-    def _step(self, seen: "Network", name: str, rows: slice | np.ndarray, slope: np.ndarray) -> None:
-        value, squares = (getattr(x, name).reshape(-1, slope.shape[-1]) if slope.ndim > 1 else getattr(x, name) for x in (self, seen))
+    def forward(self, runs: np.ndarray) -> tuple[np.ndarray, ...]:
+        """For the words of ``runs``, rows of symbols with ``SIDE`` more at both ends: which places hold one, hidden
+        vectors, junctions passed, where each turn's own branch lies in the logits, and these."""
+        near, n = self.near.take(runs.ravel(), 0).reshape(*runs.shape, -1), runs.shape[1] - 2 * SIDE
+        hidden = sum(near[:, at:at + n, i * HIDDEN:(i + 1) * HIDDEN] for i, at in enumerate(STARTS)).reshape(-1, HIDDEN)
+        symbols = runs[:, SIDE:SIDE + n].ravel()
+        words = np.flatnonzero(symbols)
+        hidden = np.tanh(hidden.take(words, 0))
+        upto = symbols.take(words)[:, None] // self.above
+        higher = upto // self.branches
+        own = upto - higher * self.branches + np.arange(upto.size).reshape(upto.shape) * self.branches
+        junctions = (self.first + higher).ravel()
+        logits = self.bias.take(junctions, 0)
+        logits += (hidden @ self.turns).reshape(logits.shape)
+        if len(logits) and max(logits.max(), -logits.min()) > LARGEST:
+            np.clip(logits, -LARGEST, LARGEST, out=logits)
+        return words, hidden, junctions, own, logits
+
+    def log_likelihood(self, runs: np.ndarray) -> np.ndarray:
+        *_, own, logits = self.forward(runs)
+        found = logits.ravel().take(own)
+        return (found - np.log(_row_sums(np.exp(logits, out=logits)).reshape(own.shape))).sum(1)
+
+    def learn(self, runs: np.ndarray, seen: "Network") -> int:
+        """One AdaGrad step, which gives the number of words; ``seen`` holds the squared slopes so far."""
+        words, hidden, junctions, own, wrong = self.forward(runs)
+        if not len(words):
+            return 0
+        np.exp(wrong, out=wrong)
+        wrong /= _row_sums(wrong)[:, None]
+        wrong.ravel()[own.ravel()] -= 1
+        each, n = wrong.reshape(len(words), -1), runs.shape[1] - 2 * SIDE
+        back = np.zeros((len(runs) * n, HIDDEN), np.float32)
+        back[words] = (each @ self.turns.T) * (1 - hidden * hidden)
+        near = np.zeros((*runs.shape, self.near.shape[1]), np.float32)
+        for i, at in enumerate(STARTS):
+            near[:, at:at + n, i * HIDDEN:(i + 1) * HIDDEN] = back.reshape(len(runs), n, HIDDEN)
+        self._step(seen, "turns", np.arange(HIDDEN), hidden.T @ each)
+        # Only the rows that these words use have a slope.
+        self._step(seen, "bias", *_sums(junctions, wrong))
+        self._step(seen, "near", *_sums(runs.ravel(), near.reshape(-1, near.shape[2])))
+        return len(words)
+
+    def _step(self, seen: "Network", name: str, rows: np.ndarray, slope: np.ndarray) -> None:
+        # Each row is moved as one item.
+        value, squares = (getattr(x, name).reshape(-1, slope.shape[1]).view(f"V{4 * slope.shape[1]}").ravel() for x in (self, seen))
         total = slope * slope
-        total += squares[rows]
-        squares[rows] = total
+        total += squares.take(rows).view(np.float32).reshape(slope.shape)
+        squares[rows] = total.view(squares.dtype).ravel()
         total += 1e-6
         np.sqrt(total, out=total)
         slope *= RATE
         slope /= total
-        value[rows] -= slope
+        value[rows] = (value.take(rows).view(np.float32).reshape(slope.shape) - slope).view(value.dtype).ravel()
+
+
+def _row_sums(values: np.ndarray) -> np.ndarray:
+    return values @ np.ones(values.shape[1], np.float32)
 
 
 def _sums(rows: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The different ``rows``, and the sum of the ``values`` of each; ``values`` start anew when they end before ``rows``."""
+    """The different ``rows``, and the sum of the ``values`` of each."""
     # Numbers of two bytes are sorted by radix.
     order = np.argsort(rows.astype(np.uint16) if rows.max() < 1 << 16 else rows, kind="stable")
     rows = rows.take(order)
     first = np.concatenate([[0], np.flatnonzero(rows[1:] != rows[:-1]) + 1])
-    return rows.take(first), np.add.reduceat(values.take(order % len(values), 0), first, axis=0)
+    # Two columns, of which there is an even number, are added at a time.
+    pairs = values.take(order, 0).view(np.complex64)
+    return rows.take(first), np.add.reduceat(pairs, first, axis=0).view(np.float32)
 
 
-SHIFTS = [s for s in range(-SIDE, SIDE + 1) if s]
+#: Where the neighbours of a run's words start in it: all but the words themselves.
+STARTS = [at for at in range(2 * SIDE + 1) if at != SIDE]
 
 
 def word_counts(documents: DataFrame) -> DataFrame:
-    """How often each lower-case word occurs in the whole corpus."""
+    """How often each lower-case word occurs in the whole corpus.
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces: Counter = Counter()
+    Spark counts the pieces between white space, and only different pieces are taken apart.
+    """
 
-        def counted() -> pa.RecordBatch:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
             words: Counter = Counter()
-            for piece, n in pieces.items():
-                for word in WordNumbers.WORD.findall(piece.decode("utf-8", "replace").lower()):
+            for piece, n in zip(as_bytes(batch.column("piece")), batch.column("n").to_pylist()):
+                for word in WordNumbers.words(piece):
                     words[word] += n
-            pieces.clear()
-            return pa.RecordBatch.from_arrays([pa.array(list(words), pa.string()), pa.array(list(words.values()), pa.int64())], names=["word", "n"])
-
-        for batch in slices(batches, "text"):
-            for text in as_bytes(batch.column("text")):
-                pieces.update(text.split())
-            if len(pieces) > WordNumbers.REMEMBERED:
-                yield counted()
-        yield counted()
+            yield pa.RecordBatch.from_arrays([pa.array(list(words), pa.string()), pa.array(list(words.values()), pa.int64())], names=["word", "n"])
 
-    return documents.select("text").mapInArrow(run, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    pieces = documents.select(F.explode(F.split("text", WHITE)).alias("piece")).groupBy("piece").agg(F.count("*").alias("n"))
+    return pieces.mapInArrow(run, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
 def in_symbols(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -206,11 +216,16 @@ def in_symbols(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     return stored(documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(run, kind), "word-symbols")
 
 
-def _padded(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The symbols of all texts in one array with symbol 0 around each, the places of words, and their counts."""
+def _padded(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The symbols of all texts in one array with symbol 0 around each, and how many words each has."""
     found, gap = [x.as_py() for x in texts], bytes(4 * SIDE)
     symbols = np.frombuffer(gap + b"".join(x + gap for x in found), np.int32)
-    return symbols, np.flatnonzero(symbols), np.array([len(x) // 4 for x in found])
+    return symbols, np.array([len(x) // 4 for x in found])
+
+
+def _runs(symbols: np.ndarray, starts: np.ndarray, size: int) -> np.ndarray:
+    """``size`` padded ``symbols`` from each of ``starts`` on, with ``SIDE`` more at both ends."""
+    return symbols.take(starts[:, None] + np.arange(-SIDE, size + SIDE), mode="clip")
 
 
 def vocabulary_of(counts: DataFrame) -> Vocabulary:
@@ -228,7 +243,7 @@ def vocabulary_of(counts: DataFrame) -> Vocabulary:
 
 
 def _of_turn(lengths: np.ndarray, turn: int, rounds: int) -> np.ndarray:
-    """Which words of texts of these ``lengths`` are learned in round ``turn``; each word has one round."""
+    """Which items of lists of these ``lengths`` are learned in round ``turn``; each item has one round."""
     within = np.arange(lengths.sum()) - np.repeat(np.cumsum(lengths) - lengths, lengths)
     return within % rounds == turn
 
@@ -242,20 +257,20 @@ def train(documents: DataFrame, rounds: int = ROUNDS) -> tuple[Vocabulary, Netwo
 
 def fitted(texts: DataFrame, vocabulary: Vocabulary, rounds: int = ROUNDS) -> Network:
     """The network that has learned all words of ``texts`` (symbols)."""
-    spark, classes = texts.sparkSession, vocabulary.classes
-    network = Network(classes)
+    spark, branches = texts.sparkSession, vocabulary.branches
+    network = Network(branches)
     for turn in range(rounds):
         shared = spark.sparkContext.broadcast(network.all)
 
         def learn(batches: Iterator[pa.RecordBatch], shared=shared, turn=turn) -> Iterator[pa.RecordBatch]:
-            own, seen, n = Network(classes, shared.value.copy()), Network(classes, np.zeros_like(shared.value)), 0
+            own, seen, n = Network(branches, shared.value.copy()), Network(branches, np.zeros_like(shared.value)), 0
             random = np.random.default_rng([turn, TaskContext.get().partitionId()])
             for batch in slices(batches, "symbols"):
-                symbols, places, lengths = _padded(batch.column("symbols"))
-                places = random.permutation(places[_of_turn(lengths, turn, rounds)])
-                for at in range(0, len(places), STEP):
-                    own.learn(symbols, places[at:at + STEP], seen)
-                n += len(places)
+                symbols, _ = _padded(batch.column("symbols"))
+                starts = np.arange(SIDE, len(symbols) - SIDE, RUN)
+                starts = random.permutation(starts[_of_turn(np.array([len(starts)]), turn, rounds)])
+                for at in range(0, len(starts), STEP // RUN):
+                    n += own.learn(_runs(symbols, starts[at:at + STEP // RUN], RUN), seen)
             if n:
                 yield pa.RecordBatch.from_arrays([pa.array([n], pa.int64()), pa.array([own.all.tobytes()], pa.binary())], names=["n", "parameters"])
 
@@ -271,7 +286,7 @@ def fitted(texts: DataFrame, vocabulary: Vocabulary, rounds: int = ROUNDS) -> Ne
         merged = texts.select("symbols").mapInArrow(learn, kind).repartition(MERGERS).mapInArrow(merge, kind).toArrow()
         last = list(merge(iter(merged.to_batches())))
         if last:
-            network = Network(classes, np.frombuffer(last[0].column("parameters")[0].as_py(), np.float32).copy())
+            network = Network(branches, np.frombuffer(last[0].column("parameters")[0].as_py(), np.float32).copy())
     return network
 
 
@@ -282,17 +297,18 @@ def score(documents: DataFrame, vocabulary: Vocabulary, network: Network, counts
 
 def score_symbols(texts: DataFrame, vocabulary: Vocabulary, network: Network, counts: DataFrame) -> DataFrame:
     """The same for texts that are symbols already."""
-    shared, classes = texts.sparkSession.sparkContext.broadcast((network.all, vocabulary.rare)), vocabulary.classes
+    shared, branches = texts.sparkSession.sparkContext.broadcast((network.all, vocabulary.rare)), vocabulary.branches
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parameters, rare_places = shared.value
-        network, log_rare = Network(classes, parameters), np.log(np.maximum(rare_places, 1))
+        network, log_rare = Network(branches, parameters), np.log(np.maximum(rare_places, 1))
         for batch in slices(batches, "symbols"):
-            symbols, places, lengths = _padded(batch.column("symbols"))
-            each = [network.log_likelihood(symbols, places[at:at + BATCH]) for at in range(0, len(places), BATCH)]
+            symbols, lengths = _padded(batch.column("symbols"))
+            each = [network.log_likelihood(_runs(symbols, np.array([at]), BATCH)) for at in range(SIDE, len(symbols), BATCH)]
             each = np.concatenate(each or [np.zeros(0)]).astype(float)
-            rare = np.flatnonzero(symbols[places] <= ENDINGS)
-            each[rare] -= log_rare[symbols[places[rare]]]
+            words = symbols[symbols > 0]
+            rare = np.flatnonzero(words <= ENDINGS)
+            each[rare] -= log_rare[words[rare]]
             upto, ends = np.concatenate([[0.0], np.cumsum(each)]), np.cumsum(lengths)
             yield pa.RecordBatch.from_arrays([batch.column("row"), batch.column("doc_id"), pa.array(lengths, pa.int64()), pa.array(upto[ends] - upto[ends - lengths])],
                                              names=["row", "doc_id", "n_words", "log_likelihood"])

@@ -1,6 +1,8 @@
 """Small made-up corpora with odd rows: nulls, empty texts, ties, repeated rows, empty tables."""
 
 import random
+import re
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -284,6 +286,32 @@ def test_vocabulary_grows_and_every_word_is_learned_once(spark):
     assert (np.sum(turns, axis=0) == 1).all() and len(turns[0]) == 14
 
 
+def test_a_word_costs_the_cube_root_of_the_vocabulary():
+    made = [pseudo_likelihood.Vocabulary([str(i) for i in range(n)], np.zeros(64)) for n in (1_000, 100_000)]
+    assert [x.branches for x in made] == [12, 48]
+
+
+def test_likelihoods_equal_those_worked_out_turn_by_turn():
+    size, random = 4, np.random.default_rng(2)
+    network = pseudo_likelihood.Network(size)
+    network.all[:] = random.normal(0, 0.5, len(network.all))
+    symbols, hidden = np.array([0, 0, *random.integers(1, size ** 3, 20), 0, 0, 7, 0, 0]), pseudo_likelihood.HIDDEN
+    expected = []
+    for at in np.flatnonzero(symbols):
+        near = [network.near[symbols[at + shift], i * hidden:(i + 1) * hidden] for i, shift in enumerate((-2, -1, 1, 2))]
+        a, b, c = symbols[at] // 16, symbols[at] // 4 % 4, symbols[at] % 4
+        each = np.split(np.tanh(sum(near)) @ network.turns, 3)
+        logits = [network.bias[row] + x for row, x in zip((0, 1 + a, 5 + 4 * a + b), each)]
+        expected.append(sum(x[own] - np.log(np.exp(x).sum()) for x, own in zip(logits, (a, b, c))))
+    assert network.log_likelihood(symbols[None]) == pytest.approx(expected, rel=1e-4)
+
+
+def test_word_counts_equal_a_count_by_hand(spark):
+    texts = ["One one, two-TWO\t\x0bthree\r\n\n one", " \u00c9t\u00e9 \u00e9t\u00e9\u00a0one \u5929\u5730, x_1", "", None, "..."]
+    found = {r.word: r.n for r in pseudo_likelihood.word_counts(documents(spark, list(enumerate(texts)))).collect()}
+    assert found == Counter(w for text in texts for w in re.findall(r"\w+", (text or "").lower()))
+
+
 def test_urls_by_rule_and_list(spark):
     urls = ["http://A.org/x", "http://example.org/es/1", "https://x.com/q?z=1", "http://www.x.com/q/#a", "x.com/q", None, "http://y.com"]
     pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
